@@ -54,3 +54,23 @@ def timestamp_lit(day: dt.date) -> Column:
     """Midnight UTC of a day as a timestamp literal, independent of the session time zone."""
     epoch = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
     return F.timestamp_micros(F.lit(int(epoch.timestamp()) * 1_000_000))
+
+
+def in_days(key: Column | str, days) -> Column:
+    """True when the day key lies in `days`: an inclusive (first, last) pair or a collection of keys."""
+    k = _col(key)
+    if isinstance(days, tuple) and len(days) == 2:
+        return k.between(days[0], days[1])
+    return k.isin(sorted(days))
+
+
+def day_span(days) -> tuple[int, int]:
+    """Smallest and largest day key of a (first, last) pair or a collection of keys."""
+    if isinstance(days, tuple) and len(days) == 2:
+        return days
+    keys = sorted(days)
+    return keys[0], keys[-1]
+
+
+def key_date(key: int) -> dt.date:
+    return dt.date(key // 10000, key // 100 % 100, key % 100)

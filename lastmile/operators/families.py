@@ -28,7 +28,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lastmile.functions.dates import date_lit, date_to_key, key_to_date, utc_date
+from lastmile.functions.dates import date_lit, date_to_key, in_days, key_to_date, utc_date
 from lastmile.functions.text import bucket_payment, excluded
 from lastmile.operators.geo import attach_task_cities
 from lastmile.schema import (
@@ -182,12 +182,13 @@ def shipment_family_rows(
     located: DataFrame,
     params: MartParams = DEFAULT_PARAMS,
     families: Sequence[str] = SHIPMENT_FAMILIES,
-    window: tuple[int, int] | None = None,
+    window=None,
 ) -> DataFrame:
     """Family rows (family, grain, m1..m6) of the shipment families, from one pass over located shipments.
 
     located: shipments with destination_city (see geo.locate_shipments).
-    window: optional inclusive (first, last) day keys; rows of other days are dropped before any shuffle.
+    window: optional inclusive (first, last) day keys, or a collection of day keys; rows of
+    other days are dropped before any shuffle.
     """
     specs = shipment_family_specs(params)
     chosen = [specs[f] for f in families]
@@ -198,7 +199,7 @@ def shipment_family_rows(
     flat = base.select(*carry, packed.alias("_f")).select("destination_city", "seller_type", "payment_type", "tracking_id", "_f.*")
     flat = flat.where("keep")
     if window:
-        flat = flat.where(F.col("reporting_date").between(*window))
+        flat = flat.where(in_days("reporting_date", window))
     return _two_phase_counts(flat, "tracking_id", {ROW_SLOT})
 
 
@@ -243,7 +244,7 @@ def attempt_family_rows(
     city_map: DataFrame,
     params: MartParams = DEFAULT_PARAMS,
     hot_keys: Sequence = (),
-    window: tuple[int, int] | None = None,
+    window=None,
 ) -> DataFrame:
     """Family rows of the attempts family: tasks get their shipment's cities, then distinct attempt keys are counted.
 
@@ -251,7 +252,7 @@ def attempt_family_rows(
     """
     prepared = prepare_attempt_tasks(tasks, params)
     if window:
-        prepared = prepared.where(F.col("reporting_date").between(*window))
+        prepared = prepared.where(in_days("reporting_date", window))
     located = attach_task_cities(prepared, city_map, hot_keys).withColumn("family", F.lit("attempts"))
     return _two_phase_counts(located.drop("tracking_id"), "attempt_key", set())
 
