@@ -15,15 +15,17 @@ FAMILY_JOBS = {
 }
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(FAMILY_JOBS))
-def test_family_matches_reference_sql(spark, name):
-    df = FAMILY_JOBS[name](spark, tables_dir())
-    assert_same_rows(df, duck_rows(reference_sql(name)))
+def test_family_matches_reference_sql(spark, name, scale):
+    df = FAMILY_JOBS[name](spark, tables_dir(scale))
+    assert_same_rows(df, duck_rows(reference_sql(name), scale))
 
 
-def test_mart_matches_reference_sql(spark):
-    df = mart_jobs.mart(spark, tables_dir())
-    assert_same_rows(df, duck_rows(reference_sql("mart_backfill")))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_mart_matches_reference_sql(spark, scale):
+    df = mart_jobs.mart(spark, tables_dir(scale))
+    assert_same_rows(df, duck_rows(reference_sql("mart_backfill"), scale))
 
 
 def test_windowed_mart_matches_reference_sql(spark):
