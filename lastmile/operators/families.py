@@ -164,32 +164,48 @@ def _slot_struct(spec: FamilySpec, key: str) -> Column:
     return F.struct(*fields)
 
 
-def _two_phase_counts(flat: DataFrame, key: str, row_slots: set[str]) -> DataFrame:
-    """Distinct-key counts per (family, grain): dedupe on the key first, then count_if per grain.
+def phase_one(flat: DataFrame, key: str, row_slots: set[str]) -> DataFrame:
+    """One row per (family, grain, counted key): whether each condition ever held, and row counts.
 
-    Slots in row_slots count rows instead: per key in the first phase, summed in the second.
+    Slots in row_slots count rows; the others are booleans.
     """
     group = ["family", *GRAIN]
-    first = flat.groupBy(*group, key).agg(
-        *[(F.count_if(F.col(s)) if s in row_slots else F.max(F.col(s))).alias(s) for s in SLOTS]
+    return flat.groupBy(*group, key).agg(
+        *[(F.count_if(F.col(s)).cast("long") if s in row_slots else F.max(F.col(s))).alias(s) for s in SLOTS]
+    )
+
+
+def merge_phase_one(first: DataFrame, key: str, row_slots: set[str]) -> DataFrame:
+    """Combine first-phase rows computed from separate parts of the input (e.g. stream batches)."""
+    group = ["family", *GRAIN]
+    return first.groupBy(*group, key).agg(
+        *[(F.sum(F.col(s)).cast("long") if s in row_slots else F.max(F.col(s))).alias(s) for s in SLOTS]
     )
+
+
+def phase_two(first: DataFrame, row_slots: set[str]) -> DataFrame:
+    """Counts per (family, grain) from first-phase rows: distinct keys whose flag held, summed row counts."""
+    group = ["family", *GRAIN]
     return first.groupBy(*group).agg(
         *[(F.sum(F.col(s)) if s in row_slots else F.count_if(F.col(s))).cast("long").alias(s) for s in SLOTS]
     )
 
 
-def shipment_family_rows(
+def _two_phase_counts(flat: DataFrame, key: str, row_slots: set[str]) -> DataFrame:
+    """Distinct-key counts per (family, grain): dedupe on the key first, then count_if per grain."""
+    return phase_two(phase_one(flat, key, row_slots), row_slots)
+
+
+SHIPMENT_ROW_SLOTS = {ROW_SLOT}
+
+
+def shipment_flat(
     located: DataFrame,
     params: MartParams = DEFAULT_PARAMS,
     families: Sequence[str] = SHIPMENT_FAMILIES,
     window=None,
 ) -> DataFrame:
-    """Family rows (family, grain, m1..m6) of the shipment families, from one pass over located shipments.
-
-    located: shipments with destination_city (see geo.locate_shipments).
-    window: optional inclusive (first, last) day keys, or a collection of day keys; rows of
-    other days are dropped before any shuffle.
-    """
+    """Located shipment rows fanned out to the families they belong to: (family, grain, tracking_id, m1..m6)."""
     specs = shipment_family_specs(params)
     chosen = [specs[f] for f in families]
     base = keep_shipment_sellers(located, params).withColumn("_bucket", bucket_payment("payment_type"))
@@ -197,10 +213,25 @@ def shipment_family_rows(
     structs = [_slot_struct(s, "tracking_id") for s in chosen]
     packed = structs[0] if len(structs) == 1 else F.explode(F.array(*structs))
     flat = base.select(*carry, packed.alias("_f")).select("destination_city", "seller_type", "payment_type", "tracking_id", "_f.*")
-    flat = flat.where("keep")
+    flat = flat.where("keep").drop("keep")
     if window:
         flat = flat.where(in_days("reporting_date", window))
-    return _two_phase_counts(flat, "tracking_id", {ROW_SLOT})
+    return flat
+
+
+def shipment_family_rows(
+    located: DataFrame,
+    params: MartParams = DEFAULT_PARAMS,
+    families: Sequence[str] = SHIPMENT_FAMILIES,
+    window=None,
+) -> DataFrame:
+    """Family rows (family, grain, m1..m6) of the shipment families, from one pass over located shipments.
+
+    located: shipments with destination_city (see geo.locate_shipments).
+    window: optional inclusive (first, last) day keys, or a collection of day keys; rows of
+    other days are dropped before any shuffle.
+    """
+    return _two_phase_counts(shipment_flat(located, params, families, window), "tracking_id", SHIPMENT_ROW_SLOTS)
 
 
 def prepare_attempt_tasks(tasks: DataFrame, params: MartParams = DEFAULT_PARAMS) -> DataFrame:
@@ -239,6 +270,12 @@ def prepare_attempt_tasks(tasks: DataFrame, params: MartParams = DEFAULT_PARAMS)
     )
 
 
+def attempt_flat(prepared: DataFrame, city_map: DataFrame, hot_keys: Sequence = ()) -> DataFrame:
+    """Prepared task rows with their shipment's cities, as (family, grain, attempt_key, m1..m6)."""
+    located = attach_task_cities(prepared, city_map, hot_keys).withColumn("family", F.lit("attempts"))
+    return located.drop("tracking_id")
+
+
 def attempt_family_rows(
     tasks: DataFrame,
     city_map: DataFrame,
@@ -253,8 +290,7 @@ def attempt_family_rows(
     prepared = prepare_attempt_tasks(tasks, params)
     if window:
         prepared = prepared.where(in_days("reporting_date", window))
-    located = attach_task_cities(prepared, city_map, hot_keys).withColumn("family", F.lit("attempts"))
-    return _two_phase_counts(located.drop("tracking_id"), "attempt_key", set())
+    return _two_phase_counts(attempt_flat(prepared, city_map, hot_keys), "attempt_key", set())
 
 
 def family_frame(rows: DataFrame, family: str) -> DataFrame:

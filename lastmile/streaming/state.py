@@ -1,0 +1,64 @@
+"""Per-batch state folders and day-partitioned outputs for incremental maintenance."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Largest number of distinct reporting days one micro-batch may touch (the calendar bounds it).
+MAX_DAYS_PER_BATCH = 10_000
+
+
+def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: str | None = "reporting_date") -> None:
+    """Write one batch's rows under folder/batch_id=N, replacing an earlier attempt of the same batch."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{folder}/batch_id={batch_id}")
+
+
+def read_batches(spark: SparkSession, folder: str, upto: int | None = None) -> DataFrame:
+    """All batch rows of a state folder, optionally only batches before `upto`."""
+    df = spark.read.option("basePath", folder).parquet(folder)
+    if "reporting_date" in df.columns:
+        df = df.withColumn("reporting_date", F.col("reporting_date").cast("long"))
+    if upto is not None:
+        df = df.where(F.col("batch_id") < upto)
+    return df.drop("batch_id")
+
+
+def touched(df: DataFrame, column: str = "reporting_date") -> list:
+    """Distinct values of a day column (NULL included), collected; bounded by the calendar."""
+    rows = df.select(column).distinct().limit(MAX_DAYS_PER_BATCH + 1).collect()
+    if len(rows) > MAX_DAYS_PER_BATCH:
+        raise ValueError("a micro-batch touched too many days; use smaller batches")
+    return [r[0] for r in rows]
+
+
+def day_filter(column: str, days: list) -> Column:
+    keys = [d for d in days if d is not None]
+    cond = F.col(column).isin(keys) if keys else F.lit(False)
+    if any(d is None for d in days):
+        cond = cond | F.col(column).isNull()
+    return cond
+
+
+def replace_days(df: DataFrame, folder: str, partition_by: str = "reporting_date") -> None:
+    """Swap the day partitions present in df into the output folder, leaving other days as they are."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_by)
+        .parquet(folder)
+    )
+
+
+def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
+    """Process every file present now in micro-batches, then stop; resumes from the checkpoint."""
+    query = (
+        stream.writeStream.foreachBatch(handler)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
