@@ -204,15 +204,22 @@ def shipment_flat(
     params: MartParams = DEFAULT_PARAMS,
     families: Sequence[str] = SHIPMENT_FAMILIES,
     window=None,
+    carry_cols: Sequence[str] = (),
 ) -> DataFrame:
-    """Located shipment rows fanned out to the families they belong to: (family, grain, tracking_id, m1..m6)."""
+    """Located shipment rows fanned out to the families they belong to: (family, grain, tracking_id, m1..m6).
+
+    carry_cols: further columns of the located rows to keep alongside.
+    """
     specs = shipment_family_specs(params)
     chosen = [specs[f] for f in families]
     base = keep_shipment_sellers(located, params).withColumn("_bucket", bucket_payment("payment_type"))
     carry = [F.col("destination_city"), F.col("seller_type"), F.col("_bucket").alias("payment_type"), F.col("tracking_id")]
     structs = [_slot_struct(s, "tracking_id") for s in chosen]
     packed = structs[0] if len(structs) == 1 else F.explode(F.array(*structs))
-    flat = base.select(*carry, packed.alias("_f")).select("destination_city", "seller_type", "payment_type", "tracking_id", "_f.*")
+    extra = [F.col(c) for c in carry_cols]
+    flat = base.select(*carry, *extra, packed.alias("_f")).select(
+        "destination_city", "seller_type", "payment_type", "tracking_id", *carry_cols, "_f.*"
+    )
     flat = flat.where("keep").drop("keep")
     if window:
         flat = flat.where(in_days("reporting_date", window))
@@ -234,7 +241,7 @@ def shipment_family_rows(
     return _two_phase_counts(shipment_flat(located, params, families, window), "tracking_id", SHIPMENT_ROW_SLOTS)
 
 
-def prepare_attempt_tasks(tasks: DataFrame, params: MartParams = DEFAULT_PARAMS) -> DataFrame:
+def prepare_attempt_tasks(tasks: DataFrame, params: MartParams = DEFAULT_PARAMS, carry_cols: Sequence[str] = ()) -> DataFrame:
     """Task rows counted by the attempt family, with the attempt key and one flag per measure.
 
     The attempt key is tracking_id immediately followed by tasklist_id, with no
@@ -266,6 +273,7 @@ def prepare_attempt_tasks(tasks: DataFrame, params: MartParams = DEFAULT_PARAMS)
         "seller_type",
         bucket_payment("payment_type").alias("payment_type"),
         key.alias("attempt_key"),
+        *carry_cols,
         *[(_flag(c) & key.isNotNull()).alias(s) for c, s in zip(conds, SLOTS)],
     )
 

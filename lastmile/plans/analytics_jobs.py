@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lastmile.operators import analytics as an
@@ -56,3 +58,18 @@ def approx_city_day_distinct(spark: SparkSession, tables_dir: str, params: MartP
     """Approximate distinct shipments per creation day and city."""
     src = load_sources(spark, tables_dir)
     return an.approx_city_day_distinct(locate_shipments(src.shipments, src.geo, params))
+
+
+# First daily load cut-off and number of cut-offs (2026-11-02 through 2026-12-16) of the settlement study.
+SETTLEMENT_FIRST_CUTOFF = dt.date(2026, 11, 2)
+SETTLEMENT_CUTOFFS = 45
+SETTLEMENT_DAYS = (20261101, 20261130)
+
+
+def day_settlement(spark: SparkSession, tables_dir: str, params: MartParams = DEFAULT_PARAMS) -> DataFrame:
+    """For each November reporting day, the load cut-off after which its mart rows stopped changing."""
+    from lastmile.operators.settlement import settlement
+    from lastmile.plans.mart_jobs import hot_tracking_ids
+
+    src = load_sources(spark, tables_dir)
+    return settlement(src, SETTLEMENT_DAYS, SETTLEMENT_FIRST_CUTOFF, SETTLEMENT_CUTOFFS, params, hot_tracking_ids(src.tasks))
