@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lastmile.operators import analytics as an
 from lastmile.operators.current import latest_landings
@@ -73,3 +74,36 @@ def day_settlement(spark: SparkSession, tables_dir: str, params: MartParams = DE
 
     src = load_sources(spark, tables_dir)
     return settlement(src, SETTLEMENT_DAYS, SETTLEMENT_FIRST_CUTOFF, SETTLEMENT_CUTOFFS, params, hot_tracking_ids(src.tasks))
+
+
+# Shipments created up to this day train the breach model; November's are scored.
+RISK_TRAIN_END = 20261031
+RISK_SCORE_DAYS = (20261101, 20261130)
+# Forecast training days and the forecast week.
+FORECAST_TRAIN = (20260801, 20261123)
+FORECAST_HORIZON = (20261124, 20261130)
+
+
+def breach_risk_model(spark: SparkSession, tables_dir: str, params: MartParams = DEFAULT_PARAMS) -> DataFrame:
+    """Score November shipments for the risk of missing their promise, from a model trained on earlier ones."""
+    from lastmile.operators import models
+
+    src = load_sources(spark, tables_dir)
+    features = models.creation_features(latest_landings(src.shipments), src.geo, params)
+    model = models.train_breach_model(features, RISK_TRAIN_END, params)
+    return models.score_breach_risk(model, features, RISK_SCORE_DAYS)
+
+
+def city_daily_actuals(spark: SparkSession, tables_dir: str, params: MartParams = DEFAULT_PARAMS) -> DataFrame:
+    """(city, created_date_key, actual): distinct new shipments per destination city and creation day."""
+    src = load_sources(spark, tables_dir)
+    located = locate_shipments(src.shipments, src.geo, params).where("destination_city IS NOT NULL")
+    per_id = located.groupBy("destination_city", "created_date_key", "tracking_id").agg(F.count("*").alias("_n"))
+    return per_id.groupBy(F.col("destination_city").alias("city"), "created_date_key").agg(F.count("*").alias("actual"))
+
+
+def city_volume_forecast(spark: SparkSession, tables_dir: str, params: MartParams = DEFAULT_PARAMS) -> DataFrame:
+    """Daily new-shipment forecast per city for the last week of November 2026."""
+    from lastmile.operators import models
+
+    return models.forecast_volume(city_daily_actuals(spark, tables_dir, params), FORECAST_TRAIN, FORECAST_HORIZON)
