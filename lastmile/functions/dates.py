@@ -56,12 +56,42 @@ def timestamp_lit(day: dt.date) -> Column:
     return F.timestamp_micros(F.lit(int(epoch.timestamp()) * 1_000_000))
 
 
+def day_runs(days) -> list[tuple[int, int]]:
+    """Runs of consecutive calendar days in a collection of valid day keys, as inclusive (first, last) pairs."""
+    runs: list[tuple[int, int]] = []
+    for key in sorted(set(days)):
+        if runs and key_date(key) - key_date(runs[-1][1]) == dt.timedelta(days=1):
+            runs[-1] = (runs[-1][0], key)
+        else:
+            runs.append((key, key))
+    return runs
+
+
 def in_days(key: Column | str, days) -> Column:
-    """True when the day key lies in `days`: an inclusive (first, last) pair or a collection of keys."""
+    """True when the day key lies in `days`: an inclusive (first, last) pair or a collection of keys.
+
+    A collection is stated as ranges over its runs of consecutive days, which
+    evaluate cheaply and reach the Parquet scan as range filters.
+    """
     k = _col(key)
     if isinstance(days, tuple) and len(days) == 2:
         return k.between(days[0], days[1])
-    return k.isin(sorted(days))
+    valid = [d for d in days if d is not None and _is_key(d)]
+    odd = [d for d in days if d is not None and not _is_key(d)]
+    cond = F.lit(False)
+    for lo, hi in day_runs(valid):
+        cond = cond | (k.between(lo, hi) if lo != hi else (k == lo))
+    if odd:
+        cond = cond | k.isin(sorted(odd))
+    return cond
+
+
+def _is_key(key: int) -> bool:
+    try:
+        key_date(key)
+    except ValueError:
+        return False
+    return True
 
 
 def day_span(days) -> tuple[int, int]:

@@ -21,9 +21,18 @@ def bucket_payment(payment: Column | str) -> Column:
     return F.when(F.lower(p) == "prepaid", F.lit("prepaid")).otherwise(F.lit("cod"))
 
 
+# The characters Python's str.strip() removes: ASCII white space, the file, group, record and unit
+# separators, and the Unicode space characters.
+WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip_text(text: Column | str) -> Column:
-    """Remove leading and trailing white space, tabs and Unicode spaces included."""
-    return F.regexp_replace(_col(text), r"(?U)^\s+|\s+$", "")
+    """Remove leading and trailing white space, as Python's str.strip() does."""
+    return F.btrim(_col(text), F.lit(WHITESPACE))
 
 
 def normalize_payment(payment: Column | str) -> Column:

@@ -89,3 +89,15 @@ def salted_join(
     spread = F.when(F.col(key).isin(hot), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
     small_s = small.withColumn(_SALT, F.explode(spread))
     return big_s.join(small_s, [key, _SALT], how).drop(_SALT)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin rows over the cluster's cores when the scan yields fewer partitions than cores.
+
+    For CPU-heavy row-wise work (parsing text) on a small, unsplittable file; a
+    large input already arrives in many partitions and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

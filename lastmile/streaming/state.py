@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lastmile.functions.dates import in_days
+
 # Largest number of distinct reporting days one micro-batch may touch (the calendar bounds it).
 MAX_DAYS_PER_BATCH = 10_000
 
@@ -36,8 +38,9 @@ def touched(df: DataFrame, column: str = "reporting_date") -> list:
 
 
 def day_filter(column: str, days: list) -> Column:
+    """Rows whose day is one of `days`; a None entry selects the NULL day."""
     keys = [d for d in days if d is not None]
-    cond = F.col(column).isin(keys) if keys else F.lit(False)
+    cond = in_days(column, keys) if keys else F.lit(False)
     if any(d is None for d in days):
         cond = cond | F.col(column).isNull()
     return cond
