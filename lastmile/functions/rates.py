@@ -48,8 +48,9 @@ def grade_higher_better(value: Column | str, good_min: float = 70.0, warn_min: f
 
 
 def volume_grade(value: Column | str) -> Column:
+    """'active' when the volume is above 0, else 'neutral'."""
     v = _col(value)
-    return F.when(_neutral(v), "neutral").otherwise("active")
+    return F.when(v > 0, "active").otherwise("neutral")
 
 
 def rate_text(value: Column | str, decimals: int) -> Column:

@@ -76,11 +76,11 @@ def maintain_shipment_family(
     out = f"{work_dir}/out/{family}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         first = _shipment_first(batch, geo, params, [family])
         state.write_batch(first, contrib, batch_id)
-        days = state.touched(first)
+        days = state.written_days(spark, contrib, batch_id)
+        if not days:
+            return
         recent = state.read_batches(spark, contrib).where(state.day_filter("reporting_date", days))
         merged = merge_phase_one(recent, "tracking_id", SHIPMENT_ROW_SLOTS)
         state.replace_days(_family_output(phase_two(merged, SHIPMENT_ROW_SLOTS), family), out)
@@ -110,11 +110,11 @@ def maintain_attempt_counts(
     city_map.write.mode("overwrite").parquet(map_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         first = _task_first(batch, params)
         state.write_batch(first, contrib, batch_id)
-        days = state.touched(first)
+        days = state.written_days(spark, contrib, batch_id)
+        if not days:
+            return
         recent = state.read_batches(spark, contrib).where(state.day_filter("reporting_date", days))
         rows = _attempt_rows(recent, spark.read.parquet(map_dir))
         state.replace_days(_family_output(rows, "attempts"), out)
@@ -155,8 +155,13 @@ def maintain_mart(
     out = f"{work_dir}/out/mart"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
+        batch = batch.persist()
+        try:
+            _mart_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _mart_batch(batch: DataFrame, batch_id: int) -> None:
         ships = batch.where(F.col("_source") == "shipment").select("shipment.*")
         tasks = batch.where(F.col("_source") == "task").select("task.*")
         located = locate_shipments(ships, geo, params)
@@ -172,7 +177,8 @@ def maintain_mart(
         new_pairs = pairs.join(earlier, ["tracking_id", "destination_city"], "left_anti") if batch_id > 0 else pairs
         moved_ids = new_pairs.select("tracking_id").distinct()
         linked_days = dimension_join(state.read_batches(spark, task_state).select("tracking_id", "reporting_date"), moved_ids, "tracking_id", "left_semi")
-        days = set(state.touched(ship_first)) | set(state.touched(task_first)) | set(state.touched(linked_days))
+        own = set(state.written_days(spark, ship_state, batch_id)) | set(state.written_days(spark, task_state, batch_id))
+        days = own | set(state.touched(linked_days))
         days = [d for d in days if d is not None]
         if not days:
             return
@@ -211,14 +217,18 @@ def merge_into_current(spark: SparkSession, batch: DataFrame, current_dir: str,
     batch a no-op.
     """
     bucket = F.pmod(F.xxhash64("tracking_id"), F.lit(buckets)).cast("int")
-    latest = latest_landings(batch).withColumn("bucket", bucket)
+    latest = latest_landings(batch).withColumn("bucket", bucket).persist()
     touched = state.touched(latest, "bucket")
+    if not touched:
+        latest.unpersist()
+        return
     if path_exists(spark, current_dir):
         existing = spark.read.parquet(current_dir).where(F.col("bucket").isin(touched)).select(*SHIPMENT_COLUMNS)
         merged = latest_landings(existing.unionByName(latest.select(*SHIPMENT_COLUMNS)))
     else:
         merged = latest.select(*SHIPMENT_COLUMNS)
     merged = merged.withColumn("bucket", bucket).checkpoint()
+    latest.unpersist()
     state.replace_days(merged, current_dir, partition_by="bucket")
 
 
@@ -229,8 +239,7 @@ def maintain_current_shipments(
     current_dir = f"{work_dir}/current"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not batch.isEmpty():
-            merge_into_current(spark, batch, current_dir, buckets)
+        merge_into_current(spark, batch, current_dir, buckets)
 
     state.run_available(landing_stream(spark, landing_dir, SHIPMENT_SCHEMA, files_per_batch), handle, f"{work_dir}/checkpoint")
     return current_dir
@@ -253,10 +262,12 @@ def maintain_uploads(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        ids = batch.select("upload_id").distinct()
-        ingest_uploads(files.join(ids, "upload_id", "left_semi"), batch, store_dir)
+        batch = batch.persist()
+        try:
+            ids = batch.select("upload_id").distinct()
+            ingest_uploads(files.join(ids, "upload_id", "left_semi"), batch, store_dir)
+        finally:
+            batch.unpersist()
 
     state.run_available(landing_stream(spark, landing_dir, UPLOAD_LINES_SCHEMA, files_per_batch), handle, f"{work_dir}/checkpoint")
     return store_dir

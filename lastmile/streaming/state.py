@@ -19,6 +19,23 @@ def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: str | N
     writer.parquet(f"{folder}/batch_id={batch_id}")
 
 
+def written_days(spark: SparkSession, folder: str, batch_id: int, column: str = "reporting_date") -> list:
+    """Days one batch wrote under folder/batch_id=N, from its partition folder names (no Spark job).
+
+    The NULL day's folder is named __HIVE_DEFAULT_PARTITION__ and gives None.
+    """
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder}/batch_id={batch_id}/{column}=*")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    days = []
+    for st in fs.globStatus(pattern) or []:
+        value = st.getPath().getName().split("=", 1)[1]
+        days.append(None if value == "__HIVE_DEFAULT_PARTITION__" else int(value))
+    if len(days) > MAX_DAYS_PER_BATCH:
+        raise ValueError("a micro-batch touched too many days; use smaller batches")
+    return days
+
+
 def read_batches(spark: SparkSession, folder: str, upto: int | None = None) -> DataFrame:
     """All batch rows of a state folder, optionally only batches before `upto`."""
     df = spark.read.option("basePath", folder).parquet(folder)
