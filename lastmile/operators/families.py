@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from lastmile.functions.dates import date_lit, date_to_key, in_days, key_to_date, utc_date
 from lastmile.functions.text import bucket_payment, excluded
-from lastmile.operators.geo import attach_task_cities
+from lastmile.operators.geo import with_task_city
 from lastmile.schema import (
     ATTEMPT_MEASURES,
     BREACH_MEASURES,
@@ -144,9 +144,19 @@ def shipment_family_specs(params: MartParams = DEFAULT_PARAMS) -> dict[str, Fami
     }
 
 
+def exclude_sellers(df: DataFrame, sellers: Sequence[str]) -> DataFrame:
+    """Drop rows whose seller code is NULL or exactly one of `sellers` (case and spaces count)."""
+    return df.where(~excluded("seller_type", sellers))
+
+
+def exclude_kind(df: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
+    """Drop rows whose lower-cased column is one of `values`; a NULL value is dropped too (NOT IN semantics)."""
+    return df.where(F.col(column).isNotNull() & ~F.lower(F.col(column)).isin(list(values)))
+
+
 def keep_shipment_sellers(located: DataFrame, params: MartParams = DEFAULT_PARAMS) -> DataFrame:
     """Drop NULL and excluded seller codes (exact text, so 'test' stays)."""
-    return located.where(~excluded("seller_type", params.excluded_sellers))
+    return exclude_sellers(located, params.excluded_sellers)
 
 
 def _slot_struct(spec: FamilySpec, key: str) -> Column:
@@ -234,7 +244,7 @@ def shipment_family_rows(
 ) -> DataFrame:
     """Family rows (family, grain, m1..m6) of the shipment families, from one pass over located shipments.
 
-    located: shipments with destination_city (see geo.locate_shipments).
+    located: shipments with destination_city (see geo.with_destination_city).
     window: optional inclusive (first, last) day keys, or a collection of day keys; rows of
     other days are dropped before any shuffle.
     """
@@ -249,11 +259,7 @@ def prepare_attempt_tasks(tasks: DataFrame, params: MartParams = DEFAULT_PARAMS,
     tasklist_id gives a NULL key, which is never counted.
     """
     t = F.col
-    kept = tasks.where(
-        ~excluded("seller_type", params.task_excluded_sellers)
-        & t("facility_type").isNotNull()
-        & ~F.lower(t("facility_type")).isin(list(params.large_facility_types))
-    )
+    kept = exclude_kind(exclude_sellers(tasks, params.task_excluded_sellers), "facility_type", params.large_facility_types)
     key = F.concat(t("tracking_id"), t("tasklist_id").cast("string"))
     run = (F.lower(t("tasklist_type")) == "runsheet") & (F.lower(t("attempt_type")) == "customer")
     first = t("attempt_no") == 1
@@ -280,7 +286,7 @@ def prepare_attempt_tasks(tasks: DataFrame, params: MartParams = DEFAULT_PARAMS,
 
 def attempt_flat(prepared: DataFrame, city_map: DataFrame, hot_keys: Sequence = ()) -> DataFrame:
     """Prepared task rows with their shipment's cities, as (family, grain, attempt_key, m1..m6)."""
-    located = attach_task_cities(prepared, city_map, hot_keys).withColumn("family", F.lit("attempts"))
+    located = with_task_city(prepared, city_map, hot_keys).withColumn("family", F.lit("attempts"))
     return located.drop("tracking_id")
 
 
@@ -309,3 +315,28 @@ def family_frame(rows: DataFrame, family: str) -> DataFrame:
 
 def union_rows(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def conversion_counts(located: DataFrame, params: MartParams = DEFAULT_PARAMS) -> DataFrame:
+    """Received, delivered forward and zero-attempt-returned shipments per origin day, city, seller and payment."""
+    return family_frame(shipment_family_rows(located, params, ["conversion"]), "conversion")
+
+
+def pickup_counts(located: DataFrame, params: MartParams = DEFAULT_PARAMS) -> DataFrame:
+    """Created, picked up and same-day picked up shipments per creation day; reverse pickups left out."""
+    return family_frame(shipment_family_rows(located, params, ["pickup"]), "pickup")
+
+
+def hub_dispatch_counts(located: DataFrame, params: MartParams = DEFAULT_PARAMS) -> DataFrame:
+    """Delivery-hub arrivals and same-day dispatches per hub day."""
+    return family_frame(shipment_family_rows(located, params, ["hub"]), "hub")
+
+
+def breach_counts(located: DataFrame, params: MartParams = DEFAULT_PARAMS) -> DataFrame:
+    """Promises due (rows), missed and missed by more than a day (distinct ids) per UTC promise day."""
+    return family_frame(shipment_family_rows(located, params, ["breach"]), "breach")
+
+
+def attempt_counts(tasks: DataFrame, city_map: DataFrame, params: MartParams = DEFAULT_PARAMS, hot_keys: Sequence = ()) -> DataFrame:
+    """First and all customer attempts, successes and reschedules per task day, city, seller and payment."""
+    return family_frame(attempt_family_rows(tasks, city_map, params, hot_keys), "attempts")

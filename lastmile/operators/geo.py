@@ -32,7 +32,7 @@ def geo_labels(geo: DataFrame, params: MartParams = DEFAULT_PARAMS) -> DataFrame
     return group_cities(geo, params).select("geo_key", "destination_city")
 
 
-def locate_shipments(shipments: DataFrame, geo: DataFrame, params: MartParams = DEFAULT_PARAMS) -> DataFrame:
+def with_destination_city(shipments: DataFrame, geo: DataFrame, params: MartParams = DEFAULT_PARAMS) -> DataFrame:
     """Shipments with destination_city: one row per matching geography row, NULL city when none match.
 
     The geography dimension has a fixed size, so it is broadcast behind a row-count check.
@@ -41,7 +41,7 @@ def locate_shipments(shipments: DataFrame, geo: DataFrame, params: MartParams =
 
 
 def shipment_cities(shipments: DataFrame, geo: DataFrame, params: MartParams = DEFAULT_PARAMS) -> DataFrame:
-    return locate_shipments(shipments, geo, params).select("tracking_id", "geo_key", "loaded_at", "destination_city")
+    return with_destination_city(shipments, geo, params).select("tracking_id", "geo_key", "loaded_at", "destination_city")
 
 
 def tracking_city_map(located: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def tracking_city_map(located: DataFrame) -> DataFrame:
     return located.select("tracking_id", "destination_city").distinct()
 
 
-def attach_task_cities(tasks: DataFrame, city_map: DataFrame, hot_keys: Sequence = ()) -> DataFrame:
+def with_task_city(tasks: DataFrame, city_map: DataFrame, hot_keys: Sequence = ()) -> DataFrame:
     """Tasks with the destination cities of their shipment, fanning out per city; NULL when unmatched.
 
     Tracking ids compare exactly. Hot tracking ids (a bulk consignment) are salted.
@@ -59,6 +59,6 @@ def attach_task_cities(tasks: DataFrame, city_map: DataFrame, hot_keys: Sequence
 
 def task_cities(tasks: DataFrame, city_map: DataFrame, hot_keys: Sequence = ()) -> DataFrame:
     slim = tasks.select("tracking_id", "tasklist_id", "task_date_key")
-    return attach_task_cities(slim, city_map, hot_keys).select(
+    return with_task_city(slim, city_map, hot_keys).select(
         "tracking_id", "tasklist_id", "task_date_key", "destination_city"
     )

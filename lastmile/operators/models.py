@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastmile.functions.dates import key_to_date
@@ -38,7 +38,9 @@ def creation_features(current: DataFrame, geo: DataFrame, params: MartParams = D
     created = key_to_date("created_date_key")
     promised = key_to_date("promise_date_key")
     lead = F.datediff(promised, created)
-    norm = lambda c: F.coalesce(F.lower(strip_text(F.col(c))), F.lit("?"))
+    def norm(c: str) -> Column:
+        return F.coalesce(F.lower(strip_text(F.col(c))), F.lit("?"))
+
     return df.select(
         "tracking_id",
         "created_date_key",
@@ -79,7 +81,7 @@ def score_breach_risk(model, features: DataFrame, days: tuple[int, int]) -> Data
     return scored.select("tracking_id", vector_to_array("probability")[1].alias("score"))
 
 
-def _day_number(key) -> F.Column:
+def _day_number(key) -> Column:
     return F.unix_date(key_to_date(key))
 
 
@@ -109,7 +111,10 @@ def forecast_volume(
     dows = [F.coalesce(F.col(str(d)), F.lit(0)).cast("double") for d in range(7)]
     total = sum(dows[1:], dows[0])
     factors = per_dow.select("city", *[F.when(total > 0, d * F.lit(7.0) / total).otherwise(F.lit(1.0)).alias(f"f{i}") for i, d in enumerate(dows)])
-    factor_of = lambda dow: F.element_at(F.array(*[F.col(f"f{i}") for i in range(7)]), (dow + 1).cast("int"))
+
+    def factor_of(dow: Column) -> Column:
+        return F.element_at(F.array(*[F.col(f"f{i}") for i in range(7)]), (dow + 1).cast("int"))
+
     seasonal = fit.join(factors, "city").withColumn("y", F.col("actual") / F.greatest(factor_of(F.col("dow")), F.lit(1e-6)))
     sums = seasonal.groupBy("city").agg(F.sum("y").alias("sy"), F.sum(F.col("y") * F.col("x")).alias("sxy"))
     xs = list(range(-n + 1, 1))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lastmile.functions.dates import day_label, key_to_date
 from lastmile.functions.rates import grade_higher_better, grade_lower_better, pct, rate_text, volume_grade, volume_text
 from lastmile.functions.text import strip_text
-from lastmile.operators.rollup import measure_sums, overall_kpis, report_columns, rollup_by
+from lastmile.operators.rollup import measure_sums, overall_kpis, display_columns, rollup_by
 
 TREND_RATES = ["breach_pct", "fac_pct", "zrto_pct", "conv_pct"]
 
@@ -45,6 +45,21 @@ def search_label(df: DataFrame, column: str, text: str | None) -> DataFrame:
     return df.where(F.col(column).rlike("(?iu)" + text.strip()))
 
 
+def drop_zero_volume(rollup: DataFrame) -> DataFrame:
+    """Groups with volume above 0, applied after the aggregate like HAVING."""
+    return rollup.where(F.col("PHin") > 0)
+
+
+def add_day_label(df: DataFrame) -> DataFrame:
+    """Adds day_label ('05 Nov'); a key that is not a valid date labels itself."""
+    return df.withColumn("day_label", day_label("reporting_date"))
+
+
+def order_by_day(df: DataFrame) -> DataFrame:
+    """Oldest day first, by the key and not by its label."""
+    return df.orderBy("reporting_date")
+
+
 def order_by_volume(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Largest volume first; ties broken by the keys so the order is total."""
     return df.orderBy(F.desc("volume"), *keys)
@@ -52,7 +67,7 @@ def order_by_volume(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def overview(clean: DataFrame, key: str, name: str, search: str | None = None) -> DataFrame:
     """Per value of key: volume, four rates and the payment split, largest volume first."""
-    report = report_columns(rollup_by(clean, [key]), [(key, name)])
+    report = display_columns(rollup_by(clean, [key]), [(key, name)])
     return order_by_volume(search_label(report, name, search), [name])
 
 
@@ -78,8 +93,8 @@ def seller_city_breakdown(
 ) -> DataFrame:
     """The seller's cities with volume above 0, with rates and payment split, largest first."""
     scoped = slice_by(scope_dates(clean, start, end), seller=seller)
-    rolled = rollup_by(scoped, ["destination_city"]).where(F.col("PHin") > 0)
-    report = report_columns(rolled, [("destination_city", "city")])
+    rolled = drop_zero_volume(rollup_by(scoped, ["destination_city"]))
+    report = display_columns(rolled, [("destination_city", "city")])
     return order_by_volume(search_label(report, "city", search), ["city"])
 
 
@@ -87,9 +102,11 @@ def daily_rollup(clean: DataFrame, keys: Sequence[tuple[str, str]] = (), label:
     """Per group and reporting day: volume and the four rates, no payment split, oldest day first."""
     cols = [k for k, _ in keys]
     rolled = rollup_by(clean, [*cols, "reporting_date"], payment_split=False)
+    if label:
+        rolled = add_day_label(rolled)
     out = [F.col(k).alias(n) for k, n in keys] + [F.col("reporting_date")]
     if label:
-        out.append(day_label("reporting_date").alias("day_label"))
+        out.append(F.col("day_label"))
     out += [F.col("PHin").alias("volume"), *[F.col(r) for r in TREND_RATES]]
     return rolled.select(*out).orderBy(*[n for _, n in keys], "reporting_date")
 
@@ -99,21 +116,38 @@ def seller_city_daily(clean: DataFrame, seller: str, city: str, start: int | Non
     return daily_rollup(scoped)
 
 
-def kpi_grades(report: DataFrame, key: str = "city") -> DataFrame:
-    """A grade per metric from its rounded value; 0 or NULL is neutral. Shares are not graded."""
-    return report.select(
-        key,
-        volume_grade("volume").alias("volume_grade"),
-        grade_lower_better("breach_pct", 5.0, 10.0).alias("breach_grade"),
-        grade_lower_better("zrto_pct", 1.5, 3.0).alias("zrto_grade"),
-        grade_higher_better("fac_pct").alias("fac_grade"),
-        grade_higher_better("conv_pct").alias("conv_grade"),
-        grade_higher_better("cod_conv_pct").alias("cod_conv_grade"),
-        grade_higher_better("prepaid_conv_pct").alias("prepaid_conv_grade"),
-    )
+GRADED_METRICS = ["volume", "breach", "zrto", "fac", "conv", "cod_conv", "prepaid_conv"]
 
 
-GRADED_METRICS = ["volume", "breach", "zrto", "fac", "conv", "cod_conv", "prepaid_conv"]
+def _grade(metric: str):
+    value = "volume" if metric == "volume" else f"{metric}_pct"
+    if metric == "volume":
+        return value, volume_grade(value)
+    if metric == "breach":
+        return value, grade_lower_better(value, 5.0, 10.0)
+    if metric == "zrto":
+        return value, grade_lower_better(value, 1.5, 3.0)
+    return value, grade_higher_better(value)
+
+
+def add_bands(report: DataFrame) -> DataFrame:
+    """A grade column for each graded metric present, from its rounded value; 0 or NULL is neutral.
+
+    Breach up to 5 is good and up to 10 warn; zero-attempt returns up to 1.5 and
+    3; first-attempt and conversion rates from 70 good and from 50 warn; volume
+    is active above 0. Shares are not graded.
+    """
+    grades = []
+    for metric in GRADED_METRICS:
+        value, grade = _grade(metric)
+        if value in report.columns:
+            grades.append(grade.alias(f"{metric}_grade"))
+    return report.select("*", *grades)
+
+
+def kpi_grades(report: DataFrame, key: str = "city") -> DataFrame:
+    """The key and one grade per graded metric."""
+    return add_bands(report).select(key, *[f"{m}_grade" for m in GRADED_METRICS])
 
 
 def grade_distribution(grades: DataFrame) -> DataFrame:
@@ -124,27 +158,34 @@ def grade_distribution(grades: DataFrame) -> DataFrame:
     return grades.select(pairs.alias("p")).groupBy("p.metric", "p.grade").agg(F.count("*").alias("cities"))
 
 
+DISPLAY_RATES = ["breach_pct", "fac_pct", "zrto_pct", "conv_pct", "cod_conv_pct", "prepaid_conv_pct", "cod_share_pct", "prepaid_share_pct"]
+
+
+def format_report(report: DataFrame, key: str = "city") -> DataFrame:
+    """Display strings of the columns present: grouped volume, ZRTO with two decimals, other rates with one, all with '%'."""
+    cols = [F.col(key)]
+    if "volume" in report.columns:
+        cols.append(volume_text("volume").alias("volume_text"))
+    for c in DISPLAY_RATES:
+        if c in report.columns:
+            cols.append(rate_text(c, 2 if c == "zrto_pct" else 1).alias(c.replace("_pct", "_text")))
+    return report.select(*cols)
+
+
 def report_display(report: DataFrame, key: str = "city") -> DataFrame:
-    """Display strings: grouped volume, ZRTO with two decimals, other rates with one, all with '%'."""
-    one = [("breach_pct", "breach_text"), ("fac_pct", "fac_text")]
-    rest = [
-        ("conv_pct", "conv_text"),
-        ("cod_conv_pct", "cod_conv_text"),
-        ("prepaid_conv_pct", "prepaid_conv_text"),
-        ("cod_share_pct", "cod_share_text"),
-        ("prepaid_share_pct", "prepaid_share_text"),
-    ]
-    return report.select(
-        key,
-        volume_text("volume").alias("volume_text"),
-        *[rate_text(c, 1).alias(n) for c, n in one],
-        rate_text("zrto_pct", 2).alias("zrto_text"),
-        *[rate_text(c, 1).alias(n) for c, n in rest],
-    )
+    return format_report(report, key)
+
+
+def dimension_members(df: DataFrame, column: str) -> DataFrame:
+    """Sorted distinct non-NULL values of one column."""
+    return df.select(column).dropna().distinct().orderBy(column)
 
 
 def mart_members(mart: DataFrame) -> DataFrame:
-    """Distinct non-NULL sellers, cities and days (as 8-digit text), ascending within each dimension."""
+    """Distinct non-NULL sellers, cities and days (as 8-digit text), ascending within each dimension.
+
+    The three dimensions share one scan and one shuffle.
+    """
     pairs = F.explode(
         F.array(
             F.struct(F.lit("seller").alias("dimension"), F.col("seller_type").alias("value")),
@@ -161,7 +202,19 @@ def mart_members(mart: DataFrame) -> DataFrame:
     )
 
 
-def mart_profile(mart: DataFrame) -> DataFrame:
+def append_summary(current: DataFrame, upload: DataFrame) -> DataFrame:
+    """One row before an append: upload rows to add, cleaned rows stored now, and their total."""
+    tagged = current.select(F.lit(False).alias("_upload")).unionByName(upload.select(F.lit(True).alias("_upload")))
+    counts = tagged.agg(F.count_if("_upload").alias("rows_to_append"), F.count_if(~F.col("_upload")).alias("current_rows"))
+    return counts.select(
+        F.col("rows_to_append").cast("long"),
+        F.col("current_rows").cast("long"),
+        (F.col("rows_to_append") + F.col("current_rows")).cast("long").alias("total_after"),
+    )
+
+
+def dataset_profile(mart: DataFrame) -> DataFrame:
+    """One row: rows, distinct sellers and cities, first and last reporting day; zeros and NULL days when empty."""
     return mart.agg(
         F.count("*").cast("long").alias("row_count"),
         F.countDistinct("seller_type").cast("long").alias("seller_count"),
@@ -172,7 +225,7 @@ def mart_profile(mart: DataFrame) -> DataFrame:
 
 
 def seller_city_matrix(clean: DataFrame) -> DataFrame:
-    report = report_columns(
+    report = display_columns(
         rollup_by(clean, ["seller_type", "destination_city"]), [("seller_type", "seller"), ("destination_city", "city")]
     )
     return report.orderBy(F.desc("volume"), "seller", "city")
@@ -180,7 +233,7 @@ def seller_city_matrix(clean: DataFrame) -> DataFrame:
 
 def payment_overview(clean: DataFrame) -> DataFrame:
     rolled = rollup_by(clean, ["payment_norm"], payment_split=False)
-    return report_columns(rolled, [("payment_norm", "payment_norm")], payment_split=False).orderBy(F.desc("volume"), "payment_norm")
+    return display_columns(rolled, [("payment_norm", "payment_norm")], payment_split=False).orderBy(F.desc("volume"), "payment_norm")
 
 
 def secondary_kpis(clean: DataFrame, key: str, name: str) -> DataFrame:
@@ -253,13 +306,20 @@ def week_over_week(clean: DataFrame, cur: tuple[int, int], prev: tuple[int, int]
 
 
 __all__ = [
+    "add_bands",
+    "add_day_label",
+    "append_summary",
     "city_overview",
     "dashboard_kpis",
+    "dimension_members",
+    "drop_zero_volume",
+    "format_report",
+    "order_by_day",
     "daily_rollup",
     "grade_distribution",
     "kpi_grades",
     "mart_members",
-    "mart_profile",
+    "dataset_profile",
     "overview",
     "payment_overview",
     "report_display",

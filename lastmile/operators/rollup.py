@@ -56,19 +56,36 @@ def payment_rate_columns() -> list[Column]:
     ]
 
 
+def payment_split(clean: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """cod_vol, cod_conv, pp_vol and pp_conv per group: one conditional aggregate, no join."""
+    return clean.groupBy(*keys).agg(*payment_split_sums())
+
+
+def add_rates(df: DataFrame) -> DataFrame:
+    """Breach, first-attempt, zero-attempt-return and conversion rates from summed measures."""
+    return df.select("*", *rate_columns())
+
+
+def add_payment_rates(df: DataFrame) -> DataFrame:
+    """COD and prepaid conversion and share rates, when the payment split sums are present."""
+    if not set(PAYMENT_SPLIT) <= set(df.columns):
+        return df
+    return df.select("*", *payment_rate_columns())
+
+
 def rollup_by(clean: DataFrame, keys: Sequence[str], payment_split: bool = True) -> DataFrame:
     """Sums and rates per group of keys. Rows with a NULL key are left out, as in the reports.
 
     The result keeps the summed measures, the split sums, and the rate columns.
+    The payment split is computed in the same aggregate as the sums.
     """
     df = clean.dropna(subset=list(keys)) if keys else clean
     aggs = measure_sums() + (payment_split_sums() if payment_split else [])
     grouped = df.groupBy(*keys).agg(*aggs)
-    rates = rate_columns() + (payment_rate_columns() if payment_split else [])
-    return grouped.select("*", *rates)
+    return add_payment_rates(add_rates(grouped))
 
 
-def report_columns(rollup: DataFrame, keys: Sequence[tuple[str, str]], payment_split: bool = True) -> DataFrame:
+def display_columns(rollup: DataFrame, keys: Sequence[tuple[str, str]], payment_split: bool = True) -> DataFrame:
     """Rename keys to display names, PHin to volume, and keep the rate columns in report order."""
     cols = [F.col(k).alias(name) for k, name in keys]
     cols.append(F.col("PHin").alias("volume"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lastmile.functions.dates import timestamp_lit
 from lastmile.operators.families import ROW_SLOT, SLOTS, prepare_attempt_tasks, shipment_flat
-from lastmile.operators.geo import locate_shipments
+from lastmile.operators.geo import with_destination_city
 from lastmile.operators.skew import salted_join
 from lastmile.schema import DEFAULT_PARAMS, GRAIN, MartParams
 from lastmile.sources.tables import Sources
@@ -64,7 +64,7 @@ def settlement(
     """Per reporting day in `days`: settled_at, rows in the last cut-off's mart, and changes between cut-offs."""
     last = cutoffs - 1
     ships = sources.shipments.withColumn("_b", cutoff_index("loaded_at", first_cutoff)).where(F.col("_b") <= last)
-    located = locate_shipments(ships, sources.geo, params)
+    located = with_destination_city(ships, sources.geo, params)
     ship_flat = shipment_flat(located, params, window=days, carry_cols=["_b"])
     ship_incr = _increments(ship_flat, "tracking_id", ROW_SLOT)
 

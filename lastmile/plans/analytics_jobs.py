@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lastmile.operators import analytics as an
 from lastmile.operators.current import latest_landings
-from lastmile.operators.geo import locate_shipments
+from lastmile.operators.geo import with_destination_city
 from lastmile.schema import DEFAULT_PARAMS, MartParams
 from lastmile.session import fresh_dir
 from lastmile.sources.tables import load_sources
@@ -29,7 +29,7 @@ def shipment_current_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def breach_lateness_distribution(spark: SparkSession, tables_dir: str, params: MartParams = DEFAULT_PARAMS) -> DataFrame:
     """Days late of breached shipments per destination city."""
     src = load_sources(spark, tables_dir)
-    return an.breach_lateness(locate_shipments(src.shipments, src.geo, params), params)
+    return an.breach_lateness(with_destination_city(src.shipments, src.geo, params), params)
 
 
 def attempts_per_shipment(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def undelivery_status_mix(spark: SparkSession, tables_dir: str, params: MartPara
 def approx_city_day_distinct(spark: SparkSession, tables_dir: str, params: MartParams = DEFAULT_PARAMS) -> DataFrame:
     """Approximate distinct shipments per creation day and city."""
     src = load_sources(spark, tables_dir)
-    return an.approx_city_day_distinct(locate_shipments(src.shipments, src.geo, params))
+    return an.approx_city_day_distinct(with_destination_city(src.shipments, src.geo, params))
 
 
 # First daily load cut-off and number of cut-offs (2026-11-02 through 2026-12-16) of the settlement study.
@@ -97,7 +97,7 @@ def breach_risk_model(spark: SparkSession, tables_dir: str, params: MartParams =
 def city_daily_actuals(spark: SparkSession, tables_dir: str, params: MartParams = DEFAULT_PARAMS) -> DataFrame:
     """(city, created_date_key, actual): distinct new shipments per destination city and creation day."""
     src = load_sources(spark, tables_dir)
-    located = locate_shipments(src.shipments, src.geo, params).where("destination_city IS NOT NULL")
+    located = with_destination_city(src.shipments, src.geo, params).where("destination_city IS NOT NULL")
     per_id = located.groupBy("destination_city", "created_date_key", "tracking_id").agg(F.count("*").alias("_n"))
     return per_id.groupBy(F.col("destination_city").alias("city"), "created_date_key").agg(F.count("*").alias("actual"))
 

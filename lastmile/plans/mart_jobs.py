@@ -19,7 +19,7 @@ def hot_tracking_ids(tasks: DataFrame) -> list:
 
 def _shipment_family(spark: SparkSession, tables_dir: str, family: str, params: MartParams) -> DataFrame:
     src = load_sources(spark, tables_dir)
-    located = geo_ops.locate_shipments(src.shipments, src.geo, params)
+    located = geo_ops.with_destination_city(src.shipments, src.geo, params)
     return family_frame(shipment_family_rows(located, params, families=[family]), family)
 
 
@@ -44,7 +44,7 @@ def breach_counts(spark: SparkSession, tables_dir: str, params: MartParams = DEF
 
 
 def city_map_of(src: Sources, params: MartParams = DEFAULT_PARAMS) -> DataFrame:
-    located = geo_ops.locate_shipments(src.shipments.select("tracking_id", "geo_key"), src.geo, params)
+    located = geo_ops.with_destination_city(src.shipments.select("tracking_id", "geo_key"), src.geo, params)
     return geo_ops.tracking_city_map(located)
 
 

@@ -12,7 +12,7 @@ from lastmile.functions.dates import date_to_key, in_days, timestamp_lit, utc_da
 from lastmile.operators import reports as rep
 from lastmile.operators.clean import clean_mart
 from lastmile.operators.mart import build_mart
-from lastmile.operators.rollup import report_columns, rollup_by
+from lastmile.operators.rollup import display_columns, rollup_by
 from lastmile.operators.skew import salted_join
 from lastmile.plans.mart_jobs import hot_tracking_ids
 from lastmile.schema import DEFAULT_PARAMS, MART_COLUMNS, MartParams
@@ -158,7 +158,7 @@ def report_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def seller_city_reports(clean: DataFrame) -> DataFrame:
     """Every seller's city breakdown over all days: one row per (seller, city) with volume above 0."""
     rolled = rollup_by(clean, ["seller_type", "destination_city"]).where(F.col("PHin") > 0)
-    return report_columns(rolled, [("seller_type", "seller"), ("destination_city", "city")])
+    return display_columns(rolled, [("seller_type", "seller"), ("destination_city", "city")])
 
 
 def export_seller_reports(clean: DataFrame, out_dir: str) -> None:

@@ -95,7 +95,7 @@ def mart_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mart_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row profile of the stored mart."""
-    return rep.mart_profile(read_mart(spark, tables_dir))
+    return rep.dataset_profile(read_mart(spark, tables_dir))
 
 
 def seller_city_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:

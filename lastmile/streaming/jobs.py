@@ -20,7 +20,7 @@ from lastmile.operators.families import (
     prepare_attempt_tasks,
     shipment_flat,
 )
-from lastmile.operators.geo import locate_shipments, tracking_city_map
+from lastmile.operators.geo import with_destination_city, tracking_city_map
 from lastmile.operators.mart import pivot_families
 from lastmile.operators.skew import dimension_join
 from lastmile.schema import DEFAULT_PARAMS, GRAIN, MART_COLUMNS, SHIPMENT_SCHEMA, TASK_SCHEMA, UPLOAD_LINES_SCHEMA, MartParams
@@ -37,7 +37,7 @@ def landing_stream(spark: SparkSession, folder: str, schema, files_per_batch: in
 
 
 def _shipment_first(batch: DataFrame, geo: DataFrame, params: MartParams, families) -> DataFrame:
-    return phase_one(shipment_flat(locate_shipments(batch, geo, params), params, families), "tracking_id", SHIPMENT_ROW_SLOTS)
+    return phase_one(shipment_flat(with_destination_city(batch, geo, params), params, families), "tracking_id", SHIPMENT_ROW_SLOTS)
 
 
 def _task_first(batch: DataFrame, params: MartParams) -> DataFrame:
@@ -164,7 +164,7 @@ def maintain_mart(
     def _mart_batch(batch: DataFrame, batch_id: int) -> None:
         ships = batch.where(F.col("_source") == "shipment").select("shipment.*")
         tasks = batch.where(F.col("_source") == "task").select("task.*")
-        located = locate_shipments(ships, geo, params)
+        located = with_destination_city(ships, geo, params)
         ship_first = phase_one(shipment_flat(located, params), "tracking_id", SHIPMENT_ROW_SLOTS)
         pairs = tracking_city_map(located)
         task_first = _task_first(tasks, params)
@@ -293,7 +293,7 @@ def watermarked_daily_counts(
     """
     out = f"{work_dir}/out"
     stream = landing_stream(spark, landing_dir, SHIPMENT_SCHEMA, files_per_batch)
-    located = locate_shipments(stream.select("tracking_id", "geo_key", "created_date_key"), geo, params)
+    located = with_destination_city(stream.select("tracking_id", "geo_key", "created_date_key"), geo, params)
     events = located.withColumn("created_at", key_to_date("created_date_key").cast("timestamp")).where(F.col("created_at").isNotNull())
     delay = f"{lateness_days} days"
     unique = events.withWatermark("created_at", delay).dropDuplicates(["tracking_id", "destination_city", "created_at"])

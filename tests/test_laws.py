@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from lastmile.operators.analytics import lead_times
 from lastmile.operators.current import latest_landings
-from lastmile.operators.geo import locate_shipments
+from lastmile.operators.geo import with_destination_city
 from lastmile.plans import analytics_jobs, audit_jobs, mart_jobs, report_jobs
 from lastmile.sources.tables import load_sources
 from tests.conftest import tables_dir
@@ -13,7 +13,7 @@ from tests.conftest import tables_dir
 def test_approx_distinct_within_five_percent(spark):
     d = tables_dir("sf0.1")
     src = load_sources(spark, d)
-    exact = locate_shipments(src.shipments, src.geo).groupBy("created_date_key", "destination_city").agg(
+    exact = with_destination_city(src.shipments, src.geo).groupBy("created_date_key", "destination_city").agg(
         F.countDistinct("tracking_id").alias("exact")
     )
     approx = analytics_jobs.approx_city_day_distinct(spark, d)
