@@ -40,16 +40,20 @@ def cutoff_index(loaded_at: str, first_cutoff: dt.date):
 
 
 def _increments(flat: DataFrame, key: str, row_slot: str | None) -> DataFrame:
-    """(family, grain, b): the cut-off indices at which a family cell appears or one of its counts grows."""
+    """(family, grain, b): the cut-off indices at which a family cell appears or one of its counts grows.
+
+    A cell appears with its first row. A distinct count grows when a counted
+    key first meets its condition; a key that arrives meeting none changes no
+    count. A row count grows with every row.
+    """
     group = ["family", *GRAIN]
     id_slots = [s for s in SLOTS if s != row_slot]
-    first = flat.groupBy(*group, key).agg(
-        F.min("_b").alias("_exist"), *[F.min(F.when(F.col(s), F.col("_b"))).alias(s) for s in id_slots]
-    )
-    out = first.select(*group, F.explode(F.array("_exist", *id_slots)).alias("b"))
+    first = flat.groupBy(*group, key).agg(*[F.min(F.when(F.col(s), F.col("_b"))).alias(s) for s in id_slots])
+    grows = first.select(*group, F.explode(F.array(*id_slots)).alias("b"))
+    appears = flat.groupBy(*group).agg(F.min("_b").alias("b"))
+    out = grows.unionByName(appears)
     if row_slot:
-        rows = flat.where(F.col(row_slot)).select(*group, F.col("_b").alias("b"))
-        out = out.unionByName(rows)
+        out = out.unionByName(flat.where(F.col(row_slot)).select(*group, F.col("_b").alias("b")))
     return out.where(F.col("b").isNotNull()).distinct()
 
 
