@@ -39,14 +39,21 @@ def frequent_keys(
     df: DataFrame,
     key: str,
     min_share: float = 0.001,
-    fraction: float = 0.02,
+    sample_rows: int = 2_000_000,
     seed: int = 7,
+    fraction: float | None = None,
 ) -> list:
     """Keys holding at least min_share of df's rows, estimated from a Bernoulli sample.
 
-    At most 1 / min_share keys can qualify, so the returned list is bounded
-    whatever the table size. Only the key column is scanned.
+    The sample holds about sample_rows rows whatever the table size (the row
+    count of an unfiltered Parquet scan comes from file footers). At most
+    1 / min_share keys can qualify, so the returned list is bounded.
     """
+    if fraction is None:
+        total_rows = df.count()
+        if total_rows == 0:
+            return []
+        fraction = min(1.0, sample_rows / total_rows)
     sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
     total = sample.count()
     if total == 0:
