@@ -276,17 +276,19 @@ def rolling_city_kpis(clean: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
-def week_over_week(clean: DataFrame, cur: tuple[int, int], prev: tuple[int, int]) -> DataFrame:
-    """Per city with rows in either week: volumes, conversion rates and their changes."""
+def week_over_week(
+    clean: DataFrame, cur: tuple[int, int], prev: tuple[int, int], key: str = "destination_city", name: str = "city"
+) -> DataFrame:
+    """Per value of key with rows in either week: volumes, conversion rates and their changes."""
     d = F.col("reporting_date")
     in_cur = d.between(*cur)
     in_prev = d.between(*prev)
-    df = clean.where(F.col("destination_city").isNotNull() & (in_cur | in_prev))
+    df = clean.where(F.col(key).isNotNull() & (in_cur | in_prev))
 
     def s(cond, m):
         return F.coalesce(F.sum(F.when(cond, F.col(m))), F.lit(0)).cast("long")
 
-    g = df.groupBy("destination_city").agg(
+    g = df.groupBy(key).agg(
         s(in_cur, "PHin").alias("cur_volume"),
         s(in_prev, "PHin").alias("prev_volume"),
         s(in_cur, "conv_num").alias("cur_conv"),
@@ -295,7 +297,7 @@ def week_over_week(clean: DataFrame, cur: tuple[int, int], prev: tuple[int, int]
     cur_pct = pct(F.col("cur_conv"), F.col("cur_volume"))
     prev_pct = pct(F.col("prev_conv"), F.col("prev_volume"))
     return g.select(
-        F.col("destination_city").alias("city"),
+        F.col(key).alias(name),
         "cur_volume",
         "prev_volume",
         (F.col("cur_volume") - F.col("prev_volume")).alias("volume_change"),

@@ -146,3 +146,13 @@ def rolling_30d_city_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 def city_week_over_week(spark: SparkSession, tables_dir: str, cur=CURRENT_WEEK, prev=PREVIOUS_WEEK) -> DataFrame:
     """Each city's volume and conversion in one week against the week before."""
     return rep.week_over_week(cleaned(spark, tables_dir), cur, prev)
+
+
+def seller_kpi_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each seller type's KPIs graded with the same thresholds as the city table."""
+    return rep.kpi_grades(seller_overview(spark, tables_dir), key="seller")
+
+
+def seller_week_over_week(spark: SparkSession, tables_dir: str, cur=CURRENT_WEEK, prev=PREVIOUS_WEEK) -> DataFrame:
+    """Each seller type's volume and conversion in one week against the week before; NULL cities included."""
+    return rep.week_over_week(cleaned(spark, tables_dir), cur, prev, key="seller_type", name="seller")

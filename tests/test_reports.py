@@ -27,6 +27,8 @@ REPORT_JOBS = {
     "secondary_kpis_by_seller": report_jobs.secondary_kpis_by_seller,
     "rolling_30d_city_kpis": report_jobs.rolling_30d_city_kpis,
     "city_week_over_week": report_jobs.city_week_over_week,
+    "seller_kpi_grades": report_jobs.seller_kpi_grades,
+    "seller_week_over_week": report_jobs.seller_week_over_week,
     "report_csv_export": publish_jobs.report_csv_export,
     "seller_report_export": publish_jobs.seller_report_export,
 }
