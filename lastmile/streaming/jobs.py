@@ -19,6 +19,7 @@ from lastmile.operators.families import (
     phase_two,
     prepare_attempt_tasks,
     shipment_flat,
+    union_rows,
 )
 from lastmile.operators.geo import with_destination_city, tracking_city_map
 from lastmile.operators.mart import pivot_families
@@ -29,6 +30,26 @@ from lastmile.streaming import state
 from lastmile.plans.upload_jobs import ingest_uploads
 
 TASK_KEY = ["reporting_date", "seller_type", "payment_type", "tracking_id", "attempt_key"]
+# Every this many micro-batches, the state so far is merged into one compacted folder.
+COMPACT_EVERY = 8
+
+
+def _merge_shipment_state(df: DataFrame) -> DataFrame:
+    return merge_phase_one(df, "tracking_id", SHIPMENT_ROW_SLOTS)
+
+
+def _merge_task_state(df: DataFrame) -> DataFrame:
+    return df.groupBy(*TASK_KEY).agg(*[F.max(s).alias(s) for s in SLOTS])
+
+
+def _merge_pairs(df: DataFrame) -> DataFrame:
+    return df.select("tracking_id", "destination_city").distinct()
+
+
+def _maybe_compact(spark: SparkSession, batch_id: int, folders: list, every: int = COMPACT_EVERY) -> None:
+    if (batch_id + 1) % every == 0:
+        for folder, merge, partition_by in folders:
+            state.compact(spark, folder, batch_id, merge, partition_by)
 
 
 def landing_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 4) -> DataFrame:
@@ -67,6 +88,7 @@ def maintain_shipment_family(
     family: str = "conversion",
     params: MartParams = DEFAULT_PARAMS,
     files_per_batch: int = 4,
+    compact_every: int = COMPACT_EVERY,
 ) -> str:
     """Keep one shipment family's counts current as landings arrive; late rows update their own day.
 
@@ -84,6 +106,7 @@ def maintain_shipment_family(
         recent = state.read_batches(spark, contrib).where(state.day_filter("reporting_date", days))
         merged = merge_phase_one(recent, "tracking_id", SHIPMENT_ROW_SLOTS)
         state.replace_days(_family_output(phase_two(merged, SHIPMENT_ROW_SLOTS), family), out)
+        _maybe_compact(spark, batch_id, [(contrib, _merge_shipment_state, "reporting_date")], compact_every)
 
     state.run_available(landing_stream(spark, landing_dir, SHIPMENT_SCHEMA, files_per_batch), handle, f"{work_dir}/checkpoint")
     return out
@@ -99,6 +122,7 @@ def maintain_attempt_counts(
     work_dir: str,
     params: MartParams = DEFAULT_PARAMS,
     files_per_batch: int = 4,
+    compact_every: int = COMPACT_EVERY,
 ) -> str:
     """Keep customer attempt counts current as task landings arrive, with a fixed tracking-city map.
 
@@ -118,6 +142,7 @@ def maintain_attempt_counts(
         recent = state.read_batches(spark, contrib).where(state.day_filter("reporting_date", days))
         rows = _attempt_rows(recent, spark.read.parquet(map_dir))
         state.replace_days(_family_output(rows, "attempts"), out)
+        _maybe_compact(spark, batch_id, [(contrib, _merge_task_state, "reporting_date")], compact_every)
 
     state.run_available(landing_stream(spark, landing_dir, TASK_SCHEMA, files_per_batch), handle, f"{work_dir}/checkpoint")
     return out
@@ -141,13 +166,15 @@ def maintain_mart(
     work_dir: str,
     params: MartParams = DEFAULT_PARAMS,
     files_per_batch: int = 4,
+    compact_every: int = COMPACT_EVERY,
 ) -> str:
     """Keep the full-history mart current while shipment and task landings stream in.
 
     State per batch: shipment family contributions, city-free task
     contributions and (tracking id, city) pairs. A batch recomputes the days
     it touched: its own reporting days, and the task days of tracking ids that
-    gained a city, since their tasks now also count there.
+    gained a city, since their tasks now also count there. Every compact_every
+    batches the state is compacted, so a batch reads a bounded number of folders.
     """
     ship_state = f"{work_dir}/state/shipments"
     task_state = f"{work_dir}/state/tasks"
@@ -173,20 +200,36 @@ def maintain_mart(
         state.write_batch(pairs, pair_state, batch_id, partition_by=None)
 
         all_pairs = state.read_batches(spark, pair_state)
+        if all_pairs is None:
+            all_pairs = spark.createDataFrame([], "tracking_id string, destination_city string")
         earlier = state.read_batches(spark, pair_state, upto=batch_id)
-        new_pairs = pairs.join(earlier, ["tracking_id", "destination_city"], "left_anti") if batch_id > 0 else pairs
+        new_pairs = pairs if earlier is None else pairs.join(earlier, ["tracking_id", "destination_city"], "left_anti")
         moved_ids = new_pairs.select("tracking_id").distinct()
-        linked_days = dimension_join(state.read_batches(spark, task_state).select("tracking_id", "reporting_date"), moved_ids, "tracking_id", "left_semi")
+        task_history = state.read_batches(spark, task_state)
+        if task_history is None:
+            linked_days = spark.createDataFrame([], "reporting_date long")
+        else:
+            linked_days = dimension_join(task_history.select("tracking_id", "reporting_date"), moved_ids, "tracking_id", "left_semi")
         own = set(state.written_days(spark, ship_state, batch_id)) | set(state.written_days(spark, task_state, batch_id))
         days = own | set(state.touched(linked_days))
         days = [d for d in days if d is not None]
-        if not days:
+        compactions = [
+            (ship_state, _merge_shipment_state, "reporting_date"),
+            (task_state, _merge_task_state, "reporting_date"),
+            (pair_state, _merge_pairs, None),
+        ]
+        ship_history = state.read_batches(spark, ship_state)
+        if not days or ship_history is None:
+            _maybe_compact(spark, batch_id, compactions, compact_every)
             return
         in_days = state.day_filter("reporting_date", days)
-        ship_rows = phase_two(merge_phase_one(state.read_batches(spark, ship_state).where(in_days), "tracking_id", SHIPMENT_ROW_SLOTS), SHIPMENT_ROW_SLOTS)
+        ship_rows = phase_two(merge_phase_one(ship_history.where(in_days), "tracking_id", SHIPMENT_ROW_SLOTS), SHIPMENT_ROW_SLOTS)
         city_map = all_pairs.distinct()
-        task_rows = _attempt_rows(state.read_batches(spark, task_state).where(in_days), city_map)
-        state.replace_days(pivot_families(ship_rows.unionByName(task_rows)), out)
+        frames = [ship_rows]
+        if task_history is not None:
+            frames.append(_attempt_rows(state.read_batches(spark, task_state).where(in_days), city_map))
+        state.replace_days(pivot_families(union_rows(frames)), out)
+        _maybe_compact(spark, batch_id, compactions, compact_every)
 
     stream = _envelope(
         landing_stream(spark, shipment_dir, SHIPMENT_SCHEMA, files_per_batch),

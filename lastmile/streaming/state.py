@@ -36,14 +36,65 @@ def written_days(spark: SparkSession, folder: str, batch_id: int, column: str =
     return days
 
 
-def read_batches(spark: SparkSession, folder: str, upto: int | None = None) -> DataFrame:
-    """All batch rows of a state folder, optionally only batches before `upto`."""
-    df = spark.read.option("basePath", folder).parquet(folder)
+COMPACTED = "_compacted"
+
+
+def _glob(spark: SparkSession, pattern: str) -> list:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [st.getPath() for st in (fs.globStatus(path) or [])]
+
+
+def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
+    """Ids of batches whose folder holds data files (a batch without rows writes none)."""
+    files = _glob(spark, f"{folder}/batch_id=*/*.parquet") + _glob(spark, f"{folder}/batch_id=*/*/*.parquet")
+    ids = set()
+    for f in files:
+        parent = f.getParent()
+        while not parent.getName().startswith("batch_id="):
+            parent = parent.getParent()
+        ids.add(int(parent.getName().split("=", 1)[1]))
+    return sorted(ids)
+
+
+def _compactions(spark: SparkSession, folder: str) -> list[int]:
+    """Batch ids up to which a complete compaction exists (its _SUCCESS marker written)."""
+    return sorted(int(p.getParent().getName().split("=", 1)[1]) for p in _glob(spark, f"{folder}/{COMPACTED}/upto=*/_SUCCESS"))
+
+
+def read_batches(spark: SparkSession, folder: str, upto: int | None = None) -> DataFrame | None:
+    """All state rows of batches before `upto` (all batches when None); None when there are none.
+
+    Reads the newest complete compaction below `upto` plus the batch folders
+    after it, so the number of folders read stays bounded as the stream ages.
+    """
+    limit = upto if upto is not None else float("inf")
+    done = [k for k in _compactions(spark, folder) if k < limit]
+    base = done[-1] if done else -1
+    paths = [f"{folder}/{COMPACTED}/upto={base}"] if done else []
+    paths += [f"{folder}/batch_id={i}" for i in _batch_ids(spark, folder) if base < i < limit]
+    if not paths:
+        return None
+    parts = [spark.read.option("basePath", p).parquet(p) for p in paths]
+    df = parts[0]
+    for part in parts[1:]:
+        df = df.unionByName(part)
     if "reporting_date" in df.columns:
         df = df.withColumn("reporting_date", F.col("reporting_date").cast("long"))
-    if upto is not None:
-        df = df.where(F.col("batch_id") < upto)
-    return df.drop("batch_id")
+    return df
+
+
+def compact(spark: SparkSession, folder: str, batch_id: int, merge, partition_by: str | None = "reporting_date") -> None:
+    """Merge the state of batches up to batch_id into one folder; a replay rewrites the same folder."""
+    current = read_batches(spark, folder, upto=batch_id + 1)
+    if current is None:
+        return
+    merged = merge(current)
+    writer = merged.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{folder}/{COMPACTED}/upto={batch_id}")
 
 
 def touched(df: DataFrame, column: str = "reporting_date") -> list:
