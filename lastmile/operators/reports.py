@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from lastmile.functions.dates import day_label, key_to_date
 from lastmile.functions.rates import grade_higher_better, grade_lower_better, pct, rate_text, volume_grade, volume_text
-from lastmile.functions.text import strip_text
 from lastmile.operators.rollup import measure_sums, overall_kpis, display_columns, rollup_by
 
 TREND_RATES = ["breach_pct", "fac_pct", "zrto_pct", "conv_pct"]
@@ -335,6 +334,5 @@ __all__ = [
     "seller_kpis",
     "seller_overview",
     "slice_by",
-    "strip_text",
     "week_over_week",
 ]

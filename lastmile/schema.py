@@ -9,7 +9,6 @@ import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql.types import (
-    BooleanType,
     IntegerType,
     LongType,
     StringType,
@@ -135,24 +134,9 @@ REPORTED_MEASURES = [
     "Breach_Den",
 ]
 
-RATE_COLUMNS = ["breach_pct", "fac_pct", "zrto_pct", "conv_pct"]
-PAYMENT_RATE_COLUMNS = ["cod_conv_pct", "prepaid_conv_pct", "cod_share_pct", "prepaid_share_pct"]
-
 # Field texts that an uploaded CSV file uses for a missing value.
 NA_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "None", "nan", "NaN", "-nan", "#N/A", "<NA>"]
 
-VALIDATION_SCHEMA = _struct(
-    ("tracking_id", StringType()),
-    ("loaded_at", TimestampType()),
-    ("reason", StringType()),
-)
-
-SCHEMA_CHECK_FIELDS = [
-    ("upload_id", LongType()),
-    ("file_name", StringType()),
-    ("accepted", BooleanType()),
-]
-
 
 @dataclass(frozen=True)
 class MartParams:

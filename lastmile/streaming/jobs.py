@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastmile.functions.dates import key_to_date
-from lastmile.operators import uploads as upl
 from lastmile.operators.current import SHIPMENT_COLUMNS, latest_landings
 from lastmile.operators.families import (
     FAMILY_MEASURES,

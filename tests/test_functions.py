@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from lastmile.functions.dates import day_label, key_to_date, utc_date
 from lastmile.functions.rates import grade_higher_better, grade_lower_better, pct, rate_text, volume_text
 from lastmile.functions.text import bucket_payment, normalize_payment

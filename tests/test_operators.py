@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from lastmile.operators import families as fam
 from lastmile.operators.clean import clean_mart
 from lastmile.operators.geo import tracking_city_map, with_destination_city
