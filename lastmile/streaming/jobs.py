@@ -24,6 +24,7 @@ from lastmile.operators.geo import with_destination_city, tracking_city_map
 from lastmile.operators.mart import pivot_families
 from lastmile.operators.skew import dimension_join
 from lastmile.schema import DEFAULT_PARAMS, GRAIN, MART_COLUMNS, SHIPMENT_SCHEMA, TASK_SCHEMA, UPLOAD_LINES_SCHEMA, MartParams
+from lastmile.session import checkpoint_root
 from lastmile.sources.storage import path_exists
 from lastmile.streaming import state
 from lastmile.plans.upload_jobs import ingest_uploads
@@ -269,6 +270,7 @@ def merge_into_current(spark: SparkSession, batch: DataFrame, current_dir: str,
         merged = latest_landings(existing.unionByName(latest.select(*SHIPMENT_COLUMNS)))
     else:
         merged = latest.select(*SHIPMENT_COLUMNS)
+    checkpoint_root(spark)
     merged = merged.withColumn("bucket", bucket).checkpoint()
     latest.unpersist()
     state.replace_days(merged, current_dir, partition_by="bucket")
