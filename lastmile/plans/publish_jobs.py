@@ -13,7 +13,7 @@ from lastmile.operators import reports as rep
 from lastmile.operators.clean import clean_mart
 from lastmile.operators.mart import build_mart
 from lastmile.operators.rollup import display_columns, rollup_by
-from lastmile.operators.skew import salted_join
+from lastmile.operators.skew import fits_broadcast, salted_join
 from lastmile.plans.mart_jobs import hot_tracking_ids
 from lastmile.schema import DEFAULT_PARAMS, MART_COLUMNS, MartParams
 from lastmile.session import fresh_dir
@@ -87,7 +87,9 @@ def touched_days(spark: SparkSession, tables_dir: str, cutoff: dt.date, hot_keys
     A late shipment row touches its creation, origin, hub and UTC promise days;
     a late task row its task day; and every task of a late shipment's tracking
     id its task day, since the shipment's city may have moved. The list holds
-    distinct calendar days, so its size is bounded by the calendar.
+    distinct calendar days, so its size is bounded by the calendar. The late
+    tracking ids are broadcast to the task scan when their count is checked
+    small, so the task table is not shuffled.
     """
     src = load_sources(spark, tables_dir)
     cut = timestamp_lit(cutoff)
@@ -102,10 +104,14 @@ def touched_days(spark: SparkSession, tables_dir: str, cutoff: dt.date, hot_keys
             )
         ).alias("day")
     )
-    task_days = src.tasks.where(F.col("loaded_at") >= cut).select(F.col("task_date_key").alias("day"))
+    late_task_days = src.tasks.where(F.col("loaded_at") >= cut).select(F.col("task_date_key").alias("day"))
     late_ids = late.select("tracking_id").distinct()
-    linked = salted_join(src.tasks.select("tracking_id", "task_date_key"), late_ids, "tracking_id", "left_semi", hot_keys)
-    days = ship_days.unionByName(task_days).unionByName(linked.select(F.col("task_date_key").alias("day")))
+    task_days = src.tasks.select("tracking_id", "task_date_key")
+    if fits_broadcast(late_ids):
+        linked = task_days.join(F.broadcast(late_ids), "tracking_id", "left_semi")
+    else:
+        linked = salted_join(task_days, late_ids, "tracking_id", "left_semi", hot_keys)
+    days = ship_days.unionByName(late_task_days).unionByName(linked.select(F.col("task_date_key").alias("day")))
     rows = days.where(F.col("day").isNotNull()).distinct().limit(MAX_TOUCHED_DAYS + 1).collect()
     if len(rows) > MAX_TOUCHED_DAYS:
         raise ValueError("too many touched days for an incremental merge; run a backfill")
