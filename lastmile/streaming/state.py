@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastmile.functions.dates import in_days
+from lastmile.sources.storage import committed_folders, list_files, mark_committed
 
 # Largest number of distinct reporting days one micro-batch may touch (the calendar bounds it).
 MAX_DAYS_PER_BATCH = 10_000
@@ -20,47 +21,37 @@ def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: str | N
 
 
 def written_days(spark: SparkSession, folder: str, batch_id: int, column: str = "reporting_date") -> list:
-    """Days one batch wrote under folder/batch_id=N, from its partition folder names (no Spark job).
+    """Days one batch wrote under folder/batch_id=N, from its partition folder names.
 
     The NULL day's folder is named __HIVE_DEFAULT_PARTITION__ and gives None.
     """
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder}/batch_id={batch_id}/{column}=*")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    days = []
-    for st in fs.globStatus(pattern) or []:
-        value = st.getPath().getName().split("=", 1)[1]
-        days.append(None if value == "__HIVE_DEFAULT_PARTITION__" else int(value))
+    days = set()
+    for path in list_files(spark, f"{folder}/batch_id={batch_id}", recursive=True):
+        for part in path.split("/"):
+            if part.startswith(f"{column}="):
+                value = part.split("=", 1)[1]
+                days.add(None if value == "__HIVE_DEFAULT_PARTITION__" else int(value))
     if len(days) > MAX_DAYS_PER_BATCH:
         raise ValueError("a micro-batch touched too many days; use smaller batches")
-    return days
+    return list(days)
 
 
-COMPACTED = "_compacted"
-
-
-def _glob(spark: SparkSession, pattern: str) -> list:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(pattern)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [st.getPath() for st in (fs.globStatus(path) or [])]
+COMPACTED = "compacted"
 
 
 def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
     """Ids of batches whose folder holds data files (a batch without rows writes none)."""
-    files = _glob(spark, f"{folder}/batch_id=*/*.parquet") + _glob(spark, f"{folder}/batch_id=*/*/*.parquet")
     ids = set()
-    for f in files:
-        parent = f.getParent()
-        while not parent.getName().startswith("batch_id="):
-            parent = parent.getParent()
-        ids.add(int(parent.getName().split("=", 1)[1]))
+    for path in list_files(spark, f"{folder}/batch_id=*", recursive=True):
+        for part in path.split("/"):
+            if part.startswith("batch_id="):
+                ids.add(int(part.split("=", 1)[1]))
     return sorted(ids)
 
 
 def _compactions(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids up to which a complete compaction exists (its _SUCCESS marker written)."""
-    return sorted(int(p.getParent().getName().split("=", 1)[1]) for p in _glob(spark, f"{folder}/{COMPACTED}/upto=*/_SUCCESS"))
+    """Batch ids up to which a committed compaction exists."""
+    return sorted(int(f.rsplit("=", 1)[1]) for f in committed_folders(spark, f"{folder}/{COMPACTED}/upto=*"))
 
 
 def read_batches(spark: SparkSession, folder: str, upto: int | None = None) -> DataFrame | None:
@@ -72,7 +63,7 @@ def read_batches(spark: SparkSession, folder: str, upto: int | None = None) -> D
     limit = upto if upto is not None else float("inf")
     done = [k for k in _compactions(spark, folder) if k < limit]
     base = done[-1] if done else -1
-    paths = [f"{folder}/{COMPACTED}/upto={base}"] if done else []
+    paths = [f"{folder}/{COMPACTED}/upto={base}/data"] if done else []
     paths += [f"{folder}/batch_id={i}" for i in _batch_ids(spark, folder) if base < i < limit]
     if not paths:
         return None
@@ -94,7 +85,9 @@ def compact(spark: SparkSession, folder: str, batch_id: int, merge, partition_by
     writer = merged.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    writer.parquet(f"{folder}/{COMPACTED}/upto={batch_id}")
+    target = f"{folder}/{COMPACTED}/upto={batch_id}"
+    writer.parquet(f"{target}/data")
+    mark_committed(spark, target, str(batch_id))
 
 
 def touched(df: DataFrame, column: str = "reporting_date") -> list:

@@ -1,5 +1,8 @@
 """Properties: approximate results within their error bounds, spine loss never negative, plans stay on the JVM."""
 
+import contextlib
+import io
+
 from pyspark.sql import functions as F
 
 from lastmile.operators.analytics import lead_times
@@ -44,8 +47,15 @@ def test_spine_loss_is_never_negative(spark):
     assert loss.where(F.col("lost") < 0).count() == 0
 
 
+def physical_plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
 def test_refresh_window_reaches_the_scans(spark):
-    plan = mart_jobs.mart(spark, tables_dir("sf0.001"), window=(20261101, 20261130))._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(mart_jobs.mart(spark, tables_dir("sf0.001"), window=(20261101, 20261130)))
     assert "task_date_key" in plan and "PushedFilters" in plan
     assert "GreaterThanOrEqual(task_date_key,20261101)" in plan.replace(" ", "")
 
@@ -53,5 +63,5 @@ def test_refresh_window_reaches_the_scans(spark):
 def test_no_python_udfs_in_plans(spark):
     d = tables_dir("sf0.001")
     for df in (mart_jobs.mart(spark, d), report_jobs.city_overview(spark, d), audit_jobs.orphan_tasks(spark, d)):
-        plan = df._jdf.queryExecution().executedPlan().toString()
+        plan = physical_plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan

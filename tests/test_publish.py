@@ -1,7 +1,6 @@
 """Snapshots are complete or invisible, named inside their folder, and repeatable; merges rebuild only touched days."""
 
 import datetime as dt
-import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,11 +36,9 @@ def test_partial_snapshot_is_never_published(spark):
     d = tables_dir("sf0.001")
     out = fresh_dir(spark, "partial-test")
     done = publish_jobs.refresh_mart(spark, d, out)
-    # A run stopped before its commit leaves a folder without the _SUCCESS marker.
+    # A run stopped before its marker leaves a newer run folder with data but no COMMITTED marker.
     stopped = f"{out}/mart_2026-12-01/{storage.RUN_PREFIX}99999999T999999999999-deadbeef"
-    mart_jobs.mart(spark, d).limit(3).write.parquet(stopped)
-    local = stopped[len("file:"):] if stopped.startswith("file:") else stopped
-    os.remove(os.path.join(local, "_SUCCESS"))
+    mart_jobs.mart(spark, d).limit(3).write.parquet(f"{stopped}/{storage.DATA}")
     assert storage.published_snapshot(spark, out) == done
 
 
