@@ -28,6 +28,7 @@ from lastmile.operators.families import ROW_SLOT, SLOTS, prepare_attempt_tasks,
 from lastmile.operators.geo import with_destination_city
 from lastmile.operators.skew import salted_join
 from lastmile.schema import DEFAULT_PARAMS, GRAIN, MartParams
+from lastmile.session import checkpoint_root
 from lastmile.sources.tables import Sources
 
 _DAY_MICROS = 86_400_000_000
@@ -44,17 +45,23 @@ def _increments(flat: DataFrame, key: str, row_slot: str | None) -> DataFrame:
 
     A cell appears with its first row. A distinct count grows when a counted
     key first meets its condition; a key that arrives meeting none changes no
-    count. A row count grows with every row.
+    count. A row count grows at every index where a row lands; per key these
+    are at most as many as there are cut-offs, so they are gathered as a set.
+    All three come from one aggregate per (cell, key).
     """
     group = ["family", *GRAIN]
     id_slots = [s for s in SLOTS if s != row_slot]
-    first = flat.groupBy(*group, key).agg(*[F.min(F.when(F.col(s), F.col("_b"))).alias(s) for s in id_slots])
-    grows = first.select(*group, F.explode(F.array(*id_slots)).alias("b"))
-    appears = flat.groupBy(*group).agg(F.min("_b").alias("b"))
-    out = grows.unionByName(appears)
+    aggs = [F.min("_b").alias("_exist"), *[F.min(F.when(F.col(s), F.col("_b"))).alias(s) for s in id_slots]]
     if row_slot:
-        out = out.unionByName(flat.where(F.col(row_slot)).select(*group, F.col("_b").alias("b")))
-    return out.where(F.col("b").isNotNull()).distinct()
+        aggs.append(F.collect_set(F.when(F.col(row_slot), F.col("_b"))).alias("_rows"))
+    first = flat.groupBy(*group, key).agg(*aggs)
+    moments = [*id_slots]
+    per_key = F.array(*[F.col(s) for s in moments])
+    if row_slot:
+        per_key = F.concat(per_key, F.col("_rows"))
+    grows = first.select(*group, F.explode(per_key).alias("b"))
+    appears = first.groupBy(*group).agg(F.min("_exist").alias("b"))
+    return grows.unionByName(appears).where(F.col("b").isNotNull()).distinct()
 
 
 def settlement(
@@ -79,10 +86,12 @@ def settlement(
     joined = salted_join(prepared, pairs, "tracking_id", "inner", hot_keys)
     task_flat = joined.withColumn("_b", F.greatest("_b", "_pair_b")).withColumn("family", F.lit("attempts")).drop("tracking_id")
     task_incr = _increments(task_flat, "attempt_key", None)
+    # The increments are a few rows per cell; checkpointing them lets both outputs below read one table.
 
     spine = F.col("family") == "conversion"
     attachable = spine | F.col("destination_city").isNotNull()
-    incr = ship_incr.unionByName(task_incr).where(attachable & F.col("reporting_date").isNotNull())
+    checkpoint_root(sources.geo.sparkSession)
+    incr = ship_incr.unionByName(task_incr).where(attachable & F.col("reporting_date").isNotNull()).checkpoint()
     cell = Window.partitionBy(*GRAIN)
     with_spine = incr.withColumn("_spine", F.min(F.when(spine, F.col("b"))).over(cell)).where(F.col("_spine").isNotNull())
     changes = with_spine.where((F.col("b") >= F.col("_spine")) & (F.col("b") >= 1))
