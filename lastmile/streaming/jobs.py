@@ -227,7 +227,7 @@ def maintain_mart(
         city_map = all_pairs.distinct()
         frames = [ship_rows]
         if task_history is not None:
-            frames.append(_attempt_rows(state.read_batches(spark, task_state).where(in_days), city_map))
+            frames.append(_attempt_rows(task_history.where(in_days), city_map))
         state.replace_days(pivot_families(union_rows(frames)), out)
         _maybe_compact(spark, batch_id, compactions, compact_every)
 
