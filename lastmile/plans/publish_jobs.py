@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from lastmile.functions.dates import date_to_key, in_days, timestamp_lit, utc_date
 from lastmile.operators import reports as rep
 from lastmile.operators.clean import clean_mart
-from lastmile.operators.mart import build_mart
+from lastmile.operators.mart import build_mart, review_refresh
 from lastmile.operators.rollup import display_columns, rollup_by
 from lastmile.operators.skew import fits_broadcast, salted_join
 from lastmile.plans.mart_jobs import hot_tracking_ids
@@ -178,3 +178,12 @@ def seller_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = StructType([StructField("city", StringType()), *OVERVIEW_FIELDS, StructField("seller", StringType())])
     back = storage.read_csv_export(spark, out, schema)
     return back.select("seller", "city", *[f.name for f in OVERVIEW_FIELDS])
+
+
+def refresh_review(spark: SparkSession, tables_dir: str, params: MartParams = DEFAULT_PARAMS) -> DataFrame:
+    """What the daily refresh would change: per window day, cells added, removed, changed and unchanged."""
+    src = load_sources(spark, tables_dir)
+    window = params.window_bounds()
+    rebuilt = build_mart(src, params, window, hot_tracking_ids(src.tasks))
+    stored = read_mart(spark, tables_dir).where(F.col("reporting_date").between(*window))
+    return review_refresh(stored, rebuilt)

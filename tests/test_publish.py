@@ -57,3 +57,27 @@ def test_incremental_merge_equals_rebuild_of_touched_days(spark):
 def test_backfill_reads_back_the_mart(spark):
     d = tables_dir("sf0.001")
     assert normalised(publish_jobs.mart_backfill(spark, d).collect()) == normalised(mart_jobs.mart(spark, d).collect())
+
+
+def test_refresh_review_matches_a_python_comparison(spark):
+    from collections import defaultdict
+
+    d = tables_dir("sf0.01")
+    window = (20261101, 20261130)
+    stored = defaultdict(list)
+    for r in read_mart(spark, d).where(F.col("reporting_date").between(*window)).collect():
+        stored[tuple(r[:4])].append(tuple(r[4:]))
+    rebuilt = {tuple(r[:4]): tuple(r[4:]) for r in build_mart(load_sources(spark, d), window=window).collect()}
+    expected = defaultdict(int)
+    for key in set(stored) | set(rebuilt):
+        if key not in stored:
+            status = "added"
+        elif key not in rebuilt:
+            status = "removed"
+        elif all(v == rebuilt[key] for v in stored[key]):
+            status = "unchanged"
+        else:
+            status = "changed"
+        expected[(key[0], status)] += 1
+    got = {(r["reporting_date"], r["status"]): r["cells"] for r in publish_jobs.refresh_review(spark, d).collect()}
+    assert got == dict(expected)
