@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastmile.functions.dates import key_to_date
+from lastmile.functions.dates import date_to_key, key_to_date, utc_date
 from lastmile.operators.current import SHIPMENT_COLUMNS, latest_landings
 from lastmile.operators.families import (
     FAMILY_MEASURES,
@@ -338,12 +338,13 @@ def watermarked_daily_counts(
     out = f"{work_dir}/out"
     stream = landing_stream(spark, landing_dir, SHIPMENT_SCHEMA, files_per_batch)
     located = with_destination_city(stream.select("tracking_id", "geo_key", "created_date_key"), geo, params)
-    events = located.withColumn("created_at", key_to_date("created_date_key").cast("timestamp")).where(F.col("created_at").isNotNull())
+    midnight_utc = F.timestamp_micros(F.unix_date(key_to_date("created_date_key")).cast("long") * F.lit(86_400_000_000))
+    events = located.withColumn("created_at", midnight_utc).where(F.col("created_at").isNotNull())
     delay = f"{lateness_days} days"
     unique = events.withWatermark("created_at", delay).dropDuplicates(["tracking_id", "destination_city", "created_at"])
     counts = unique.groupBy(F.window("created_at", "1 day").alias("day"), "destination_city").agg(F.count("*").alias("shipments"))
     result = counts.select(
-        F.date_format(F.col("day.start"), "yyyyMMdd").cast("long").alias("created_date_key"),
+        date_to_key(utc_date(F.col("day.start"))).alias("created_date_key"),
         "destination_city",
         F.col("shipments").cast("long"),
     )
