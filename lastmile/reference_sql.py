@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_FOLDERS = ("lastmile.operators.sql", "lastmile.plans.sql")
+_FOLDERS = ("lastmile.operators.sql",)
 
 
 def reference_sql(name: str) -> str:
