@@ -209,16 +209,26 @@ def _two_phase_counts(flat: DataFrame, key: str, row_slots: set[str]) -> DataFra
 SHIPMENT_ROW_SLOTS = {ROW_SLOT}
 
 
+def within_days(rows: DataFrame, column: str, window) -> DataFrame:
+    """Rows whose day key is in window: an inclusive (first, last) pair, a collection, or a table with a column `day`."""
+    if isinstance(window, DataFrame):
+        days = window.select(F.col("day").alias("_day"))
+        return rows.join(days, F.col(column) == F.col("_day"), "left_semi")
+    return rows.where(in_days(column, window))
+
+
 def shipment_flat(
     located: DataFrame,
     params: MartParams = DEFAULT_PARAMS,
     families: Sequence[str] = SHIPMENT_FAMILIES,
     window=None,
     carry_cols: Sequence[str] = (),
+    dated_only: bool = False,
 ) -> DataFrame:
     """Located shipment rows fanned out to the families they belong to: (family, grain, tracking_id, m1..m6).
 
     carry_cols: further columns of the located rows to keep alongside.
+    dated_only: leave out shipments that have not reached a family's event yet, before anything is shuffled.
     """
     specs = shipment_family_specs(params)
     chosen = [specs[f] for f in families]
@@ -231,8 +241,10 @@ def shipment_flat(
         "destination_city", "seller_type", "payment_type", "tracking_id", *carry_cols, "_f.*"
     )
     flat = flat.where("keep").drop("keep")
-    if window:
-        flat = flat.where(in_days("reporting_date", window))
+    if dated_only:
+        flat = flat.where("reporting_date IS NOT NULL")
+    if window is not None:
+        flat = within_days(flat, "reporting_date", window)
     return flat
 
 
@@ -241,14 +253,15 @@ def shipment_family_rows(
     params: MartParams = DEFAULT_PARAMS,
     families: Sequence[str] = SHIPMENT_FAMILIES,
     window=None,
+    dated_only: bool = False,
 ) -> DataFrame:
     """Family rows (family, grain, m1..m6) of the shipment families, from one pass over located shipments.
 
     located: shipments with destination_city (see geo.with_destination_city).
-    window: optional inclusive (first, last) day keys, or a collection of day keys; rows of
-    other days are dropped before any shuffle.
+    window: optional days as in within_days; rows of other days are dropped before any shuffle.
     """
-    return _two_phase_counts(shipment_flat(located, params, families, window), "tracking_id", SHIPMENT_ROW_SLOTS)
+    flat = shipment_flat(located, params, families, window, dated_only=dated_only)
+    return _two_phase_counts(flat, "tracking_id", SHIPMENT_ROW_SLOTS)
 
 
 def prepare_attempt_tasks(tasks: DataFrame, params: MartParams = DEFAULT_PARAMS, carry_cols: Sequence[str] = ()) -> DataFrame:
@@ -302,8 +315,8 @@ def attempt_family_rows(
     A tracking id that reaches two cities has its tasks counted in both.
     """
     prepared = prepare_attempt_tasks(tasks, params)
-    if window:
-        prepared = prepared.where(in_days("reporting_date", window))
+    if window is not None:
+        prepared = within_days(prepared, "reporting_date", window)
     return _two_phase_counts(attempt_flat(prepared, city_map, hot_keys), "attempt_key", set())
 
 

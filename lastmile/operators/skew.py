@@ -14,15 +14,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is broadcast to every executor.
+# Largest table, in rows and in bytes of its values as text, that is broadcast to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 128 << 20
 
 _SALT = "_salt"
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when df has at most max_rows rows. Stops counting after max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when df has at most max_rows rows and BROADCAST_BYTE_LIMIT bytes. Reads at most max_rows + 1 rows."""
+    width = F.length(F.to_json(F.struct(*df.columns)))
+    rows, size = df.limit(max_rows + 1).agg(F.count("*"), F.coalesce(F.sum(width), F.lit(0))).first()
+    return rows <= max_rows and size <= BROADCAST_BYTE_LIMIT
 
 
 def dimension_join(fact: DataFrame, dim: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

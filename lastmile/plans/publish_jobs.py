@@ -15,13 +15,11 @@ from lastmile.operators.mart import build_mart, review_refresh
 from lastmile.operators.rollup import display_columns, rollup_by
 from lastmile.operators.skew import fits_broadcast, salted_join
 from lastmile.plans.mart_jobs import hot_tracking_ids
-from lastmile.schema import DEFAULT_PARAMS, MART_COLUMNS, MartParams
+from lastmile.schema import DEFAULT_PARAMS, MartParams
 from lastmile.session import fresh_dir
 from lastmile.sources import storage
 from lastmile.sources.tables import load_sources, read_mart
 
-# Largest number of distinct touched days an incremental merge accepts (about 27 years).
-MAX_TOUCHED_DAYS = 10_000
 # Start of the landing day whose late rows the incremental merge replays.
 MERGE_CUTOFF = dt.date(2026, 12, 1)
 
@@ -70,7 +68,8 @@ def refresh_mart(
     """
     src = load_sources(spark, tables_dir)
     window = params.window_bounds()
-    mart = build_mart(src, params, window, hot_tracking_ids(src.tasks))
+    in_window = src.tasks.where(in_days("task_date_key", window))
+    mart = build_mart(src, params, window, hot_tracking_ids(in_window))
     return storage.publish_snapshot(mart, out_dir, pattern, params.as_of)
 
 
@@ -81,29 +80,20 @@ def mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storage.read_published(spark, out)
 
 
-def touched_days(spark: SparkSession, tables_dir: str, cutoff: dt.date, hot_keys=()) -> list[int]:
-    """Reporting days whose mart rows can change because of rows landed at or after the cutoff.
+def touched_days(spark: SparkSession, tables_dir: str, cutoff: dt.date, hot_keys=()) -> DataFrame:
+    """(day): reporting days whose mart rows can change because of rows landed at or after the cutoff.
 
     A late shipment row touches its creation, origin, hub and UTC promise days;
     a late task row its task day; and every task of a late shipment's tracking
-    id its task day, since the shipment's city may have moved. The list holds
-    distinct calendar days, so its size is bounded by the calendar. The late
-    tracking ids are broadcast to the task scan when their count is checked
-    small, so the task table is not shuffled.
+    id its task day, since the shipment's city may have moved. Keys that are no calendar day
+    are days like any other. The late tracking ids are broadcast to the task scan when their size is
+    checked small, so the task table is not shuffled.
     """
     src = load_sources(spark, tables_dir)
     cut = timestamp_lit(cutoff)
     late = src.shipments.where(F.col("loaded_at") >= cut)
-    ship_days = late.select(
-        F.explode(
-            F.array(
-                F.col("created_date_key"),
-                F.col("origin_date_key"),
-                F.col("hub_date_key"),
-                date_to_key(utc_date("promise_ts")),
-            )
-        ).alias("day")
-    )
+    keys = F.array("created_date_key", "origin_date_key", "hub_date_key", date_to_key(utc_date("promise_ts")))
+    ship_days = late.select(F.explode(keys).alias("day"))
     late_task_days = src.tasks.where(F.col("loaded_at") >= cut).select(F.col("task_date_key").alias("day"))
     late_ids = late.select("tracking_id").distinct()
     task_days = src.tasks.select("tracking_id", "task_date_key")
@@ -112,46 +102,34 @@ def touched_days(spark: SparkSession, tables_dir: str, cutoff: dt.date, hot_keys
     else:
         linked = salted_join(task_days, late_ids, "tracking_id", "left_semi", hot_keys)
     days = ship_days.unionByName(late_task_days).unionByName(linked.select(F.col("task_date_key").alias("day")))
-    rows = days.where(F.col("day").isNotNull()).distinct().limit(MAX_TOUCHED_DAYS + 1).collect()
-    if len(rows) > MAX_TOUCHED_DAYS:
-        raise ValueError("too many touched days for an incremental merge; run a backfill")
-    return sorted(r[0] for r in rows)
-
-
-def merge_days(stored: DataFrame, rebuilt: DataFrame, days: list[int]) -> DataFrame:
-    """Stored rows of untouched days, unchanged and with repeats, plus the rebuilt rows of the touched days."""
-    if not days:
-        return stored.select(*MART_COLUMNS)
-    keep = stored.where(~in_days("reporting_date", days)).select(*MART_COLUMNS)
-    return keep.unionByName(rebuilt.where(in_days("reporting_date", days)).select(*MART_COLUMNS))
+    return days.where("day IS NOT NULL").distinct()
 
 
 def incremental_merge(
     spark: SparkSession,
     tables_dir: str,
-    stored: DataFrame,
     out_dir: str,
     cutoff: dt.date = MERGE_CUTOFF,
     params: MartParams = DEFAULT_PARAMS,
 ) -> str:
-    """Rebuild only the days touched by late rows and publish stored-plus-rebuilt as a new snapshot run.
+    """Rebuild only the days touched by late rows and publish them as a change to the stored mart.
 
-    The stored mart is read, never rewritten in place, so readers keep a
-    consistent view; a rerun with the same cutoff publishes the same rows.
+    Writes the touched days and nothing else; storage.with_published_days reads the mart with all
+    changes applied. A rerun with the same cutoff publishes the same days with the same rows.
     """
     src = load_sources(spark, tables_dir)
     hot = hot_tracking_ids(src.tasks)
-    days = touched_days(spark, tables_dir, cutoff, hot)
-    rebuilt = build_mart(src, params, days, hot) if days else None
-    merged = merge_days(stored, rebuilt, days) if days else stored.select(*MART_COLUMNS)
-    return storage.publish_snapshot(merged, out_dir, "mart", cutoff)
+    listed = fresh_dir(spark, "touched_days")
+    touched_days(spark, tables_dir, cutoff, hot).write.parquet(listed)
+    days = spark.read.schema("day long").parquet(listed)
+    return storage.publish_days(build_mart(src, params, days, hot), days, out_dir)
 
 
 def mart_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored mart with the days touched since 2026-12-01 rebuilt from the sources."""
     out = fresh_dir(spark, "mart_incremental_merge")
-    incremental_merge(spark, tables_dir, read_mart(spark, tables_dir), out)
-    return storage.read_published(spark, out)
+    incremental_merge(spark, tables_dir, out)
+    return storage.with_published_days(read_mart(spark, tables_dir), out)
 
 
 def report_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:

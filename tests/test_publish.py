@@ -46,7 +46,7 @@ def test_incremental_merge_equals_rebuild_of_touched_days(spark):
     d = tables_dir("sf0.01")
     merged = publish_jobs.mart_incremental_merge(spark, d)
     src = load_sources(spark, d)
-    days = publish_jobs.touched_days(spark, d, publish_jobs.MERGE_CUTOFF)
+    days = [r.day for r in publish_jobs.touched_days(spark, d, publish_jobs.MERGE_CUTOFF).collect()]
     assert days
     stored = read_mart(spark, d)
     full = build_mart(src)
@@ -81,3 +81,31 @@ def test_refresh_review_matches_a_python_comparison(spark):
         expected[(key[0], status)] += 1
     got = {(r["reporting_date"], r["status"]): r["cells"] for r in publish_jobs.refresh_review(spark, d).collect()}
     assert got == dict(expected)
+
+
+def test_merge_takes_day_keys_that_are_no_date_and_writes_touched_days_only(spark):
+    d = tables_dir("sf0.001")
+    copy = fresh_dir(spark, "late")
+    for name in ("geo_dim", "delivery_tasks", "mart_history"):
+        spark.read.parquet(f"{d}/{name}.parquet").write.parquet(f"{copy}/{name}.parquet")
+    ships = spark.read.parquet(f"{d}/shipments.parquet").where("loaded_at < '2026-11-20'")
+    # Made-up late landing whose creation day is no calendar date.
+    late = ships.limit(1).withColumns({"created_date_key": F.lit(20261399).cast("long"), "loaded_at": F.lit("2026-12-20").cast("timestamp")})
+    ships.unionByName(late).write.parquet(f"{copy}/shipments.parquet")
+    out = fresh_dir(spark, "merge")
+    folder = publish_jobs.incremental_merge(spark, copy, out, dt.date(2026, 12, 18))
+    days = {r.reporting_date for r in spark.read.parquet(f"{folder}/days").collect()}
+    assert 20261399 in days
+    written = {r[0] for r in spark.read.parquet(f"{folder}/data").select("reporting_date").distinct().collect()}
+    assert written <= days
+    stored = read_mart(spark, copy)
+    merged = storage.with_published_days(stored, out)
+    untouched = ~F.col("reporting_date").isin(list(days))
+    assert normalised(merged.where(untouched).collect()) == normalised(stored.where(untouched).collect())
+
+
+def test_a_change_stopped_before_its_marker_changes_nothing(spark):
+    stored = read_mart(spark, tables_dir("sf0.001"))
+    out = fresh_dir(spark, "stopped")
+    stored.select(F.col("reporting_date"), F.lit("9").alias("run")).distinct().write.parquet(f"{out}/{storage.CHANGE_PREFIX}9/days")
+    assert normalised(storage.with_published_days(stored, out).collect()) == normalised(stored.collect())
