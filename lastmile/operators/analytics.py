@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastmile.functions.dates import date_lit, key_to_date, utc_date
+from lastmile.functions.dates import date_lit, date_to_key, key_to_date, utc_date
 from lastmile.functions.rates import pct
 from lastmile.operators.families import keep_shipment_sellers
 from lastmile.operators.geo import geo_labels
@@ -93,3 +93,51 @@ def approx_city_day_distinct(located: DataFrame, lg_k: int = 14) -> DataFrame:
     sketch = F.hll_sketch_agg("tracking_id", lg_k)
     g = located.groupBy("created_date_key", "destination_city").agg(sketch.alias("_sketch"))
     return g.select("created_date_key", "destination_city", F.hll_sketch_estimate("_sketch").cast("double").alias("approx_shipments"))
+
+
+def hub_backlog(shipments: DataFrame, geo: DataFrame, params: MartParams = DEFAULT_PARAMS) -> DataFrame:
+    """Per day and city: shipments at the delivery hub at day's end, neither sent out nor returned.
+
+    A shipment's newest landings count, all of them on a tie. It waits from its hub day to the day before it leaves. Shipments with the
+    same city and the same days are counted before the days are spread out, so the spread grows with cities and days, not shipments.
+    """
+    c = F.col
+    keys = ["hub_date_key", "first_ofd_date_key", "rto_date_key"]
+    slim = shipments.select("tracking_id", "geo_key", "loaded_at", *keys).distinct()
+    newest = slim.withColumn("_rank", F.rank().over(Window.partitionBy("tracking_id").orderBy(F.desc("loaded_at")))).where("_rank = 1")
+    located = dimension_join(newest, geo_labels(geo, params), "geo_key", "left")
+    left = F.least(key_to_date("first_ofd_date_key"), key_to_date("rto_date_key"))
+    stays = located.select("tracking_id", "destination_city", key_to_date("hub_date_key").alias("first"), left.alias("left")).where("first IS NOT NULL")
+    last_day = stays.agg(F.max("first")).first()[0]
+    if last_day is None:
+        last_day = params.as_of
+    last = F.least(F.coalesce(F.date_sub("left", 1), date_lit(last_day)), date_lit(last_day))
+    stays = stays.select("tracking_id", "destination_city", "first", last.alias("last")).where(c("first") <= c("last"))
+    per_id = stays.groupBy("tracking_id", "destination_city").agg(F.collect_set(F.struct("first", "last")).alias("stays"))
+    single = per_id.where(F.size("stays") == 1).groupBy("destination_city", F.col("stays")[0].alias("stay")).agg(F.count("*").alias("n"))
+    days = F.explode(F.sequence("stay.first", "stay.last")).alias("day")
+    spread = single.select("destination_city", days, "n", c("stay.first").alias("first"))
+    several = per_id.where(F.size("stays") > 1).select("tracking_id", "destination_city", F.explode("stays").alias("stay"))
+    several = several.select("tracking_id", "destination_city", days, c("stay.first").alias("first"))
+    several = several.groupBy("tracking_id", "destination_city", "day").agg(F.min("first").alias("first"))
+    waiting = spread.unionByName(several.select("destination_city", "day", F.lit(1).cast("long").alias("n"), "first"))
+    grouped = waiting.groupBy("day", "destination_city").agg(F.sum("n").alias("waiting"), F.min("first").alias("oldest"))
+    return grouped.select(date_to_key("day").alias("day"), "destination_city", "waiting", date_to_key("oldest").alias("oldest_hub_day"))
+
+
+def delivery_reconciliation(shipments: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Shipments whose newest status says delivered without a successful customer run, or the other way round."""
+    c = F.col
+    delivered = F.coalesce(F.lower("current_status").isin("delivered", "delivery_update"), F.lit(False))
+    state = shipments.groupBy("tracking_id").agg(F.max(F.struct("loaded_at", delivered.alias("delivered"))).alias("newest"))
+    customer = tasks.where((F.lower("tasklist_type") == "runsheet") & (F.lower("attempt_type") == "customer"))
+    # One row per run first, so a bulk consignment's tasks are combined before they meet.
+    per_run = customer.groupBy("tracking_id", "tasklist_id").agg(
+        F.max(F.coalesce(c("actioned_flag") == 1, F.lit(False))).alias("handed"), F.max("task_date_key").alias("day")
+    )
+    runs = per_run.groupBy("tracking_id").agg(F.max("handed").alias("handed"), F.count("tasklist_id").alias("runs"), F.max("day").alias("last_run_day"))
+    joined = state.select("tracking_id", "newest.delivered").join(runs, "tracking_id", "left")
+    handed = F.coalesce("handed", F.lit(False))
+    issue = F.when(c("delivered") & ~handed, "no_successful_run").when(~c("delivered") & handed, "status_not_delivered")
+    report = joined.select("tracking_id", issue.alias("issue"), F.coalesce("runs", F.lit(0)).cast("long").alias("runs"), "last_run_day")
+    return report.where("issue IS NOT NULL")

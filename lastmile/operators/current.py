@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,17 +12,26 @@ from lastmile.schema import SHIPMENT_SCHEMA
 SHIPMENT_COLUMNS = SHIPMENT_SCHEMA.fieldNames()
 
 
-def latest_landings(landings: DataFrame) -> DataFrame:
-    """One row per tracking id: the landing with the largest loaded_at.
+# Landings of one shipment that tie on loaded_at are ranked by these columns in turn. What most reports read comes
+# first, so that they can leave the later columns unread and still see the same row as everyone else.
+TIE_ORDER = [
+    "geo_key", "origin_date_key", "first_ofd_date_key", "first_undelivery_status", "seller_type", "payment_type",
+    "shipment_type", "created_date_key", "promise_date_key", "breach_bucket", "current_status", "hub_date_key",
+    "rto_date_key", "promise_ts", "last_undelivery_status",
+]
+
+
+def latest_landings(landings: DataFrame, columns: Sequence[str] = SHIPMENT_COLUMNS) -> DataFrame:
+    """One row per tracking id with the given columns: the landing with the largest loaded_at.
 
-    The maximum is taken over (loaded_at, all other columns), so exact repeats
-    collapse and a tie on loaded_at resolves the same way on every run. It is
+    The maximum is taken over (loaded_at, TIE_ORDER as far as the columns reach), so exact repeats
+    collapse and a tie on loaded_at resolves the same way on every run and for every choice of columns. It is
     an ordinary aggregate, combined on the map side, so a tracking id landed
     many times never gathers in one task.
     """
-    others = [c for c in SHIPMENT_COLUMNS if c not in ("tracking_id", "loaded_at")]
-    best = F.max(F.struct("loaded_at", *others)).alias("_best")
-    return landings.groupBy("tracking_id").agg(best).select("tracking_id", "_best.*").select(*SHIPMENT_COLUMNS)
+    reach = 1 + max((TIE_ORDER.index(c) for c in columns if c in TIE_ORDER), default=-1)
+    best = F.max(F.struct("loaded_at", *TIE_ORDER[:reach])).alias("_best")
+    return landings.groupBy("tracking_id").agg(best).select("tracking_id", "_best.*").select(*columns)
 
 
 def merge_current(current: DataFrame, batch: DataFrame) -> DataFrame:

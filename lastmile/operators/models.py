@@ -68,11 +68,11 @@ def train_breach_model(features: DataFrame, last_train_day: int, params: MartPar
         & F.col("breach_bucket").isNotNull()
         & (F.col("breach_bucket") != params.non_breach_buckets[0])
     ).withColumn("label", breach_label(params))
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC, outputCol="features")
     model = LogisticRegression(maxIter=50, regParam=0.001, elasticNetParam=0.0, labelCol="label")
-    return Pipeline(stages=[*indexers, encoder, assembler, model]).fit(train)
+    return Pipeline(stages=[indexer, encoder, assembler, model]).fit(train)
 
 
 def score_breach_risk(model, features: DataFrame, days: tuple[int, int]) -> DataFrame:

@@ -336,3 +336,30 @@ __all__ = [
     "slice_by",
     "week_over_week",
 ]
+
+
+def conversion_drivers(clean: DataFrame, before: tuple[int, int], after: tuple[int, int]) -> DataFrame:
+    """How each seller and city moved the network's conversion between two periods, in percentage points.
+
+    mix_effect is the volume that shifted, rate_effect the conversion that changed; they add up to the whole change.
+    A group without volume in the first period is compared with the network's rate then. NULL when a period has no volume.
+    """
+    c = F.col
+    sums = [
+        F.sum(F.when(c("reporting_date").between(*period), c(m)).otherwise(0)).cast("long").alias(f"{name}{k}")
+        for k, period in enumerate((before, after))
+        for m, name in (("PHin", "v"), ("conv_num", "n"))
+    ]
+    in_either = clean.where(c("reporting_date").between(*before) | c("reporting_date").between(*after))
+    groups = in_either.groupBy("seller_type", "destination_city").agg(*sums)
+    total0, won0, total1 = in_either.agg(*sums).select("v0", "n0", "v1").first()
+    columns = ["seller_type", "destination_city", c("v0").alias("prev_volume"), c("v1").alias("cur_volume")]
+    if not total0 or not total1:
+        nothing = F.lit(None).cast("double")
+        return groups.select(*columns, nothing.alias("mix_effect"), nothing.alias("rate_effect"))
+    network = F.lit(100.0 * won0 / total0)
+    rate0 = F.when(c("v0") == 0, network).otherwise(100 * c("n0") / F.nullif(c("v0"), F.lit(0)))
+    rate1 = F.when(c("v1") == 0, rate0).otherwise(100 * c("n1") / F.nullif(c("v1"), F.lit(0)))
+    share0, share1 = c("v0") / F.lit(total0), c("v1") / F.lit(total1)
+    mix, rate = (share1 - share0) * (rate0 - network), share1 * (rate1 - rate0)
+    return groups.select(*columns, F.round(mix, 6).alias("mix_effect"), F.round(rate, 6).alias("rate_effect"))

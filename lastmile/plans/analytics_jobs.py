@@ -15,6 +15,14 @@ from lastmile.session import fresh_dir
 from lastmile.sources.tables import load_sources
 
 
+# What each job reads of a shipment's current state.
+LEAD_COLUMNS = ["tracking_id", "geo_key", "origin_date_key", "first_ofd_date_key"]
+FAILURE_COLUMNS = ["tracking_id", "geo_key", "first_undelivery_status"]
+RISK_COLUMNS = [
+    "tracking_id", "seller_type", "payment_type", "geo_key", "shipment_type", "created_date_key", "promise_date_key", "breach_bucket",
+]
+
+
 def current_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_landings(load_sources(spark, tables_dir).shipments)
 
@@ -40,19 +48,19 @@ def attempts_per_shipment(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lead_time_by_city(spark: SparkSession, tables_dir: str, params: MartParams = DEFAULT_PARAMS) -> DataFrame:
     """Pickup-to-first-dispatch days per city from current shipment state."""
     src = load_sources(spark, tables_dir)
-    return an.lead_time_summary(an.lead_times(latest_landings(src.shipments), src.geo, params))
+    return an.lead_time_summary(an.lead_times(latest_landings(src.shipments, LEAD_COLUMNS), src.geo, params))
 
 
 def approx_lead_time_quantiles(spark: SparkSession, tables_dir: str, params: MartParams = DEFAULT_PARAMS) -> DataFrame:
     """Approximate lead-time percentiles per city."""
     src = load_sources(spark, tables_dir)
-    return an.approx_lead_time_quantiles(an.lead_times(latest_landings(src.shipments), src.geo, params))
+    return an.approx_lead_time_quantiles(an.lead_times(latest_landings(src.shipments, LEAD_COLUMNS), src.geo, params))
 
 
 def undelivery_status_mix(spark: SparkSession, tables_dir: str, params: MartParams = DEFAULT_PARAMS) -> DataFrame:
     """Mix of first failure reasons per city from current shipment state."""
     src = load_sources(spark, tables_dir)
-    return an.undelivery_status_mix(latest_landings(src.shipments), src.geo, params)
+    return an.undelivery_status_mix(latest_landings(src.shipments, FAILURE_COLUMNS), src.geo, params)
 
 
 def approx_city_day_distinct(spark: SparkSession, tables_dir: str, params: MartParams = DEFAULT_PARAMS) -> DataFrame:
@@ -84,12 +92,27 @@ FORECAST_TRAIN = (20260801, 20261123)
 FORECAST_HORIZON = (20261124, 20261130)
 
 
+def hub_backlog_daily(spark: SparkSession, tables_dir: str, params: MartParams = DEFAULT_PARAMS) -> DataFrame:
+    """Shipments waiting at the delivery hub per day and city."""
+    src = load_sources(spark, tables_dir)
+    return an.hub_backlog(src.shipments, src.geo, params)
+
+
+def delivery_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipments whose status and delivery tasks contradict each other."""
+    src = load_sources(spark, tables_dir)
+    return an.delivery_reconciliation(src.shipments, src.tasks)
+
+
 def breach_risk_model(spark: SparkSession, tables_dir: str, params: MartParams = DEFAULT_PARAMS) -> DataFrame:
     """Score November shipments for the risk of missing their promise, from a model trained on earlier ones."""
     from lastmile.operators import models
 
     src = load_sources(spark, tables_dir)
-    features = models.creation_features(latest_landings(src.shipments), src.geo, params)
+    # Training reads the features many times, so they are written once.
+    folder = fresh_dir(spark, "risk_features")
+    models.creation_features(latest_landings(src.shipments, RISK_COLUMNS), src.geo, params).write.parquet(folder)
+    features = spark.read.parquet(folder)
     model = models.train_breach_model(features, RISK_TRAIN_END, params)
     return models.score_breach_risk(model, features, RISK_SCORE_DAYS)
 

@@ -19,6 +19,9 @@ CITY_SEARCH = " ver "
 CURRENT_WEEK = (20261124, 20261130)
 PREVIOUS_WEEK = (20261117, 20261123)
 
+# October and November 2026, compared by the conversion drivers.
+PREVIOUS_MONTH, CURRENT_MONTH = (20261001, 20261031), (20261101, 20261130)
+
 
 def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_mart(read_mart(spark, tables_dir))
@@ -156,3 +159,18 @@ def seller_kpi_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
 def seller_week_over_week(spark: SparkSession, tables_dir: str, cur=CURRENT_WEEK, prev=PREVIOUS_WEEK) -> DataFrame:
     """Each seller type's volume and conversion in one week against the week before; NULL cities included."""
     return rep.week_over_week(cleaned(spark, tables_dir), cur, prev, key="seller_type", name="seller")
+
+
+def conversion_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What moved network conversion from October to November 2026, by seller and city."""
+    return rep.conversion_drivers(cleaned(spark, tables_dir), PREVIOUS_MONTH, CURRENT_MONTH)
+
+
+def drill_down(clean: DataFrame, seller: str | None, city: str | None, start: int | None, end: int | None, search: str | None) -> DataFrame:
+    """The report a user's selection asks for: one seller's city by day, one seller's cities, or all cities."""
+    if seller and city:
+        return rep.seller_city_daily(clean, seller, city, start, end)
+    if seller:
+        return rep.seller_city_breakdown(clean, seller, start, end, search)
+    scoped = rep.scope_dates(clean, start, end)
+    return rep.city_overview(rep.slice_by(scoped, city=city) if city else scoped, search)

@@ -1,16 +1,58 @@
-"""The command line runs the daily refresh and the upload ingest."""
+"""The command line publishes, ingests and reports, and reports follow what was published and ingested."""
+
+import datetime as dt
+
+from pyspark.sql import functions as F
 
 from lastmile.__main__ import main
+from lastmile.plans import upload_jobs
+from lastmile.schema import MART_COLUMNS
 from lastmile.session import fresh_dir
 from lastmile.sources import storage
-from lastmile.plans import upload_jobs
 from tests.conftest import tables_dir
 
 
-def test_refresh_and_ingest_from_the_command_line(spark):
-    out = fresh_dir(spark, "cli")
-    main(["refresh", "--tables", tables_dir("sf0.001"), "--out", f"{out}/published", "--as-of", "2026-12-01"])
+def volumes(spark, folder):
+    return {r["city"]: int(r["volume"]) for r in spark.read.option("header", True).csv(folder).collect()}
+
+
+def test_reports_follow_refreshes_and_uploads(spark):
+    out, tables = fresh_dir(spark, "cli"), tables_dir("sf0.001")
+    main(["refresh", "--tables", tables, "--out", f"{out}/published", "--as-of", "2026-12-01"])
     days = {r[0] for r in storage.read_published(spark, f"{out}/published").select("reporting_date").collect()}
     assert days and min(days) >= 20261101 and max(days) <= 20261130
-    main(["ingest", "--tables", tables_dir("sf0.001"), "--out", f"{out}/uploads"])
-    assert upload_jobs.read_appended(spark, f"{out}/uploads").count() == upload_jobs.upload_ingest(spark, tables_dir("sf0.001")).count()
+    where = ["--tables", tables, "--published", f"{out}/published", "--uploads", f"{out}/uploads"]
+    main(["report", *where, "--out", f"{out}/before"])
+
+    # Made-up upload of one row for a new city.
+    line = ",".join(["20261105", "NEWTOWN", "S", "cod", "7", *["0"] * 16])
+    spark.createDataFrame([(",".join(MART_COLUMNS),), (line,)], "line string").coalesce(1).write.text(f"{out}/csv")
+    for _ in range(2):
+        main(["ingest", "--csv", f"{out}/csv", "--out", f"{out}/uploads"])
+    main(["report", *where, "--out", f"{out}/after"])
+    before, after = volumes(spark, f"{out}/before"), volumes(spark, f"{out}/after")
+    assert after == {**before, "NEWTOWN": 7}
+    main(["report", *where, "--out", f"{out}/searched", "--search", "^new", "--start", "20261105", "--end", "20261105"])
+    assert volumes(spark, f"{out}/searched") == {"NEWTOWN": 7}
+    main(["report", *where, "--out", f"{out}/seller", "--seller", "S"])
+    assert volumes(spark, f"{out}/seller") == {"NEWTOWN": 7}
+
+    main(["refresh", "--tables", tables, "--out", f"{out}/published", "--as-of", "2026-12-01"])
+    main(["report", *where, "--out", f"{out}/refreshed"])
+    assert volumes(spark, f"{out}/refreshed") == before
+
+
+def test_refresh_ends_yesterday_by_default(spark, monkeypatch):
+    from lastmile.plans import publish_jobs
+
+    seen = []
+    monkeypatch.setattr(publish_jobs, "refresh_mart", lambda spark, tables, out, params, pattern: seen.append(params.as_of))
+    main(["refresh", "--tables", "unused", "--out", "unused"])
+    assert seen == [dt.datetime.now(dt.timezone.utc).date()]
+
+
+def test_ingest_from_tables(spark):
+    out, tables = fresh_dir(spark, "cli"), tables_dir("sf0.001")
+    main(["ingest", "--tables", tables, "--out", out])
+    assert upload_jobs.read_appended(spark, out).where(F.col("PHin").isNull()).count() == 0
+    assert upload_jobs.read_appended(spark, out).count() == upload_jobs.upload_ingest(spark, tables).count()

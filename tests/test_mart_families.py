@@ -1,39 +1,139 @@
-"""The mart families and the mart match their reference SQL on the landing tables."""
+"""The mart families match their SQL or a plain-Python count, and the mart is put together from them as stated."""
 
 import pytest
 
-from lastmile.plans import mart_jobs
+from lastmile.operators.families import FAMILY_MEASURES
+from lastmile.plans import audit_jobs, mart_jobs
 from lastmile.reference_sql import reference_sql
+from lastmile.schema import DEFAULT_PARAMS, MART_COLUMNS
+from lastmile.sources.tables import load_sources
 from tests.conftest import assert_same_rows, duck_rows, tables_dir
 
-FAMILY_JOBS = {
+SQL_JOBS = {
     "conversion_counts": mart_jobs.conversion_counts,
-    "pickup_counts": mart_jobs.pickup_counts,
     "hub_dispatch_counts": mart_jobs.hub_dispatch_counts,
     "breach_counts": mart_jobs.breach_counts,
-    "attempt_counts": mart_jobs.attempt_counts,
 }
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(FAMILY_JOBS))
+@pytest.mark.parametrize("name", sorted(SQL_JOBS))
 def test_family_matches_reference_sql(spark, name, scale):
-    df = FAMILY_JOBS[name](spark, tables_dir(scale))
-    assert_same_rows(df, duck_rows(reference_sql(name), scale))
+    assert_same_rows(SQL_JOBS[name](spark, tables_dir(scale)), duck_rows(reference_sql(name), scale))
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_mart_matches_reference_sql(spark, scale):
-    df = mart_jobs.mart(spark, tables_dir(scale))
-    assert_same_rows(df, duck_rows(reference_sql("mart_backfill"), scale))
+def _bucket(payment):
+    return "prepaid" if payment is not None and payment.lower() == "prepaid" else "cod"
+
+
+def _cities(spark, scale):
+    """City labels of every geography key, and of every tracking id."""
+    labels, by_id = {}, {}
+    sources = load_sources(spark, tables_dir(scale))
+    for g in sources.geo.collect():
+        # The metro group is recognised by the city or its reporting label, as the city-group job has it.
+        labels.setdefault(g.geo_key, [])
+    for r in mart_jobs.geo_city_groups(spark, tables_dir(scale)).collect():
+        labels[r.geo_key].append(r.destination_city)
+    shipments = sources.shipments.collect()
+    for s in shipments:
+        by_id.setdefault(s.tracking_id, set()).update(labels.get(s.geo_key) or [None])
+    return sources, shipments, labels, by_id
+
+
+def _counts(cells, width):
+    """Rows (grain, number of distinct ids per measure) of {grain: [set per measure]}."""
+    return sorted(((*grain, *map(len, sets)) for grain, sets in cells.items()), key=repr)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_pickup_counts_equal_a_plain_count(spark, scale):
+    _, shipments, labels, _ = _cities(spark, scale)
+    cells = {}
+    for s in shipments:
+        if s.seller_type is None or s.seller_type in DEFAULT_PARAMS.excluded_sellers:
+            continue
+        if s.shipment_type is None or s.shipment_type.lower() == "rvp":
+            continue
+        for city in labels.get(s.geo_key) or [None]:
+            cell = cells.setdefault((s.created_date_key, city, s.seller_type, _bucket(s.payment_type)), [set(), set(), set()])
+            holds = [True, s.origin_date_key is not None, s.origin_date_key == s.created_date_key]
+            for ids, counted in zip(cell, holds):
+                if counted:
+                    ids.add(s.tracking_id)
+    got = sorted((tuple(r) for r in mart_jobs.pickup_counts(spark, tables_dir(scale)).collect()), key=repr)
+    assert got == _counts(cells, 3)
 
 
-def test_windowed_mart_matches_reference_sql(spark):
-    df = mart_jobs.mart(spark, tables_dir(), window=(20261101, 20261130))
-    assert_same_rows(df, duck_rows(reference_sql("mart_refresh")))
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_attempt_counts_equal_a_plain_count(spark, scale):
+    sources, _, _, by_id = _cities(spark, scale)
+    excluded = {*DEFAULT_PARAMS.excluded_sellers, *DEFAULT_PARAMS.task_extra_excluded_sellers}
+    cells = {}
+    for t in sources.tasks.collect():
+        if t.seller_type is None or t.seller_type in excluded or t.facility_type is None or t.facility_type.lower() == "large":
+            continue
+        run = (t.tasklist_type or "").lower() == "runsheet" and (t.attempt_type or "").lower() == "customer"
+        holds = {
+            "First_attempt_delivered": run and t.attempt_no == 1 and t.actioned_flag == 1,
+            "fac_deno": run and t.attempt_no == 1,
+            "total_delivered_attempts": run and t.actioned_flag == 1,
+            "total_attempts": run,
+            "rfr_num": t.attempt_type == "Customer" and t.undelivered_status == DEFAULT_PARAMS.reschedule_status,
+            "rfr_deno": t.attempt_type == "Customer",
+        }
+        for city in by_id.get(t.tracking_id, {None}):
+            grain = (t.task_date_key, city, t.seller_type, _bucket(t.payment_type))
+            cell = cells.setdefault(grain, [set() for _ in holds])
+            for ids, counted in zip(cell, holds.values()):
+                if counted and t.tasklist_id is not None:
+                    ids.add(f"{t.tracking_id}{t.tasklist_id}")
+    df = mart_jobs.attempt_counts(spark, tables_dir(scale)).select("reporting_date", "destination_city", "seller_type", "payment_type", *holds)
+    assert sorted((tuple(r) for r in df.collect()), key=repr) == _counts(cells, 6)
 
 
-def test_mart_is_unique_on_grain(spark):
-    df = mart_jobs.mart(spark, tables_dir("sf0.001"))
-    grain = ["reporting_date", "destination_city", "seller_type", "payment_type"]
-    assert df.count() == df.select(*grain).distinct().count()
+FAMILY_JOBS = {
+    "conversion": mart_jobs.conversion_counts,
+    "pickup": mart_jobs.pickup_counts,
+    "hub": mart_jobs.hub_dispatch_counts,
+    "attempts": mart_jobs.attempt_counts,
+    "breach": mart_jobs.breach_counts,
+}
+
+
+def _families(spark, scale):
+    found = {}
+    for family, job in FAMILY_JOBS.items():
+        rows = [r.asDict() for r in job(spark, tables_dir(scale)).collect()]
+        found[family] = {tuple(r[k] for k in MART_COLUMNS[:4]): {m: r[m] for m in FAMILY_MEASURES[family]} for r in rows}
+    return found
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_mart_and_its_losses_equal_the_families_put_together(spark, scale):
+    families = _families(spark, scale)
+    expected = {}
+    for grain, counts in families["conversion"].items():
+        if grain[0] is not None:
+            row = dict(counts)
+            for family in ("pickup", "hub", "attempts", "breach"):
+                row |= families[family].get(grain, {}) if grain[1] is not None else {}
+            expected[grain] = tuple(row.get(m) for m in MART_COLUMNS[4:])
+    mart = mart_jobs.mart(spark, tables_dir(scale)).collect()
+    assert {tuple(r[:4]): tuple(r[4:]) for r in mart} == expected and len(mart) == len(expected)
+    window = mart_jobs.mart(spark, tables_dir(scale), window=(20261101, 20261130)).collect()
+    assert {tuple(r[:4]): tuple(r[4:]) for r in window} == {g: v for g, v in expected.items() if 20261101 <= g[0] <= 20261130}
+
+    losses = {}
+    for family in ("pickup", "hub", "attempts", "breach"):
+        for grain, counts in families[family].items():
+            for m, n in counts.items():
+                if grain[0] is not None:
+                    total = losses.setdefault((grain[0], m), [0, 0])
+                    total[0] += n or 0
+    for grain, row in expected.items():
+        for m, n in zip(MART_COLUMNS[4:], row):
+            if (grain[0], m) in losses:
+                losses[grain[0], m][1] += n or 0
+    got = {(r.reporting_date, r.measure): (r.family_total, r.mart_total, r.lost) for r in audit_jobs.mart_spine_loss(spark, tables_dir(scale)).collect()}
+    assert got == {k: (a, b, a - b) for k, (a, b) in losses.items()}
