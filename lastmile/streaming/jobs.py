@@ -24,8 +24,6 @@ from lastmile.operators.geo import with_destination_city, tracking_city_map
 from lastmile.operators.mart import pivot_families
 from lastmile.operators.skew import dimension_join
 from lastmile.schema import DEFAULT_PARAMS, GRAIN, MART_COLUMNS, SHIPMENT_SCHEMA, TASK_SCHEMA, UPLOAD_LINES_SCHEMA, MartParams
-from lastmile.session import checkpoint_root
-from lastmile.sources.storage import path_exists
 from lastmile.streaming import state
 from lastmile.plans.upload_jobs import ingest_uploads
 
@@ -252,45 +250,31 @@ def read_family_output(spark: SparkSession, folder: str, family: str) -> DataFra
 # ---------------------------------------------------------------- current shipment table
 
 
-def merge_into_current(spark: SparkSession, batch: DataFrame, current_dir: str, buckets: int) -> None:
-    """Merge one batch of landings into the bucketed current table; only touched buckets are rewritten.
+def merge_into_current(spark: SparkSession, batch: DataFrame, current_dir: str, batch_id: int, compact_every: int = COMPACT_EVERY) -> None:
+    """Add one batch's latest landings to the current table.
 
-    The merged rows are checkpointed before the write, so the table is never
-    overwritten by a plan that still reads it. Latest-wins makes a replayed
-    batch a no-op.
+    A batch writes its own folder only, so a stopped or replayed batch cannot lose
+    another one's rows; latest-wins makes the order of batches irrelevant. Folders are merged every compact_every batches.
     """
-    bucket = F.pmod(F.xxhash64("tracking_id"), F.lit(buckets)).cast("int")
-    latest = latest_landings(batch).withColumn("bucket", bucket).persist()
-    touched = state.touched(latest, "bucket")
-    if not touched:
-        latest.unpersist()
-        return
-    if path_exists(spark, current_dir):
-        existing = spark.read.parquet(current_dir).where(F.col("bucket").isin(touched)).select(*SHIPMENT_COLUMNS)
-        merged = latest_landings(existing.unionByName(latest.select(*SHIPMENT_COLUMNS)))
-    else:
-        merged = latest.select(*SHIPMENT_COLUMNS)
-    checkpoint_root(spark)
-    merged = merged.withColumn("bucket", bucket).checkpoint()
-    latest.unpersist()
-    state.replace_days(merged, current_dir, partition_by="bucket")
-
-
-def maintain_current_shipments(
-    spark: SparkSession, landing_dir: str, work_dir: str, buckets: int = 16, files_per_batch: int = 4
-) -> str:
+    state.write_batch(latest_landings(batch), current_dir, batch_id, partition_by=None)
+    _maybe_compact(spark, batch_id, [(current_dir, latest_landings, None)], compact_every)
+
+
+def maintain_current_shipments(spark: SparkSession, landing_dir: str, work_dir: str, files_per_batch: int = 4) -> str:
     """Merge streaming shipment landings into the current-state table keyed by tracking id."""
     current_dir = f"{work_dir}/current"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_into_current(spark, batch, current_dir, buckets)
+        merge_into_current(spark, batch, current_dir, batch_id)
 
     state.run_available(landing_stream(spark, landing_dir, SHIPMENT_SCHEMA, files_per_batch), handle, f"{work_dir}/checkpoint")
     return current_dir
 
 
 def read_current(spark: SparkSession, current_dir: str) -> DataFrame:
-    return spark.read.parquet(current_dir).select(*SHIPMENT_COLUMNS)
+    """The latest landing of every tracking id over all batches so far."""
+    batches = state.read_batches(spark, current_dir)
+    return spark.createDataFrame([], SHIPMENT_SCHEMA) if batches is None else latest_landings(batches)
 
 
 # ---------------------------------------------------------------- uploads
@@ -299,19 +283,20 @@ def read_current(spark: SparkSession, current_dir: str) -> DataFrame:
 def maintain_uploads(
     spark: SparkSession, landing_dir: str, files: DataFrame, store_dir: str, work_dir: str, files_per_batch: int = 4
 ) -> str:
-    """Append uploads to the store as their line files arrive; each upload is appended exactly once.
+    """Append uploads to the store as their lines arrive, in any number of pieces.
 
-    Each landed file holds all lines of one or more uploads. Appends replace the
-    upload's own partition, so a replayed batch rewrites instead of duplicating.
+    Raw lines are kept per batch. When more lines of an upload arrive, the whole upload is read again
+    and replaces its earlier records, so the store ends equal to one ingest of complete uploads.
     """
+    lines_dir = f"{work_dir}/state/upload_lines"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            ids = batch.select("upload_id").distinct()
-            ingest_uploads(files.join(ids, "upload_id", "left_semi"), batch, store_dir)
-        finally:
-            batch.unpersist()
+        state.write_batch(batch, lines_dir, batch_id, partition_by=None)
+        arrived = state.read_batches(spark, lines_dir, upto=batch_id + 1)
+        if arrived is None:
+            return
+        ids = batch.select("upload_id").distinct()
+        ingest_uploads(files, arrived.join(ids, "upload_id", "left_semi"), store_dir, redo=True)
 
     state.run_available(landing_stream(spark, landing_dir, UPLOAD_LINES_SCHEMA, files_per_batch), handle, f"{work_dir}/checkpoint")
     return store_dir

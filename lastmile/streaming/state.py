@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from lastmile.functions.dates import in_days
 from lastmile.sources.storage import committed_folders, list_files, mark_committed
 
-# Largest number of distinct reporting days one micro-batch may touch (the calendar bounds it).
-MAX_DAYS_PER_BATCH = 10_000
-
 
 def write_batch(df: DataFrame, folder: str, batch_id: int, partition_by: str | None = "reporting_date") -> None:
     """Write one batch's rows under folder/batch_id=N, replacing an earlier attempt of the same batch."""
@@ -31,8 +28,6 @@ def written_days(spark: SparkSession, folder: str, batch_id: int, column: str =
             if part.startswith(f"{column}="):
                 value = part.split("=", 1)[1]
                 days.add(None if value == "__HIVE_DEFAULT_PARTITION__" else int(value))
-    if len(days) > MAX_DAYS_PER_BATCH:
-        raise ValueError("a micro-batch touched too many days; use smaller batches")
     return list(days)
 
 
@@ -91,11 +86,8 @@ def compact(spark: SparkSession, folder: str, batch_id: int, merge, partition_by
 
 
 def touched(df: DataFrame, column: str = "reporting_date") -> list:
-    """Distinct values of a day column (NULL included), collected; bounded by the calendar."""
-    rows = df.select(column).distinct().limit(MAX_DAYS_PER_BATCH + 1).collect()
-    if len(rows) > MAX_DAYS_PER_BATCH:
-        raise ValueError("a micro-batch touched too many days; use smaller batches")
-    return [r[0] for r in rows]
+    """Distinct values of a day column, NULL included."""
+    return [r[0] for r in df.select(column).distinct().collect()]
 
 
 def day_filter(column: str, days: list) -> Column:
