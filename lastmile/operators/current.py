@@ -32,12 +32,3 @@ def latest_landings(landings: DataFrame, columns: Sequence[str] = SHIPMENT_COLUM
     reach = 1 + max((TIE_ORDER.index(c) for c in columns if c in TIE_ORDER), default=-1)
     best = F.max(F.struct("loaded_at", *TIE_ORDER[:reach])).alias("_best")
     return landings.groupBy("tracking_id").agg(best).select("tracking_id", "_best.*").select(*columns)
-
-
-def merge_current(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch of landings into a current table. Older landings never replace newer ones.
-
-    Latest-wins is idempotent and order-free, so replaying a batch, or merging
-    batches in another order or split, gives the same table.
-    """
-    return latest_landings(current.select(*SHIPMENT_COLUMNS).unionByName(batch.select(*SHIPMENT_COLUMNS)))

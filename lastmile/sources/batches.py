@@ -1,0 +1,89 @@
+"""Tables that grow batch by batch and are merged in levels.
+
+A batch is written to a folder of its own and counts once its line is in the table's ledger, so a stopped write is
+ignored, a repeated one replaces itself, and nothing that is stored gets rewritten or removed. After every `fan`-th
+batch the last `fan` of them are merged into one segment, after every `fan` squared the last `fan` squared, and so on:
+a reader opens a few segments per level, and each row is rewritten once per level, however long the table has grown.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from lastmile.sources.storage import new_run_id, path_exists
+
+LEDGER_SCHEMA = "first long, last long, name string, columns string"
+
+
+@dataclass(frozen=True)
+class BatchTable:
+    """A table of numbered batches.
+
+    merge: combines the rows of several batches; applying it again, or to parts first, must not change the result.
+    part: partition column, never NULL, by which readers can pick the rows they need.
+    """
+
+    folder: str
+    merge: Callable[[DataFrame], DataFrame]
+    part: str | None = None
+    fan: int = 8
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store one batch, then merge the levels that it fills."""
+        self._write(rows, batch_id, batch_id)
+        width = 1
+        while (batch_id + 1) % (width * self.fan) == 0:
+            width *= self.fan
+        if width > 1:
+            first = batch_id + 1 - width
+            self._write(self.merge(self.read(rows.sparkSession, first, batch_id)), first, batch_id)
+
+    def append(self, rows: DataFrame) -> None:
+        """Store rows as the batch after the last one."""
+        self.add(rows, max((s["last"] for s in self._ledger(rows.sparkSession)), default=-1) + 1)
+
+    def read(self, spark: SparkSession, first: int = 0, last: int | None = None, schema: StructType | None = None) -> DataFrame:
+        """Rows of the batches first to last, not merged across segments. `schema` describes a table that may be empty."""
+        segments = self.segments(spark, first, last)
+        if not segments:
+            known = schema or StructType.fromJson(json.loads(self._ledger(spark)[0]["columns"]))
+            return spark.createDataFrame([], known)
+        columns = StructType.fromJson(json.loads(segments[-1]["columns"]))
+        paths = [f"{self.folder}/data/segment={s['name']}" for s in segments]
+        return spark.read.schema(columns).option("basePath", f"{self.folder}/data").parquet(*paths).select(*columns.names)
+
+    def segments(self, spark: SparkSession, first: int = 0, last: int | None = None) -> list:
+        """The fewest stored segments that hold the batches first to last, each batch once."""
+        inside = [s for s in self._ledger(spark) if s["first"] >= first and (last is None or s["last"] <= last)]
+        chosen, reached = [], first - 1
+        for segment in sorted(inside, key=lambda s: (s["first"], -s["last"], s["name"])):
+            if segment["first"] > reached:
+                chosen.append(segment)
+                reached = segment["last"]
+        return chosen
+
+    def _ledger(self, spark: SparkSession) -> list:
+        path = f"{self.folder}/ledger"
+        return spark.read.schema(LEDGER_SCHEMA).json(path).collect() if path_exists(spark, path) else []
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        name = f"{first}-{last}-{new_run_id()}"
+        # Rebalancing gives each part few files, and a part with most of the rows several tasks.
+        writer = rows.hint("rebalance", self.part).write.partitionBy(self.part) if self.part else rows.write
+        writer.parquet(f"{self.folder}/data/segment={name}")
+        line = rows.sparkSession.createDataFrame([(first, last, name, rows.schema.json())], LEDGER_SCHEMA)
+        line.coalesce(1).write.mode("append").json(f"{self.folder}/ledger")
+
+
+def in_parts(rows: DataFrame, part: str, wanted: DataFrame) -> DataFrame:
+    """Rows whose part is listed in `wanted`, a small stored table with that column; other parts are not read."""
+    lowest, highest = wanted.agg(F.min(part), F.max(part)).first()
+    if lowest is None:
+        return rows.where(F.lit(False))
+    return rows.where(F.col(part).between(lowest, highest)).join(wanted, part, "left_semi")

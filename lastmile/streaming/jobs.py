@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from lastmile.functions.dates import date_to_key, key_to_date, utc_date
 from lastmile.operators.current import SHIPMENT_COLUMNS, latest_landings
 from lastmile.operators.families import (
     FAMILY_MEASURES,
+    SHIPMENT_FAMILIES,
     SHIPMENT_ROW_SLOTS,
     SLOTS,
     attempt_flat,
@@ -20,62 +24,105 @@ from lastmile.operators.families import (
     shipment_flat,
     union_rows,
 )
-from lastmile.operators.geo import with_destination_city, tracking_city_map
+from lastmile.operators.geo import tracking_city_map, with_destination_city
 from lastmile.operators.mart import pivot_families
-from lastmile.operators.skew import dimension_join
-from lastmile.schema import DEFAULT_PARAMS, GRAIN, MART_COLUMNS, SHIPMENT_SCHEMA, TASK_SCHEMA, UPLOAD_LINES_SCHEMA, MartParams
-from lastmile.streaming import state
+from lastmile.operators.skew import frequent_keys
 from lastmile.plans.upload_jobs import ingest_uploads
+from lastmile.schema import DEFAULT_PARAMS, GRAIN, MART_COLUMNS, MART_SCHEMA, SHIPMENT_SCHEMA, TASK_SCHEMA, UPLOAD_LINES_SCHEMA, MartParams
+from lastmile.session import fresh_dir
+from lastmile.sources.batches import BatchTable, in_parts
+from lastmile.sources.shipments import current_table
 
 TASK_KEY = ["reporting_date", "seller_type", "payment_type", "tracking_id", "attempt_key"]
-# Every this many micro-batches, the state so far is merged into one compacted folder.
-COMPACT_EVERY = 8
+# Every this many micro-batches of a table are merged into one segment.
+MERGE_EVERY = 8
+# Partitions by a hash of the tracking or upload id, so that a small batch reads only part of what is stored by id.
+ID_BUCKETS = 16
+DAY, BUCKET, VERSION = "day", "bucket", "version"
 
 
-def _merge_shipment_state(df: DataFrame) -> DataFrame:
-    return merge_phase_one(df, "tracking_id", SHIPMENT_ROW_SLOTS)
+def landing_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 4) -> DataFrame:
+    """Parquet files landing in a folder, read in arrival order."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def _merge_task_state(df: DataFrame) -> DataFrame:
-    return df.groupBy(*TASK_KEY).agg(*[F.max(s).alias(s) for s in SLOTS])
+def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
+    """Process every file present now in micro-batches, then stop; resumes from the checkpoint."""
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def _merge_pairs(df: DataFrame) -> DataFrame:
-    return df.select("tracking_id", "destination_city").distinct()
+def _bucket(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(ID_BUCKETS)).cast("int").alias(BUCKET)
 
 
-def _maybe_compact(spark: SparkSession, batch_id: int, folders: list, every: int = COMPACT_EVERY) -> None:
-    if (batch_id + 1) % every == 0:
-        for folder, merge, partition_by in folders:
-            state.compact(spark, folder, batch_id, merge, partition_by)
+def _by_day(df: DataFrame) -> DataFrame:
+    """Adds the day partition; rows without a reporting day share partition 0."""
+    return df.withColumn(DAY, F.coalesce("reporting_date", F.lit(0)).cast("long"))
 
 
-def landing_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 4) -> DataFrame:
-    """Parquet files landing in a folder, read in arrival order."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def _listed(parts: DataFrame) -> DataFrame:
+    """The distinct days or buckets of a batch as a small stored table, so that scans can be pruned by it."""
+    spark = parts.sparkSession
+    folder = fresh_dir(spark, "touched")
+    parts.distinct().coalesce(1).write.parquet(folder)
+    return spark.read.schema(parts.schema).parquet(folder)
+
+
+def _merge_shipments(df: DataFrame) -> DataFrame:
+    return _by_day(merge_phase_one(df, "tracking_id", SHIPMENT_ROW_SLOTS))
+
+
+def _merge_tasks(df: DataFrame) -> DataFrame:
+    return _by_day(df.groupBy(*TASK_KEY).agg(*[F.max(s).alias(s) for s in SLOTS]))
+
 
+def _newest_days(df: DataFrame) -> DataFrame:
+    """Each day's rows from the last batch that computed it."""
+    newest = df.groupBy(DAY).agg(F.max(VERSION).alias(VERSION))
+    return df.join(newest, [DAY, VERSION], "left_semi").select(*df.columns)
 
-def _shipment_first(batch: DataFrame, geo: DataFrame, params: MartParams, families) -> DataFrame:
-    return phase_one(shipment_flat(with_destination_city(batch, geo, params), params, families), "tracking_id", SHIPMENT_ROW_SLOTS)
 
+def _day_table(folder: str, merge_every: int = MERGE_EVERY) -> BatchTable:
+    return BatchTable(folder, _newest_days, DAY, merge_every)
 
-def _task_first(batch: DataFrame, params: MartParams) -> DataFrame:
-    """Task contributions without a city: one row per (day, seller, payment, tracking id, attempt key)."""
-    prepared = prepare_attempt_tasks(batch, params)
-    return prepared.groupBy(*TASK_KEY).agg(*[F.max(s).alias(s) for s in SLOTS])
 
+def _put_days(table: BatchTable, rows: DataFrame, batch_id: int) -> None:
+    table.add(_by_day(rows).withColumn(VERSION, F.lit(batch_id).cast("long")), batch_id)
 
-def _attempt_rows(task_first: DataFrame, city_map: DataFrame) -> DataFrame:
-    """Attempt family rows from city-free task contributions and the current tracking-city map."""
-    merged = task_first.groupBy(*TASK_KEY).agg(*[F.max(s).alias(s) for s in SLOTS])
-    return phase_two(phase_one(attempt_flat(merged, city_map), "attempt_key", set()), set())
 
+def _read_days(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
+    known = StructType([*[MART_SCHEMA[c] for c in columns], StructField(DAY, LongType()), StructField(VERSION, LongType())])
+    return _newest_days(_day_table(folder).read(spark, schema=known)).select(*columns)
 
-def _family_output(rows: DataFrame, family: str) -> DataFrame:
-    return family_frame(rows, family)
 
+def read_mart_output(spark: SparkSession, folder: str) -> DataFrame:
+    """The mart that maintain_mart keeps in a folder."""
+    return _read_days(spark, folder, MART_COLUMNS)
+
+
+def read_family_output(spark: SparkSession, folder: str, family: str) -> DataFrame:
+    """The counts of one family that a stream keeps in a folder."""
+    return _read_days(spark, folder, [*GRAIN, *FAMILY_MEASURES[family]])
+
+
+def _shipment_first(located: DataFrame, params: MartParams, families, dated_only: bool = False) -> DataFrame:
+    """Shipment contributions: one row per (family, grain, tracking id)."""
+    return _by_day(phase_one(shipment_flat(located, params, families, dated_only=dated_only), "tracking_id", SHIPMENT_ROW_SLOTS))
 
-# ---------------------------------------------------------------- shipment families
+
+def _shipment_rows(contributions: DataFrame) -> DataFrame:
+    return phase_two(merge_phase_one(contributions, "tracking_id", SHIPMENT_ROW_SLOTS), SHIPMENT_ROW_SLOTS)
+
+
+def _attempt_rows(contributions: DataFrame, city_map: DataFrame) -> DataFrame:
+    """Attempt family rows from city-free task contributions and the tracking-city map; bulk consignments are salted."""
+    merged = _merge_tasks(contributions).drop(DAY)
+    hot = frequent_keys(contributions, "tracking_id")
+    return phase_two(phase_one(attempt_flat(merged, city_map, hot), "attempt_key", set()), set())
+
+
+# ---------------------------------------------------------------- single families
 
 
 def maintain_shipment_family(
@@ -86,31 +133,23 @@ def maintain_shipment_family(
     family: str = "conversion",
     params: MartParams = DEFAULT_PARAMS,
     files_per_batch: int = 4,
-    compact_every: int = COMPACT_EVERY,
+    merge_every: int = MERGE_EVERY,
 ) -> str:
     """Keep one shipment family's counts current as landings arrive; late rows update their own day.
 
-    Returns the output folder, partitioned by reporting_date.
+    Returns the output folder, for read_family_output.
     """
-    contrib = f"{work_dir}/state/{family}"
-    out = f"{work_dir}/out/{family}"
+    state = BatchTable(f"{work_dir}/state/{family}", _merge_shipments, DAY, merge_every)
+    out = _day_table(f"{work_dir}/out/{family}", merge_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        first = _shipment_first(batch, geo, params, [family])
-        state.write_batch(first, contrib, batch_id)
-        days = state.written_days(spark, contrib, batch_id)
-        if not days:
-            return
-        recent = state.read_batches(spark, contrib).where(state.day_filter("reporting_date", days))
-        merged = merge_phase_one(recent, "tracking_id", SHIPMENT_ROW_SLOTS)
-        state.replace_days(_family_output(phase_two(merged, SHIPMENT_ROW_SLOTS), family), out)
-        _maybe_compact(spark, batch_id, [(contrib, _merge_shipment_state, "reporting_date")], compact_every)
-
-    state.run_available(landing_stream(spark, landing_dir, SHIPMENT_SCHEMA, files_per_batch), handle, f"{work_dir}/checkpoint")
-    return out
+        state.add(_shipment_first(with_destination_city(batch, geo, params), params, [family]), batch_id)
+        days = _listed(state.read(spark, batch_id, batch_id).select(DAY))
+        rows = _shipment_rows(in_parts(state.read(spark, last=batch_id), DAY, days))
+        _put_days(out, family_frame(rows, family), batch_id)
 
-
-# ---------------------------------------------------------------- attempts
+    run_available(landing_stream(spark, landing_dir, SHIPMENT_SCHEMA, files_per_batch), handle, f"{work_dir}/checkpoint")
+    return out.folder
 
 
 def maintain_attempt_counts(
@@ -120,30 +159,25 @@ def maintain_attempt_counts(
     work_dir: str,
     params: MartParams = DEFAULT_PARAMS,
     files_per_batch: int = 4,
-    compact_every: int = COMPACT_EVERY,
+    merge_every: int = MERGE_EVERY,
 ) -> str:
     """Keep customer attempt counts current as task landings arrive, with a fixed tracking-city map.
 
-    The map is written once to the work folder, so each batch reads a table instead of recomputing it.
+    The map is written once per run, so each batch reads a table instead of recomputing it.
     """
-    contrib = f"{work_dir}/state/attempts"
-    out = f"{work_dir}/out/attempts"
-    map_dir = f"{work_dir}/city_map"
-    city_map.write.mode("overwrite").parquet(map_dir)
+    state = BatchTable(f"{work_dir}/state/attempts", _merge_tasks, DAY, merge_every)
+    out = _day_table(f"{work_dir}/out/attempts", merge_every)
+    map_dir = fresh_dir(spark, "city_map")
+    city_map.write.parquet(map_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        first = _task_first(batch, params)
-        state.write_batch(first, contrib, batch_id)
-        days = state.written_days(spark, contrib, batch_id)
-        if not days:
-            return
-        recent = state.read_batches(spark, contrib).where(state.day_filter("reporting_date", days))
-        rows = _attempt_rows(recent, spark.read.parquet(map_dir))
-        state.replace_days(_family_output(rows, "attempts"), out)
-        _maybe_compact(spark, batch_id, [(contrib, _merge_task_state, "reporting_date")], compact_every)
-
-    state.run_available(landing_stream(spark, landing_dir, TASK_SCHEMA, files_per_batch), handle, f"{work_dir}/checkpoint")
-    return out
+        state.add(_merge_tasks(prepare_attempt_tasks(batch, params)), batch_id)
+        days = _listed(state.read(spark, batch_id, batch_id).select(DAY))
+        rows = _attempt_rows(in_parts(state.read(spark, last=batch_id), DAY, days), spark.read.parquet(map_dir))
+        _put_days(out, family_frame(rows, "attempts"), batch_id)
+
+    run_available(landing_stream(spark, landing_dir, TASK_SCHEMA, files_per_batch), handle, f"{work_dir}/checkpoint")
+    return out.folder
 
 
 # ---------------------------------------------------------------- the full mart
@@ -156,6 +190,35 @@ def _envelope(shipments: DataFrame, tasks: DataFrame) -> DataFrame:
     return s.unionByName(t, allowMissingColumns=True)
 
 
+class _MartState:
+    """What the mart stream remembers: contributions by day; cities and task days by tracking id."""
+
+    def __init__(self, spark: SparkSession, folder: str, merge_every: int):
+        self.spark = spark
+        self.shipments = BatchTable(f"{folder}/shipments", _merge_shipments, DAY, merge_every)
+        self.tasks = BatchTable(f"{folder}/tasks", _merge_tasks, DAY, merge_every)
+        self.cities = BatchTable(f"{folder}/cities", DataFrame.distinct, BUCKET, merge_every)
+        self.task_days = BatchTable(f"{folder}/task_days", DataFrame.distinct, BUCKET, merge_every)
+
+    def add(self, located: DataFrame, tasks: DataFrame, params: MartParams, batch_id: int) -> None:
+        self.shipments.add(_shipment_first(located, params, SHIPMENT_FAMILIES, dated_only=True), batch_id)
+        self.tasks.add(_merge_tasks(prepare_attempt_tasks(tasks, params)), batch_id)
+        self.cities.add(tracking_city_map(located).withColumn(BUCKET, _bucket("tracking_id")), batch_id)
+        stored = self.tasks.read(self.spark, batch_id, batch_id)
+        self.task_days.add(stored.select("tracking_id", DAY, _bucket("tracking_id")).distinct(), batch_id)
+
+    def touched_days(self, batch_id: int) -> DataFrame:
+        """Days to recompute: those of the batch's own rows, and the task days of tracking ids that gained a city."""
+        arrived = self.cities.read(self.spark, batch_id, batch_id).where("destination_city IS NOT NULL")
+        buckets = _listed(arrived.select(BUCKET))
+        known = in_parts(self.cities.read(self.spark, last=batch_id - 1), BUCKET, buckets)
+        moved = arrived.join(known, ["tracking_id", "destination_city"], "left_anti").select("tracking_id").distinct()
+        days = in_parts(self.task_days.read(self.spark, last=batch_id), BUCKET, buckets)
+        linked = days.join(moved, "tracking_id", "left_semi")
+        own = [table.read(self.spark, batch_id, batch_id) for table in (self.shipments, self.tasks)]
+        return _listed(reduce(DataFrame.unionByName, [rows.select(DAY) for rows in (*own, linked)]))
+
+
 def maintain_mart(
     spark: SparkSession,
     shipment_dir: str,
@@ -164,117 +227,49 @@ def maintain_mart(
     work_dir: str,
     params: MartParams = DEFAULT_PARAMS,
     files_per_batch: int = 4,
-    compact_every: int = COMPACT_EVERY,
+    merge_every: int = MERGE_EVERY,
 ) -> str:
     """Keep the full-history mart current while shipment and task landings stream in.
 
-    State per batch: shipment family contributions, city-free task
-    contributions and (tracking id, city) pairs. A batch recomputes the days
-    it touched: its own reporting days, and the task days of tracking ids that
-    gained a city, since their tasks now also count there. Every compact_every
-    batches the state is compacted, so a batch reads a bounded number of folders.
+    A batch recomputes the days it touched: its own reporting days, and the task days of tracking ids that
+    gained a city, since their tasks now also count there. Returns the output folder, for read_mart_output.
     """
-    ship_state = f"{work_dir}/state/shipments"
-    task_state = f"{work_dir}/state/tasks"
-    pair_state = f"{work_dir}/state/pairs"
-    out = f"{work_dir}/out/mart"
+    state = _MartState(spark, f"{work_dir}/state", merge_every)
+    out = _day_table(f"{work_dir}/out/mart", merge_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            _mart_batch(batch, batch_id)
+            located = with_destination_city(batch.where("_source = 'shipment'").select("shipment.*"), geo, params)
+            state.add(located, batch.where("_source = 'task'").select("task.*"), params, batch_id)
         finally:
             batch.unpersist()
-
-    def _mart_batch(batch: DataFrame, batch_id: int) -> None:
-        ships = batch.where(F.col("_source") == "shipment").select("shipment.*")
-        tasks = batch.where(F.col("_source") == "task").select("task.*")
-        located = with_destination_city(ships, geo, params)
-        ship_first = phase_one(shipment_flat(located, params), "tracking_id", SHIPMENT_ROW_SLOTS)
-        pairs = tracking_city_map(located)
-        task_first = _task_first(tasks, params)
-        state.write_batch(ship_first, ship_state, batch_id)
-        state.write_batch(task_first, task_state, batch_id)
-        state.write_batch(pairs, pair_state, batch_id, partition_by=None)
-
-        all_pairs = state.read_batches(spark, pair_state)
-        if all_pairs is None:
-            all_pairs = spark.createDataFrame([], "tracking_id string, destination_city string")
-        earlier = state.read_batches(spark, pair_state, upto=batch_id)
-        new_pairs = pairs if earlier is None else pairs.join(earlier, ["tracking_id", "destination_city"], "left_anti")
-        moved_ids = new_pairs.select("tracking_id").distinct()
-        task_history = state.read_batches(spark, task_state)
-        if task_history is None:
-            linked_days = spark.createDataFrame([], "reporting_date long")
-        else:
-            linked_days = dimension_join(task_history.select("tracking_id", "reporting_date"), moved_ids, "tracking_id", "left_semi")
-        own = set(state.written_days(spark, ship_state, batch_id)) | set(state.written_days(spark, task_state, batch_id))
-        days = own | set(state.touched(linked_days))
-        days = [d for d in days if d is not None]
-        compactions = [
-            (ship_state, _merge_shipment_state, "reporting_date"),
-            (task_state, _merge_task_state, "reporting_date"),
-            (pair_state, _merge_pairs, None),
-        ]
-        ship_history = state.read_batches(spark, ship_state)
-        if not days or ship_history is None:
-            _maybe_compact(spark, batch_id, compactions, compact_every)
-            return
-        in_days = state.day_filter("reporting_date", days)
-        ship_rows = phase_two(merge_phase_one(ship_history.where(in_days), "tracking_id", SHIPMENT_ROW_SLOTS), SHIPMENT_ROW_SLOTS)
-        city_map = all_pairs.distinct()
-        frames = [ship_rows]
-        if task_history is not None:
-            frames.append(_attempt_rows(task_history.where(in_days), city_map))
-        state.replace_days(pivot_families(union_rows(frames)), out)
-        _maybe_compact(spark, batch_id, compactions, compact_every)
+        days = state.touched_days(batch_id)
+        ship_rows = _shipment_rows(in_parts(state.shipments.read(spark, last=batch_id), DAY, days))
+        city_map = state.cities.read(spark, last=batch_id).drop(BUCKET).distinct()
+        task_rows = _attempt_rows(in_parts(state.tasks.read(spark, last=batch_id), DAY, days), city_map)
+        _put_days(out, pivot_families(union_rows([ship_rows, task_rows])), batch_id)
 
     stream = _envelope(
         landing_stream(spark, shipment_dir, SHIPMENT_SCHEMA, files_per_batch),
         landing_stream(spark, task_dir, TASK_SCHEMA, files_per_batch),
     )
-    state.run_available(stream, handle, f"{work_dir}/checkpoint")
-    return out
-
-
-def read_mart_output(spark: SparkSession, folder: str) -> DataFrame:
-    df = spark.read.parquet(folder).withColumn("reporting_date", F.col("reporting_date").cast("long"))
-    return df.select(*MART_COLUMNS)
-
-
-def read_family_output(spark: SparkSession, folder: str, family: str) -> DataFrame:
-    df = spark.read.parquet(folder).withColumn("reporting_date", F.col("reporting_date").cast("long"))
-    return df.select(*GRAIN, *FAMILY_MEASURES[family])
+    run_available(stream, handle, f"{work_dir}/checkpoint")
+    return out.folder
 
 
 # ---------------------------------------------------------------- current shipment table
 
 
-def merge_into_current(spark: SparkSession, batch: DataFrame, current_dir: str, batch_id: int, compact_every: int = COMPACT_EVERY) -> None:
-    """Add one batch's latest landings to the current table.
-
-    A batch writes its own folder only, so a stopped or replayed batch cannot lose
-    another one's rows; latest-wins makes the order of batches irrelevant. Folders are merged every compact_every batches.
-    """
-    state.write_batch(latest_landings(batch), current_dir, batch_id, partition_by=None)
-    _maybe_compact(spark, batch_id, [(current_dir, latest_landings, None)], compact_every)
-
-
 def maintain_current_shipments(spark: SparkSession, landing_dir: str, work_dir: str, files_per_batch: int = 4) -> str:
-    """Merge streaming shipment landings into the current-state table keyed by tracking id."""
-    current_dir = f"{work_dir}/current"
+    """Merge streaming shipment landings into the current-state table keyed by tracking id, for read_current."""
+    current = current_table(f"{work_dir}/current")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_into_current(spark, batch, current_dir, batch_id)
-
-    state.run_available(landing_stream(spark, landing_dir, SHIPMENT_SCHEMA, files_per_batch), handle, f"{work_dir}/checkpoint")
-    return current_dir
+        current.add(latest_landings(batch), batch_id)
 
-
-def read_current(spark: SparkSession, current_dir: str) -> DataFrame:
-    """The latest landing of every tracking id over all batches so far."""
-    batches = state.read_batches(spark, current_dir)
-    return spark.createDataFrame([], SHIPMENT_SCHEMA) if batches is None else latest_landings(batches)
+    run_available(landing_stream(spark, landing_dir, SHIPMENT_SCHEMA, files_per_batch), handle, f"{work_dir}/checkpoint")
+    return current.folder
 
 
 # ---------------------------------------------------------------- uploads
@@ -288,17 +283,15 @@ def maintain_uploads(
     Raw lines are kept per batch. When more lines of an upload arrive, the whole upload is read again
     and replaces its earlier records, so the store ends equal to one ingest of complete uploads.
     """
-    lines_dir = f"{work_dir}/state/upload_lines"
+    kept = BatchTable(f"{work_dir}/state/upload_lines", lambda lines: lines, BUCKET)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state.write_batch(batch, lines_dir, batch_id, partition_by=None)
-        arrived = state.read_batches(spark, lines_dir, upto=batch_id + 1)
-        if arrived is None:
-            return
-        ids = batch.select("upload_id").distinct()
-        ingest_uploads(files, arrived.join(ids, "upload_id", "left_semi"), store_dir, redo=True)
-
-    state.run_available(landing_stream(spark, landing_dir, UPLOAD_LINES_SCHEMA, files_per_batch), handle, f"{work_dir}/checkpoint")
+        kept.add(batch.withColumn(BUCKET, _bucket("upload_id")), batch_id)
+        arrived = kept.read(spark, batch_id, batch_id).select("upload_id", BUCKET).distinct()
+        lines = in_parts(kept.read(spark, last=batch_id), BUCKET, _listed(arrived.select(BUCKET)))
+        ingest_uploads(files, lines.join(arrived, "upload_id", "left_semi").drop(BUCKET), store_dir, redo=True)
+
+    run_available(landing_stream(spark, landing_dir, UPLOAD_LINES_SCHEMA, files_per_batch), handle, f"{work_dir}/checkpoint")
     return store_dir
 
 

@@ -1,0 +1,100 @@
+"""Tables kept in batches, and the shipment tables stored in them, against plain Python."""
+
+import datetime as dt
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from lastmile.operators.current import latest_landings
+from lastmile.operators.history import landed_states
+from lastmile.schema import SHIPMENT_SCHEMA
+from lastmile.session import fresh_dir
+from lastmile.sources.batches import BatchTable, in_parts
+from lastmile.sources.shipments import current_table, history_table, read_current, read_history
+from tests.conftest import tables_dir
+
+
+def summed(df):
+    return df.groupBy("part", "key").agg(F.sum("n").alias("n"))
+
+
+def batch(spark, i):
+    return spark.createDataFrame([(i % 3, "all", 1), (0, f"k{i}", 1)], "part long, key string, n long")
+
+
+def test_segments_stay_few_and_hold_each_batch_once(spark):
+    table = BatchTable(fresh_dir(spark, "levels"), summed, "part", fan=2)
+    for i in range(11):
+        table.add(batch(spark, i), i)
+        assert len(table.segments(spark)) == bin(i + 1).count("1")
+    rows = {(r["part"], r["key"]): r["n"] for r in summed(table.read(spark)).collect()}
+    assert rows == {(0, "all"): 4, (1, "all"): 4, (2, "all"): 3, **{(0, f"k{i}"): 1 for i in range(11)}}
+    assert sum(r["n"] for r in table.read(spark, last=6).collect()) == 14
+    only = in_parts(table.read(spark), "part", spark.createDataFrame([(2,)], "part long"))
+    assert {r["part"] for r in only.collect()} == {2}
+
+
+def test_a_batch_counts_once_however_often_its_write_is_tried(spark):
+    table = BatchTable(fresh_dir(spark, "retries"), summed, "part", fan=2)
+    table.add(batch(spark, 0), 0)
+    # A write that stopped before its line reached the ledger.
+    batch(spark, 1).write.partitionBy("part").parquet(f"{table.folder}/data/segment=1-1-stopped")
+    table.add(batch(spark, 1), 1)
+    table.add(batch(spark, 1), 1)
+    assert sum(r["n"] for r in table.read(spark).collect()) == 4
+
+
+def test_an_empty_table_and_an_empty_batch_have_no_rows(spark):
+    table = BatchTable(fresh_dir(spark, "empty"), summed, "part")
+    assert table.read(spark, schema=batch(spark, 0).schema).count() == 0
+    table.add(batch(spark, 0).where("false"), 0)
+    assert table.read(spark).count() == 0
+    assert in_parts(table.read(spark), "part", table.read(spark).select("part")).count() == 0
+
+
+def test_older_or_repeated_landings_leave_the_current_table_as_it_is(spark):
+    ships = spark.read.schema(SHIPMENT_SCHEMA).parquet(f"{tables_dir('sf0.001')}/shipments.parquet")
+    table = current_table(fresh_dir(spark, "current"))
+    table.append(latest_landings(ships))
+    before = sorted(map(str, read_current(spark, table.folder).collect()))
+    table.append(latest_landings(ships.where(F.col("loaded_at") < "2026-10-01")))
+    table.append(latest_landings(ships))
+    assert sorted(map(str, read_current(spark, table.folder).collect())) == before
+
+
+def versions(landings):
+    """Dated versions by plain Python."""
+    low = lambda state: tuple((v is not None, v if v is not None else 0) for v in state)
+    states = {}
+    for tid, at, geo, status in landings:
+        held = states.setdefault(tid, {})
+        held[at] = max(held.get(at, (geo, status)), (geo, status), key=low)
+    out = []
+    for tid, held in states.items():
+        starts, last = [], ()
+        for at in sorted(held):
+            if held[at] != last:
+                starts.append((at, held[at]))
+                last = held[at]
+        ends = [at for at, _ in starts[1:]] + [None]
+        out += [(tid, *state, at, end) for (at, state), end in zip(starts, ends)]
+    return sorted(out, key=repr)
+
+
+@pytest.mark.parametrize("pieces", [1, 3])
+def test_shipment_versions_do_not_depend_on_the_order_of_landings(spark, pieces):
+    rng = random.Random(pieces)
+    start = dt.datetime(2026, 11, 1)
+    # Landings made up for the test: few states and times, so that versions continue, split and tie.
+    rows = [
+        (f"T{rng.randrange(6)}", start + dt.timedelta(hours=7 * rng.randrange(12)), rng.choice([None, 1, 2]), rng.choice([None, "a", "b"]))
+        for _ in range(150)
+    ]
+    schema = "tracking_id string, loaded_at timestamp, geo_key long, current_status string"
+    table = history_table(fresh_dir(spark, "history"))
+    for k in range(pieces):
+        table.append(landed_states(spark.createDataFrame(rows[k::pieces], schema)))
+    table.append(landed_states(spark.createDataFrame(rows[:40], schema)))
+    got = [tuple(r) for r in read_history(spark, table.folder).collect()]
+    assert sorted(got, key=repr) == versions(rows)
