@@ -8,9 +8,10 @@
     python -m lastmile report   --tables DIR --out DIR [--published DIR] [--uploads DIR]
                                 [--seller S] [--city C] [--start YYYYMMDD] [--end YYYYMMDD] [--search REGEX]
 
-refresh and merge write to the same published folder. Reports and exports read the mart from it, with the
-uploads ingested since. --as-of defaults to today in UTC, --cutoff to the day before. spark-submit works the same way; the cluster must
-name a shared folder in spark.checkpoint.dir.
+refresh, backfill and merge write to the same published folder, each run to a new folder inside it, and so do exports
+and reports to theirs; the job prints the folder it wrote. Reports and exports read the mart from the published
+folder, with the uploads ingested since. --as-of defaults to today in UTC, --cutoff to the day before. spark-submit
+works the same way; the cluster must name a shared folder in spark.checkpoint.dir.
 """
 
 from __future__ import annotations
@@ -53,7 +54,7 @@ def main(argv=None) -> None:
     if args.job == "refresh":
         print(publish_jobs.refresh_mart(spark, args.tables, args.out, params, args.pattern))
     elif args.job == "backfill":
-        publish_jobs.backfill_mart(spark, args.tables, args.out, params)
+        print(publish_jobs.backfill_mart(spark, args.tables, args.out, params))
     elif args.job == "merge":
         print(publish_jobs.incremental_merge(spark, args.tables, args.out, args.cutoff, params))
     elif args.job == "ingest":
@@ -65,9 +66,10 @@ def main(argv=None) -> None:
     else:
         clean = clean_mart(upload_jobs.stored_mart(spark, args.tables, args.published, args.uploads))
         if args.job == "export":
-            publish_jobs.export_seller_reports(clean, args.out)
+            print(publish_jobs.export_seller_reports(clean, args.out))
         else:
-            storage.export_csv(report_jobs.drill_down(clean, args.seller, args.city, args.start, args.end, args.search), args.out)
+            report = report_jobs.drill_down(clean, args.seller, args.city, args.start, args.end, args.search)
+            print(storage.export_csv(report, args.out))
 
 
 if __name__ == "__main__":

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lastmile.functions.dates import day_label, key_to_date
 from lastmile.functions.rates import grade_higher_better, grade_lower_better, pct, rate_text, volume_grade, volume_text
-from lastmile.operators.rollup import measure_sums, overall_kpis, display_columns, rollup_by
+from lastmile.operators.rollup import display_columns, measure_sums, overall_kpis, rate_columns, rollup_by
 
 TREND_RATES = ["breach_pct", "fac_pct", "zrto_pct", "conv_pct"]
 
@@ -82,6 +82,13 @@ def dashboard_kpis(clean: DataFrame) -> DataFrame:
     return overall_kpis(clean)
 
 
+def snapshot_kpis(clean: DataFrame) -> DataFrame:
+    """One row: first and last day, number of rows and the headline KPIs; an empty mart has NULL days and zeros."""
+    day = F.col("reporting_date")
+    totals = clean.agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"), F.count("*").alias("mart_rows"), *measure_sums())
+    return totals.select("first_day", "last_day", "mart_rows", F.col("PHin").alias("volume"), *rate_columns())
+
+
 def seller_kpis(clean: DataFrame, seller: str, start: int | None, end: int | None) -> DataFrame:
     """Headline KPIs of one seller in a date range; zeros when it has no rows."""
     return overall_kpis(slice_by(scope_dates(clean, start, end), seller=seller))

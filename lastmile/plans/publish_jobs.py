@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from lastmile.functions.dates import date_to_key, in_days, timestamp_lit, utc_date
+from lastmile.functions.dates import date_lit, date_to_key, in_days, timestamp_lit, utc_date
 from lastmile.operators import reports as rep
 from lastmile.operators.clean import clean_mart
 from lastmile.operators.mart import build_mart, review_refresh
@@ -18,7 +21,7 @@ from lastmile.plans.mart_jobs import hot_tracking_ids
 from lastmile.schema import DEFAULT_PARAMS, MartParams
 from lastmile.session import fresh_dir
 from lastmile.sources import storage
-from lastmile.sources.tables import load_sources, read_mart
+from lastmile.sources.tables import Sources, load_sources, read_mart
 
 # Start of the landing day whose late rows the incremental merge replays.
 MERGE_CUTOFF = dt.date(2026, 12, 1)
@@ -42,17 +45,27 @@ OVERVIEW_FIELDS = [
 CITY_OVERVIEW_SCHEMA = StructType([StructField("city", StringType()), *OVERVIEW_FIELDS])
 
 
-def backfill_mart(spark: SparkSession, tables_dir: str, out_dir: str, params: MartParams = DEFAULT_PARAMS) -> None:
-    """Build the mart for every reporting day and write it partitioned by day, replacing earlier output."""
+def backfill_mart(spark: SparkSession, tables_dir: str, out_dir: str, params: MartParams = DEFAULT_PARAMS) -> str:
+    """Build the mart for every reporting day and publish it as the new snapshot. Returns its data folder."""
     src = load_sources(spark, tables_dir)
-    storage.write_mart(build_mart(src, params, None, hot_tracking_ids(src.tasks)), out_dir)
+    mart = build_mart(src, params, None, hot_tracking_ids(src.tasks))
+    return storage.publish_snapshot(mart, out_dir, "mart_backfill", params.as_of)
 
 
 def mart_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full-history mart written partitioned by day, read back."""
-    out = fresh_dir(spark, "mart_backfill")
-    backfill_mart(spark, tables_dir, out)
-    return storage.read_mart_folder(spark, out)
+    return storage.read_mart_folder(spark, backfill_mart(spark, tables_dir, fresh_dir(spark, "mart_backfill")))
+
+
+def publish_window(src: Sources, out_dir: str, params: MartParams = DEFAULT_PARAMS, pattern: str = "mart_{date}") -> str:
+    """Rebuild the window_days days before as_of and publish them as the new snapshot. Returns its data folder.
+
+    Days before the window are not recomputed.
+    """
+    window = params.window_bounds()
+    in_window = src.tasks.where(in_days("task_date_key", window))
+    mart = build_mart(src, params, window, hot_tracking_ids(in_window))
+    return storage.publish_snapshot(mart, out_dir, pattern, params.as_of)
 
 
 def refresh_mart(
@@ -62,15 +75,8 @@ def refresh_mart(
     params: MartParams = DEFAULT_PARAMS,
     pattern: str = "mart_{date}",
 ) -> str:
-    """The daily job: rebuild the window_days days before as_of and publish them as the new snapshot.
-
-    Days before the window are not recomputed. Returns the published folder.
-    """
-    src = load_sources(spark, tables_dir)
-    window = params.window_bounds()
-    in_window = src.tasks.where(in_days("task_date_key", window))
-    mart = build_mart(src, params, window, hot_tracking_ids(in_window))
-    return storage.publish_snapshot(mart, out_dir, pattern, params.as_of)
+    """The daily job: publish the window before as_of from everything that has landed."""
+    return publish_window(load_sources(spark, tables_dir), out_dir, params, pattern)
 
 
 def mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,6 +86,22 @@ def mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storage.read_published(spark, out)
 
 
+def published_kpi_history(
+    spark: SparkSession, tables_dir: str, first_run: dt.date = dt.date(2026, 11, 25), runs: int = 7, params: MartParams = DEFAULT_PARAMS
+) -> DataFrame:
+    """A run of daily refreshes, each from what had landed before its own day, and the headline KPIs that each published."""
+    out = fresh_dir(spark, "published_kpi_history")
+    landed = load_sources(spark, tables_dir)
+    published = []
+    for day in (first_run + dt.timedelta(days=n) for n in range(runs)):
+        before = F.col("loaded_at") < timestamp_lit(day)
+        known = Sources(landed.geo, landed.shipments.where(before), landed.tasks.where(before))
+        folder = publish_window(known, out, dataclasses.replace(params, as_of=day))
+        kpis = rep.snapshot_kpis(clean_mart(storage.read_mart_folder(spark, folder)))
+        published.append(kpis.select(date_lit(day).alias("run_date"), "*"))
+    return reduce(DataFrame.unionByName, published)
+
+
 def touched_days(spark: SparkSession, tables_dir: str, cutoff: dt.date, hot_keys=()) -> DataFrame:
     """(day): reporting days whose mart rows can change because of rows landed at or after the cutoff.
 
@@ -145,9 +167,9 @@ def seller_city_reports(clean: DataFrame) -> DataFrame:
     return display_columns(rolled, [("seller_type", "seller"), ("destination_city", "city")])
 
 
-def export_seller_reports(clean: DataFrame, out_dir: str) -> None:
-    """One CSV folder per seller (seller=<code>), each file with a header line, replacing earlier exports."""
-    storage.export_csv(seller_city_reports(clean), out_dir, partition_by=["seller"])
+def export_seller_reports(clean: DataFrame, out_dir: str) -> str:
+    """One CSV folder per seller (seller=<code>), each file with a header line, in place of earlier exports."""
+    return storage.export_csv(seller_city_reports(clean), out_dir, partition_by=["seller"])
 
 
 def seller_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,6 +180,49 @@ def seller_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return back.select("seller", "city", *[f.name for f in OVERVIEW_FIELDS])
 
 
+@dataclasses.dataclass(frozen=True)
+class SavedReport:
+    """A user's drill-down: one seller's cities or, with a city, that city's days. Absent bounds do not limit."""
+
+    name: str
+    seller: str
+    city: str | None = None
+    start: int | None = None
+    end: int | None = None
+    search: str | None = None
+
+
+SAVED_REPORTS = (
+    SavedReport("market_cities", "MARKET", start=20261130, end=20261101, search=" hal|OSS "),
+    SavedReport("partner_cities", "PARTNER"),
+    SavedReport("market_metro_days", "MARKET", city="HALVERTON METRO", start=20261001),
+)
+SAVED_REPORT_SCHEMA = StructType([StructField("city", StringType()), StructField("reporting_date", LongType()), *OVERVIEW_FIELDS])
+
+
+def saved_report(clean: DataFrame, saved: SavedReport) -> DataFrame:
+    """The rows of a saved report in SAVED_REPORT_SCHEMA; what its kind does not have is NULL."""
+    if saved.city is None:
+        rows = rep.seller_city_breakdown(clean, saved.seller, saved.start, saved.end, saved.search)
+    else:
+        rows = rep.seller_city_daily(clean, saved.seller, saved.city, saved.start, saved.end).withColumn("city", F.lit(saved.city))
+    columns = [F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in SAVED_REPORT_SCHEMA]
+    return rows.select(*columns)
+
+
+def saved_reports_export(spark: SparkSession, tables_dir: str, reports: Sequence[SavedReport] = SAVED_REPORTS) -> DataFrame:
+    """Every saved report written to its own CSV folder, then all of them read back under their names."""
+    out = fresh_dir(spark, "saved_reports")
+    clean = clean_mart(read_mart(spark, tables_dir))
+    written = []
+    for saved in reports:
+        folder = f"{out}/{storage.folder_name(saved.name)}"
+        storage.export_csv(saved_report(clean, saved), folder)
+        rows = storage.read_csv_export(spark, folder, SAVED_REPORT_SCHEMA)
+        written.append(rows.select(F.lit(saved.name).alias("report"), "*"))
+    return reduce(DataFrame.unionByName, written)
+
+
 def refresh_review(spark: SparkSession, tables_dir: str, params: MartParams = DEFAULT_PARAMS) -> DataFrame:
     """What the daily refresh would change: per window day, cells added, removed, changed and unchanged."""
     src = load_sources(spark, tables_dir)

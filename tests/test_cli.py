@@ -13,7 +13,7 @@ from tests.conftest import tables_dir
 
 
 def volumes(spark, folder):
-    return {r["city"]: int(r["volume"]) for r in spark.read.option("header", True).csv(folder).collect()}
+    return {r["city"]: int(r["volume"]) for r in spark.read.option("header", True).csv(f"{folder}/run-*/data").collect()}
 
 
 def test_reports_follow_refreshes_and_uploads(spark):

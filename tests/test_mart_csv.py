@@ -26,8 +26,7 @@ def _write(spark, text):
 
 def test_export_and_read_back_round_trip(spark):
     mart = read_mart(spark, tables_dir("odd"))
-    out = fresh_dir(spark, "roundtrip")
-    storage.export_csv(mart, out)
+    out = storage.export_csv(mart, fresh_dir(spark, "roundtrip"))
     back, extra = conform_upload(read_mart_csv(spark, out))
     typed = coerce_measures(drop_invalid_dates(back)).select(
         "reporting_date", *MART_COLUMNS[1:4], *[F.col(m).cast("long").alias(m) for m in MEASURES]

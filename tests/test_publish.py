@@ -1,15 +1,18 @@
 """Snapshots are complete or invisible, named inside their folder, and repeatable; merges rebuild only touched days."""
 
+import dataclasses
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from lastmile.operators.mart import build_mart
 from lastmile.plans import mart_jobs, publish_jobs
+from lastmile.schema import DEFAULT_PARAMS
 from lastmile.session import fresh_dir
 from lastmile.sources import storage
-from lastmile.sources.tables import load_sources, read_mart
+from lastmile.sources.tables import Sources, load_sources, read_mart
 from tests.conftest import normalised, tables_dir
 
 
@@ -109,3 +112,47 @@ def test_a_change_stopped_before_its_marker_changes_nothing(spark):
     out = fresh_dir(spark, "stopped")
     stored.select(F.col("reporting_date"), F.lit("9").alias("run")).distinct().write.parquet(f"{out}/{storage.CHANGE_PREFIX}9/days")
     assert normalised(storage.with_published_days(stored, out).collect()) == normalised(stored.collect())
+
+
+def test_each_refresh_publishes_the_kpis_of_what_had_landed(spark):
+    d = tables_dir("sf0.001")
+    history = {r["run_date"]: r for r in publish_jobs.published_kpi_history(spark, d, dt.date(2026, 11, 30), 2).collect()}
+    assert sorted(history) == [dt.date(2026, 11, 30), dt.date(2026, 12, 1)]
+    for day, got in history.items():
+        src, before = load_sources(spark, d), F.col("loaded_at") < F.lit(f"{day} 00:00:00").cast("timestamp")
+        known = Sources(src.geo, src.shipments.where(before), src.tasks.where(before))
+        mart = [r for r in build_mart(known, dataclasses.replace(DEFAULT_PARAMS, as_of=day)).collect()]
+        first, last = (int((day - dt.timedelta(days=n)).strftime("%Y%m%d")) for n in (30, 1))
+        rows = [r for r in mart if first <= r["reporting_date"] <= last]
+        days = [r["reporting_date"] for r in rows]
+        assert (got["first_day"], got["last_day"], got["mart_rows"]) == (min(days), max(days), len(rows))
+        volume = sum(r["PHin"] for r in rows)
+        assert got["volume"] == volume > 0
+        assert got["conv_pct"] == pytest.approx(100 * sum(r["conv_num"] for r in rows) / volume, abs=0.01)
+
+
+def test_refresh_of_nothing_publishes_an_empty_mart(spark):
+    first = publish_jobs.published_kpi_history(spark, tables_dir("sf0.001"), dt.date(2020, 1, 1), 1).first()
+    assert tuple(first)[1:5] == (None, None, 0, 0)
+
+
+def test_saved_reports_are_exported_and_replace_their_earlier_files(spark):
+    d = tables_dir("sf0.01")
+    rows = publish_jobs.saved_reports_export(spark, d).collect()
+    by_name = {name: [r for r in rows if r["report"] == name] for name in ("market_cities", "partner_cities", "market_metro_days")}
+    assert all(by_name.values()) and sum(map(len, by_name.values())) == len(rows)
+    stored = [r for r in read_mart(spark, d).collect() if r["seller_type"] == "MARKET"]
+    volumes = {}
+    for r in stored:
+        city = r["destination_city"]
+        if city and re.search("hal|oss", city, re.I) and 20261101 <= r["reporting_date"] <= 20261130:
+            volumes[city] = volumes.get(city, 0) + r["PHin"]
+    assert {r["city"]: r["volume"] for r in by_name["market_cities"]} == {c: v for c, v in volumes.items() if v}
+    days = {r["reporting_date"] for r in stored if r["destination_city"] == "HALVERTON METRO" and r["reporting_date"] >= 20261001}
+    assert {r["reporting_date"] for r in by_name["market_metro_days"]} == days
+    assert {(r["city"], r["cod_conv_pct"]) for r in by_name["market_metro_days"]} == {("HALVERTON METRO", None)}
+
+    folder = fresh_dir(spark, "exports")
+    for volume in (1, 2):
+        storage.export_csv(spark.createDataFrame([("A", volume)], "city string, volume long"), folder)
+    assert [tuple(r) for r in storage.read_csv_export(spark, folder, "city string, volume long").collect()] == [("A", 2)]
