@@ -1,22 +1,26 @@
 """Even shards that keep equal texts together, by balanced label propagation.
 
-Documents with equal texts are linked. They start dealt evenly over the shards; then, round by round, the members
-of a group in one shard move to the shard where more of their neighbours are, as far as that shard's quota has room. State is one row per
-group and shard, so a group that holds a third of all documents is still a handful of rows. Unlinked documents finally fill
-every shard up to its quota, which makes the row counts exactly even. Everything is joins, aggregates and windows.
+Documents with equal texts are linked. Every document starts in a shard of its own choice; then all members of a group take
+the shard where most of them are. A plan keeps the shards even: it knows how many groups of each size want each shard, and lets
+them in, largest first, while they fit as a whole. The others go whole to the shard with the most room. Only a group that
+fits nowhere is divided, over as few shards as possible. Each division fills a shard up, so fewer groups are divided than there are
+shards. Documents without a copy are groups of one and fill what is left. Everything on the tables is joins, aggregates and windows.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastmile.llm.staging import staged
 
-ROUNDS = 4
 BUCKET_ROWS = 50_000
 
 _GROUP = ["text_hash", "size", "text_crc32"]
+_PLAN = "array<struct<copies:bigint,wanted:int,places:array<struct<upto:bigint,shard:int>>>>"
 
 
 def running_total(rows: DataFrame, keys: list[str], amount: str, name: str, buckets: int) -> DataFrame:
@@ -34,25 +38,46 @@ def running_total(rows: DataFrame, keys: list[str], amount: str, name: str, buck
     return dealt.withColumn("_own", own).join(sums, [*keys, "_bucket"]).select(*columns, (F.col("_before") + F.col("_own")).alias(name))
 
 
-def _propagate(cells: DataFrame, quotas: list[int], buckets: int) -> DataFrame:
-    """One round: members move to the shard with more of their group, largest first, while its quota has room."""
-    loads = {row.shard: row.members for row in cells.groupBy("shard").agg(F.sum("members").alias("members")).collect()}
-    room = F.array(*[F.lit(max(0, quota - loads.get(shard, 0))).cast("bigint") for shard, quota in enumerate(quotas)])
-    here = cells.withColumn("rank", F.struct("members", F.xxhash64("text_hash", "shard").alias("tie"), "shard"))
-    open_cells = here.where(F.element_at(room, F.col("shard") + 1) > 0)
-    best = open_cells.groupBy(*_GROUP).agg(F.max("rank").alias("best"))
-    moving = here.join(best, _GROUP).where("rank < best").select(*_GROUP, "shard", "members", F.col("best.shard").alias("target"))
-    queued = running_total(moving, ["target"], "members", "ahead", buckets)
-    moved = queued.withColumn("moved", F.least("members", F.greatest(F.lit(0), F.element_at(room, F.col("target") + 1) - F.col("ahead"))))
-    moved = moved.where("moved > 0")
-    changes = moved.select(*_GROUP, "shard", (-F.col("moved")).alias("members")).union(moved.select(*_GROUP, F.col("target").alias("shard"), "moved"))
-    return staged(cells.union(changes).groupBy(*_GROUP, "shard").agg(F.sum("members").alias("members")).where("members > 0"), "cells")
-
+def shard_plan(classes: Iterable[tuple[int, int, int]], quotas: list[int]) -> list[dict]:
+    """Where the groups of each class go, for classes of (copies, wanted shard, number of groups).
 
-def balanced_shards(documents: DataFrame, shards: int = 8, rounds: int = ROUNDS) -> DataFrame:
+    The members of a class stand in one line, group after group; its places are (upto, shard): members before `upto`, and
+    not before an earlier place's, go to that shard.
+    """
+    room = list(quotas)
+    plan = []
+    by_size: dict[int, dict[int, int]] = {}
+    for copies, wanted, number in classes:
+        by_size.setdefault(copies, {})[wanted] = number
+    for copies in sorted(by_size, reverse=True):
+        waiting = {}
+        places: dict[int, list[dict]] = {}
+        for wanted, number in sorted(by_size[copies].items()):
+            whole = min(number, room[wanted] // copies)
+            room[wanted] -= whole * copies
+            places[wanted] = [{"upto": whole * copies, "shard": wanted}] if whole else []
+            waiting[wanted] = number - whole
+        for wanted, number in waiting.items():
+            done = (by_size[copies][wanted] - number) * copies
+            left = number * copies
+            while left:
+                shard = max(range(len(room)), key=room.__getitem__)
+                # Whole groups while one fits, else a part of the next group, which then goes on in the next shard.
+                begun = left % copies
+                taken = min(left, room[shard] // copies * copies) if not begun else min(begun, room[shard])
+                taken = taken or min(left, room[shard])
+                room[shard] -= taken
+                left -= taken
+                done += taken
+                places[wanted].append({"upto": done, "shard": shard})
+        plan += [{"copies": copies, "wanted": wanted, "places": found} for wanted, found in places.items()]
+    return plan
+
+
+def balanced_shards(documents: DataFrame, shards: int = 8) -> DataFrame:
     """(doc_id, size, text_crc32, shard, slot) for every row of documents (doc_id, text, ...).
 
-    Row counts of any two shards differ by at most one and slots run from 0 without gaps. `size` is the text's UTF-8 bytes plus
+    Row counts of any two shards differ by at most one, fewer than `shards` groups of equal texts are divided, and slots run from 0 without gaps. `size` is the text's UTF-8 bytes plus
     one and text_crc32 its checksum; a null text counts as empty for both, and null texts form a group like any other. Repeated rows each get a slot.
     """
     text = F.coalesce("text", F.lit(""))
@@ -70,31 +95,27 @@ def balanced_shards(documents: DataFrame, shards: int = 8, rounds: int = ROUNDS)
     buckets = max(8, total // BUCKET_ROWS)
     one = F.lit(1).cast("bigint")
 
-    groups = rows.groupBy(*_GROUP).agg(F.count("*").alias("copies"))
-    marked = staged(rows.join(groups, _GROUP).withColumn("one", one), "marked")
-    linked = marked.where("copies > 1").select("doc_id", *_GROUP, "one")
-    dealt = running_total(linked, [], "one", "turn", buckets).withColumn("shard", (F.col("turn") % shards).cast("int"))
-    cells = staged(dealt.groupBy(*_GROUP, "shard").agg(F.count("*").alias("members")), "cells")
-    for _ in range(rounds):
-        cells = _propagate(cells, quotas, buckets)
-
-    # Members of a group are numbered and take the group's shards in turn, each as often as its cell says.
-    upto = F.sum("members").over(Window.partitionBy(*_GROUP).orderBy("shard"))
-    places = cells.withColumn("upto", upto).groupBy(*_GROUP).agg(F.sort_array(F.collect_list(F.struct("upto", "shard"))).alias("places"))
-    numbered = running_total(linked, _GROUP, "one", "turn", buckets)
-    together = numbered.join(places, _GROUP).select(
-        "doc_id", "size", "text_crc32", F.filter("places", lambda place: place["upto"] > F.col("turn"))[0]["shard"].alias("shard")
+    start = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(shards)).cast("int")
+    cells = rows.groupBy(*_GROUP, start.alias("shard")).agg(F.count("*").alias("members"))
+    most = F.max(F.struct("members", F.xxhash64("text_hash", "shard").alias("tie"), "shard"))["shard"]
+    groups = staged(cells.groupBy(*_GROUP).agg(F.sum("members").alias("copies"), most.alias("wanted")).withColumn("one", one), "groups")
+    classes = groups.groupBy("copies", "wanted").count().collect()
+    plan = json.dumps(shard_plan([tuple(row) for row in classes], quotas))
+    plan = documents.sparkSession.range(1).select(F.inline(F.from_json(F.lit(plan), _PLAN)))
+
+    # A group's members stand in its class from `first` on; `places` tells which of them go where.
+    turns = running_total(groups, ["copies", "wanted"], "one", "turn", buckets).join(F.broadcast(plan), ["copies", "wanted"])
+    first = F.col("turn") * F.col("copies")
+    ends = F.transform("places", lambda place: F.struct((place["upto"] - first).alias("upto"), place["shard"].alias("shard")))
+    placed = turns.select(*_GROUP, "copies", F.filter(ends, lambda place: place["upto"] > 0).alias("places"))
+    divided = F.col("places")[0]["upto"] < F.col("copies")
+    placed = staged(placed.select(*_GROUP, F.col("places")[0]["shard"].alias("shard"), F.when(divided, F.col("places")).alias("parts")), "places")
+
+    whole = rows.join(placed.where("parts IS NULL"), _GROUP).select("doc_id", "size", "text_crc32", "shard")
+    shared = F.broadcast(placed.where("parts IS NOT NULL").select(*_GROUP, "parts"))
+    numbered = running_total(rows.join(shared, _GROUP, "left_semi").withColumn("one", one), _GROUP, "one", "turn", buckets)
+    parts = numbered.join(shared, _GROUP).select(
+        "doc_id", "size", "text_crc32", F.filter("parts", lambda part: part["upto"] > F.col("turn"))[0]["shard"].alias("shard")
     )
-
-    loads = {row.shard: row.members for row in cells.groupBy("shard").agg(F.sum("members").alias("members")).collect()}
-    alone = running_total(marked.where("copies = 1").select("doc_id", "size", "text_crc32", "one"), [], "one", "turn", buckets)
-    filled, shard = 0, F.lit(shards - 1)
-    bounds = []
-    for number, quota in enumerate(quotas):
-        filled += quota - loads.get(number, 0)
-        bounds.append((number, filled))
-    for number, bound in reversed(bounds):
-        shard = F.when(F.col("turn") < bound, F.lit(number)).otherwise(shard)
-    placed = together.union(alone.select("doc_id", "size", "text_crc32", shard.alias("shard"))).withColumn("one", one)
-    placed = staged(placed, "placed")
-    return running_total(placed, ["shard"], "one", "slot", buckets).drop("one")
+    result = staged(whole.union(parts).withColumn("one", one), "placed")
+    return running_total(result, ["shard"], "one", "slot", buckets).drop("one")

@@ -1,8 +1,9 @@
+import random
 import zlib
 from collections import Counter, defaultdict
 
 from lastmile.llm.preferences import preference_pairs
-from lastmile.llm.sharding import balanced_shards
+from lastmile.llm.sharding import balanced_shards, shard_plan
 
 
 def check_shards(rows, placed, shards):
@@ -38,6 +39,35 @@ def test_shards_of_copies_only_and_of_nothing(documents):
     assert balanced_shards(documents([]), 4).count() == 0
 
 
+def test_tables_full_of_copies_keep_their_groups_together(documents):
+    tens = [(i, f"text {i // 10}") for i in range(900)] + [(1000 + i, f"single {i}") for i in range(100)]
+    pairs = [(i, "copy") for i in range(300)] + [(1000 + i, f"pair {i // 2}") for i in range(600)]
+    for rows, most in ((tens, 0), (pairs, 7)):
+        placed = balanced_shards(documents(rows), 8).collect()
+        check_shards(rows, placed, 8)
+        groups = defaultdict(set)
+        for r in placed:
+            groups[dict(rows)[r.doc_id]].add(r.shard)
+        assert sum(len(shards) > 1 for shards in groups.values()) <= most
+
+
+def test_the_plan_fills_every_quota_and_divides_few_groups():
+    source = random.Random(1)
+    for _ in range(200):
+        classes = {(source.randrange(1, 40), source.randrange(5)): source.randrange(1, 9) for _ in range(source.randrange(1, 20))}
+        total = sum(copies * number for (copies, _), number in classes.items())
+        quotas = [total // 5 + (shard < total % 5) for shard in range(5)]
+        loads, divided = Counter(), 0
+        for line in shard_plan([(*key, number) for key, number in classes.items()], quotas):
+            members = []
+            for place in line["places"]:
+                members += [place["shard"]] * (place["upto"] - len(members))
+            assert len(members) == line["copies"] * classes[line["copies"], line["wanted"]]
+            loads.update(members)
+            divided += sum(len(set(members[i : i + line["copies"]])) > 1 for i in range(0, len(members), line["copies"]))
+        assert [loads[shard] for shard in range(5)] == quotas and divided < 5
+
+
 TURNS = "array<struct<role:string,text:string>>"
 
 
