@@ -130,6 +130,16 @@ class TextBlock:
     def word_hashes(self) -> np.ndarray:
         return self.hash_spans(self.word_starts, self.word_ends)
 
+    @cached_property
+    def _word_sums(self) -> np.ndarray:
+        sums = np.zeros(len(self.word_hashes) + 1, dtype=np.uint64)
+        np.cumsum(self.word_hashes * _position_powers(len(self.word_hashes))[0][: len(self.word_hashes)], out=sums[1:])
+        return sums
+
+    def hash_words(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The hash of the words from `starts` to before `ends`, whatever white space stands between them."""
+        return mix((self._word_sums[ends] - self._word_sums[starts]) * _position_powers(len(self.word_hashes))[1][starts])
+
     def windows(self, size: int) -> Windows:
         """The hash of every `size` consecutive words; a text with fewer words is one window of them all."""
         words, bounds, rows = self.word_hashes, self.word_bounds, self.word_rows

@@ -60,10 +60,27 @@ def test_repeated_passages_go_and_everything_else_stays(documents):
     assert got[1] == (texts[1], 0) and got[3] == (texts[3], 0)
     assert got[2] == (f"{words(30, 7)}\n{words(30, 8)}\n{short}", 1)
     assert got[4] == (f"{words(10, 9)}\n\n{words(10, 10)}", 3)
-    assert got[5] == (f"{passage}x", 1)
+    last = passage.split()[-1]
+    assert got[5] == (f"{last}x", 2)
     assert got[6] == (None, 0) and got[7] == ("", 0) and got[8] == ("", 3)
 
 
+def test_passages_go_wherever_their_lines_begin_and_end(documents):
+    passage, other = words(50, 1), words(49, 2)
+    broken = passage.replace(" ", "\n", 3)
+    rows = [
+        (1, f"{words(9, 3)} {passage} {words(9, 4)} {other}"),
+        (2, f"{words(9, 5)} {broken} {words(9, 6)}\n{other}"),
+        (3, f"{words(70, 7)} {words(9, 8)} {words(70, 7)}"),
+        (4, "again " * 60),
+    ]
+    got = {r.doc_id: (r.text, r.deleted_lines) for r in remove_repeated_passages(documents(rows)).collect()}
+    assert got[1] == (rows[0][1], 0)
+    assert got[2] == (f"{words(9, 5)}\n{words(9, 6)}\n{other}", 4)
+    assert got[3] == (f"{words(70, 7)} {words(9, 8)}", 1)
+    assert got[4] == ("again", 1)
+
+
 def test_repeated_rows_count_as_one_document(documents):
     passage = words(60, 1)
     rows = remove_repeated_passages(documents([(1, passage), (1, passage), (None, passage)])).collect()
