@@ -4,7 +4,7 @@ A streaming parser turns a page into lines, one per block of text, each with its
 tags. The ratios are smoothed with a Gaussian and split into two clusters; the high cluster marks where the content is. The
 smallest element around most of that content is the content region, and all its lines are returned, short ones too. Where
 that is the whole page, link lists are left out. Elements that say what they are (menus, footers, forms, adverts, comments and
-the like) never count.
+the like) do not count, unless a form or a name stands around the article itself: its main element or most of the page's text.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ CONTAINERS = frozenset("html body main article section div center table td".spli
 # An open element of the first kind ends where one of the second begins, closed or not.
 IMPLIED_ENDS = {"li": {"li"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
 BOILERPLATE_TAGS = frozenset(
-    "head title script style noscript template nav footer aside form button select textarea iframe object svg canvas dialog menu".split()
+    "head title script style noscript template nav footer aside button select textarea iframe object svg canvas dialog menu".split()
 )
 BOILERPLATE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar".split())
 # Words in a class or id that name something other than the article.
@@ -53,18 +53,29 @@ def _names_boilerplate(attributes: list[tuple[str, str | None]]) -> bool:
                 return True
         elif name == "role" and value and value.lower() in BOILERPLATE_ROLES:
             return True
-        elif name == "hidden" or (name == "aria-hidden" and value == "true"):
-            return True
     return False
 
 
+def _hidden(attributes: list[tuple[str, str | None]]) -> bool:
+    return any(name == "hidden" or (name == "aria-hidden" and value == "true") for name, value in attributes)
+
+
 class PageLines(HTMLParser):
     """Collects the page's lines: text, tags met, characters inside links, and the elements around them."""
 
-    def __init__(self) -> None:
+    def __init__(self, wrappers: frozenset[int] = frozenset()) -> None:
+        """`wrappers` are elements to read although they are forms or named like boilerplate."""
         super().__init__(convert_charrefs=True)
+        self._wrappers = wrappers
+        # Open elements left out for their name, the text in each, and those around a main element or an article.
+        self._named: list[int] = []
+        self._named_text: dict[int, int] = {}
+        self._around_main: set[int] = set()
+        self._around_article: set[int] = set()
+        self._all_text = self._plain_text = 0
         self.lines: list[tuple[str, int, int, tuple[int, ...]]] = []
         self.articles: set[int] = set()
+        self.articles_read = False
         self.pages: set[int] = set()
         self._open: list[tuple[str, int, bool]] = []
         self._elements = self._skipped = self._links = 0
@@ -82,8 +93,14 @@ class PageLines(HTMLParser):
         # A header at the top of the page names the site; one further in belongs to an article.
         site_header = tag == "header" and all(name in ("html", "body") for name, _, _ in self._open)
         whole_page = tag in ("html", "body", "article", "main")
-        skip = tag in BOILERPLATE_TAGS or site_header or (bool(attributes) and not whole_page and _names_boilerplate(attributes))
+        skip = tag in BOILERPLATE_TAGS or site_header or (bool(attributes) and not whole_page and _hidden(attributes))
         self._elements += 1
+        if not skip and not whole_page and (tag == "form" or (attributes and _names_boilerplate(attributes))):
+            skip = self._elements not in self._wrappers
+            if skip:
+                self._named.append(self._elements)
+        if tag in ARTICLES and self._skipped == len(self._named):
+            (self._around_main if tag == "main" else self._around_article).update(self._named)
         if tag in ARTICLES:
             self.articles.add(self._elements)
         elif tag in ("html", "body"):
@@ -109,8 +126,10 @@ class PageLines(HTMLParser):
                 break
 
     def _close(self, depth: int) -> None:
-        for name, _, skip in self._open[depth:]:
+        for name, number, skip in self._open[depth:]:
             self._skipped -= skip
+            if number in self._named:
+                self._named.remove(number)
             self._links -= name == "a"
         del self._open[depth:]
 
@@ -124,9 +143,23 @@ class PageLines(HTMLParser):
             if name in CONTAINERS or name in ("ul", "ol", "dl"):
                 break
 
+    def found_wrappers(self) -> frozenset[int]:
+        """Elements left out for their name that stand around the article."""
+        if self.articles_read:
+            return frozenset()
+        around = {e for e, size in self._named_text.items() if 2 * size > self._all_text or (e in self._around_article and size > self._plain_text)}
+        return frozenset(self._around_main or around)
+
     def handle_data(self, data: str) -> None:
+        if self._skipped == len(self._named):
+            size = len("".join(data.split()))
+            self._all_text += size
+            self._plain_text += 0 if self._named else size
+            for element in self._named:
+                self._named_text[element] = self._named_text.get(element, 0) + size
         if not self._skipped:
             self._text.append(data)
+            self.articles_read = self.articles_read or (not data.isspace() and any(name in ARTICLES for name, _, _ in self._open))
             if self._links:
                 self._linked += len(data)
 
@@ -161,12 +194,20 @@ def cluster_threshold(values: np.ndarray) -> float:
     return (low + high) / 2
 
 
-def main_text(html: str | None) -> str:
-    """The article of a page in page order, its lines joined by one space. Empty for null and pages without content."""
-    page = PageLines()
-    page.feed(html or "")
+def _parsed(html: str, wrappers: frozenset[int] = frozenset()) -> PageLines:
+    page = PageLines(wrappers)
+    page.feed(html)
     page.close()
     page.end_line()
+    return page
+
+
+def main_text(html: str | None) -> str:
+    """The article of a page in page order, its lines joined by one space. Empty for null and pages without content."""
+    page = _parsed(html or "")
+    wrappers = page.found_wrappers()
+    if wrappers:
+        page = _parsed(html or "", wrappers)
     if not page.lines:
         return ""
     lengths = np.array([len(text) for text, _, _, _ in page.lines], dtype=float)

@@ -135,3 +135,11 @@ PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style></head><
 )
 def test_main_text(html, text):
     assert re.sub(r"\s", " ", main_text(html)) == text
+
+
+@pytest.mark.parametrize("wrapper", ["div class='content-sidebar-wrap'", "div class='content has-sidebar'", "form action=/"])
+@pytest.mark.parametrize("inner", ["main", "article", "div"])
+def test_an_article_inside_a_named_wrapper_or_form_stays(wrapper, inner):
+    text = "A made-up article that is long enough to be the content of its page."
+    around = f"<{wrapper}><{inner}><p>{text}</p></{inner}><div class='comments'><p>No.</p></div></{wrapper.split()[0]}>"
+    assert main_text(f"<body><nav>Home</nav>{around}<div class=sidebar>No</div></body>") == text
