@@ -16,6 +16,7 @@ from lastmile.llm.rule_ensemble import fit_rule_ensemble
 from lastmile.llm.samples import crc_bucket
 from lastmile.llm.sharding import balanced_shards
 from lastmile.llm.statistics import shares, text_statistics
+from lastmile.llm.token_alignment import Vocabularies, pairing_strength
 
 LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 3, 1
 QUALITY_FOLDS, QUALITY_HELD_OUT = 5, 0
@@ -97,3 +98,8 @@ def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents, with passages that repeat an earlier one deleted."""
     return remove_repeated_passages(_table(spark, tables_dir, "documents"))
+
+
+def document_token_pairings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary overlap in every document."""
+    return pairing_strength(_table(spark, tables_dir, "documents"), Vocabularies.read())
