@@ -147,6 +147,14 @@ def _counts_to_bounds(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts)])
 
 
+@lru_cache
+def _decimals(width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The digits of all numbers of up to `width` digits, with room for one more letter, and how many each has."""
+    numbers = np.arange(10**width).astype(f"S{width + 1}")
+    digits = numbers.view(np.uint8).reshape(len(numbers), width + 1)
+    return digits, np.count_nonzero(digits, axis=1)
+
+
 @dataclass
 class Alignment:
     """The tokens of some texts and their links. `rows_a` and `rows_b` tell each token's text."""
@@ -204,15 +212,12 @@ class Alignment:
         marks = np.empty(len(numbers), dtype=np.uint8)
         numbers[place_a], numbers[place_b] = self.ids_a, self.ids_b
         marks[place_a], marks[place_b] = np.where(last_a, ord("|"), ord(",")), np.where(last_b, ord(";"), ord(","))
-        digits = np.ones(len(numbers), dtype=np.int64)
-        for k in range(1, len(str(numbers.max(initial=0)))):
-            digits += numbers >= 10**k
-        ends = np.cumsum(digits + 1)
-        letters = np.empty(int(ends[-1]) if len(ends) else 0, dtype=np.uint8)
-        letters[ends - 1] = marks
-        for k in range(digits.max(initial=0)):
-            shown = digits > k
-            letters[ends[shown] - 2 - k] = ord("0") + numbers[shown] // 10**k % 10
+        digits, lengths = _decimals(len(str(numbers.max(initial=0))))
+        lengths = lengths[numbers]
+        letters = digits[numbers]
+        letters[np.arange(len(numbers)), lengths] = marks
+        letters = letters[np.arange(letters.shape[1]) <= lengths[:, None]]
+        ends = np.cumsum(lengths + 1)
         tokens = self.per_text(self.rows_a) + self.per_text(self.rows_b)
         bounds = np.concatenate([[0], ends])[_counts_to_bounds(tokens)]
         written = letters.tobytes()
