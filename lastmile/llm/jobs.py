@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastmile.llm.decision_list import keeps, learn_decision_list
@@ -12,6 +12,7 @@ from lastmile.llm.language_id import train_language_model
 from lastmile.llm.line_dedup import remove_repeated_passages
 from lastmile.llm.near_duplicates import near_duplicates
 from lastmile.llm.packing import pack_documents
+from lastmile.llm.personal_data import KINDS, personal_spans, train_tagger
 from lastmile.llm.rule_ensemble import fit_rule_ensemble
 from lastmile.llm.samples import crc_bucket
 from lastmile.llm.sharding import balanced_shards
@@ -103,3 +104,16 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def document_token_pairings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a sentence-piece vocabulary overlap in every document."""
     return pairing_strength(_table(spark, tables_dir, "documents"), Vocabularies.read())
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: how often the usual patterns match, a digest of those spans, and all spans written out."""
+    documents = _table(spark, tables_dir, "documents")
+    found = documents.select("doc_id", personal_spans(F.col("text"), documents, train_tagger(documents)).alias("spans"))
+    usual = F.filter("spans", lambda span: span["usual"])
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    counts = [F.size(F.filter(usual, lambda span, kind=kind: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(written(usual).cast("binary"), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
