@@ -115,5 +115,7 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
 
-    counts = [F.size(F.filter(usual, lambda span, kind=kind: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS]
-    return found.select("doc_id", *counts, F.sha2(written(usual).cast("binary"), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+    def count(kind: str) -> Column:
+        return F.size(F.filter(usual, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, KINDS), F.sha2(written(usual).cast("binary"), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
