@@ -13,12 +13,12 @@ def _col(c: Column | str) -> Column:
 def pct(numerator: Column | str, denominator: Column | str) -> Column:
     """Percentage rounded to two places: 0.0 when the denominator is not positive.
 
-    n / d * 10000 in double precision, rounded half to even, then divided by 100.
+    n / d * 100 * 100 in double precision, from left to right, rounded half to even, then divided by 100.
     Rates are not capped at 100. Always apply it to sums, never average rates.
     """
     n, d = _col(numerator), _col(denominator)
     ratio = F.try_divide(n.cast("double"), d.cast("double"))
-    return F.when(d > 0, F.rint(ratio * F.lit(10000.0)) / F.lit(100.0)).otherwise(F.lit(0.0))
+    return F.when(d > 0, F.rint(ratio * F.lit(100.0) * F.lit(100.0)) / F.lit(100.0)).otherwise(F.lit(0.0))
 
 
 def _neutral(v: Column) -> Column:

@@ -33,6 +33,6 @@ sums AS (
     GROUP BY destination_city, reporting_date
 )
 SELECT destination_city AS city, reporting_date, PHin AS volume,
-       CASE WHEN bd > 0 THEN round_even(CAST(bn AS DOUBLE) / bd * 10000, 0) / 100 ELSE 0.0 END AS breach_pct, CASE WHEN fac_deno > 0 THEN round_even(CAST(fad AS DOUBLE) / fac_deno * 10000, 0) / 100 ELSE 0.0 END AS fac_pct,
-       CASE WHEN PHin > 0 THEN round_even(CAST(zero_attempt_num AS DOUBLE) / PHin * 10000, 0) / 100 ELSE 0.0 END AS zrto_pct, CASE WHEN PHin > 0 THEN round_even(CAST(conv_num AS DOUBLE) / PHin * 10000, 0) / 100 ELSE 0.0 END AS conv_pct
+       CASE WHEN bd > 0 THEN round_even(CAST(bn AS DOUBLE) / bd * 100 * 100, 0) / 100 ELSE 0.0 END AS breach_pct, CASE WHEN fac_deno > 0 THEN round_even(CAST(fad AS DOUBLE) / fac_deno * 100 * 100, 0) / 100 ELSE 0.0 END AS fac_pct,
+       CASE WHEN PHin > 0 THEN round_even(CAST(zero_attempt_num AS DOUBLE) / PHin * 100 * 100, 0) / 100 ELSE 0.0 END AS zrto_pct, CASE WHEN PHin > 0 THEN round_even(CAST(conv_num AS DOUBLE) / PHin * 100 * 100, 0) / 100 ELSE 0.0 END AS conv_pct
 FROM sums

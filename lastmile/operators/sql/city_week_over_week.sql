@@ -33,6 +33,6 @@ sums AS (
     GROUP BY destination_city
 )
 SELECT destination_city AS city, cur_volume, prev_volume, cur_volume - prev_volume AS volume_change,
-       CASE WHEN cur_volume > 0 THEN round_even(CAST(cur_conv AS DOUBLE) / cur_volume * 10000, 0) / 100 ELSE 0.0 END AS cur_conv_pct, CASE WHEN prev_volume > 0 THEN round_even(CAST(prev_conv AS DOUBLE) / prev_volume * 10000, 0) / 100 ELSE 0.0 END AS prev_conv_pct,
-       (CASE WHEN cur_volume > 0 THEN round_even(CAST(cur_conv AS DOUBLE) / cur_volume * 10000, 0) / 100 ELSE 0.0 END) - (CASE WHEN prev_volume > 0 THEN round_even(CAST(prev_conv AS DOUBLE) / prev_volume * 10000, 0) / 100 ELSE 0.0 END) AS conv_change
+       CASE WHEN cur_volume > 0 THEN round_even(CAST(cur_conv AS DOUBLE) / cur_volume * 100 * 100, 0) / 100 ELSE 0.0 END AS cur_conv_pct, CASE WHEN prev_volume > 0 THEN round_even(CAST(prev_conv AS DOUBLE) / prev_volume * 100 * 100, 0) / 100 ELSE 0.0 END AS prev_conv_pct,
+       (CASE WHEN cur_volume > 0 THEN round_even(CAST(cur_conv AS DOUBLE) / cur_volume * 100 * 100, 0) / 100 ELSE 0.0 END) - (CASE WHEN prev_volume > 0 THEN round_even(CAST(prev_conv AS DOUBLE) / prev_volume * 100 * 100, 0) / 100 ELSE 0.0 END) AS conv_change
 FROM sums

@@ -8,5 +8,5 @@ WITH marked AS (
            count(DISTINCT CASE WHEN orphan THEN tracking_id END) AS orphan_ids, count(*) AS all_rows
     FROM marked GROUP BY task_date_key
 )
-SELECT task_date_key, orphan_rows, orphan_ids, CASE WHEN all_rows > 0 THEN round_even(CAST(orphan_rows AS DOUBLE) / all_rows * 10000, 0) / 100 ELSE 0.0 END AS share_pct
+SELECT task_date_key, orphan_rows, orphan_ids, CASE WHEN all_rows > 0 THEN round_even(CAST(orphan_rows AS DOUBLE) / all_rows * 100 * 100, 0) / 100 ELSE 0.0 END AS share_pct
 FROM per_day WHERE orphan_rows > 0

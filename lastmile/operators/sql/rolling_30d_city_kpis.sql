@@ -29,6 +29,6 @@ daily AS (
     GROUP BY destination_city, reporting_date
 )
 SELECT a.destination_city AS city, a.reporting_date, CAST(sum(b.v) AS BIGINT) AS volume_30d,
-       CASE WHEN sum(b.v) > 0 THEN round_even(CAST(sum(b.c) AS DOUBLE) / sum(b.v) * 10000, 0) / 100 ELSE 0.0 END AS conv_pct_30d
+       CASE WHEN sum(b.v) > 0 THEN round_even(CAST(sum(b.c) AS DOUBLE) / sum(b.v) * 100 * 100, 0) / 100 ELSE 0.0 END AS conv_pct_30d
 FROM daily a JOIN daily b ON a.destination_city = b.destination_city AND b.d BETWEEN a.d - 29 AND a.d
 GROUP BY a.destination_city, a.reporting_date

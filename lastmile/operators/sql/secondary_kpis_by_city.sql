@@ -40,10 +40,10 @@ sums AS (
     GROUP BY destination_city
 )
 SELECT destination_city AS city, DHin AS hub_volume, total_attempts AS attempts,
-       CASE WHEN fm_created > 0 THEN round_even(CAST(fm_picked AS DOUBLE) / fm_created * 10000, 0) / 100 ELSE 0.0 END AS pickup_pct,
-       CASE WHEN fm_created > 0 THEN round_even(CAST(fm_d0_picked AS DOUBLE) / fm_created * 10000, 0) / 100 ELSE 0.0 END AS d0_pickup_pct,
-       CASE WHEN DHin > 0 THEN round_even(CAST(D0_OFD AS DOUBLE) / DHin * 10000, 0) / 100 ELSE 0.0 END AS d0_ofd_pct,
-       CASE WHEN total_attempts > 0 THEN round_even(CAST(total_delivered_attempts AS DOUBLE) / total_attempts * 10000, 0) / 100 ELSE 0.0 END AS attempt_success_pct,
-       CASE WHEN rfr_deno > 0 THEN round_even(CAST(rfr_num AS DOUBLE) / rfr_deno * 10000, 0) / 100 ELSE 0.0 END AS rfr_pct,
-       CASE WHEN Breach_Den > 0 THEN round_even(CAST(breach_plus1_num AS DOUBLE) / Breach_Den * 10000, 0) / 100 ELSE 0.0 END AS breach_plus1_pct
+       CASE WHEN fm_created > 0 THEN round_even(CAST(fm_picked AS DOUBLE) / fm_created * 100 * 100, 0) / 100 ELSE 0.0 END AS pickup_pct,
+       CASE WHEN fm_created > 0 THEN round_even(CAST(fm_d0_picked AS DOUBLE) / fm_created * 100 * 100, 0) / 100 ELSE 0.0 END AS d0_pickup_pct,
+       CASE WHEN DHin > 0 THEN round_even(CAST(D0_OFD AS DOUBLE) / DHin * 100 * 100, 0) / 100 ELSE 0.0 END AS d0_ofd_pct,
+       CASE WHEN total_attempts > 0 THEN round_even(CAST(total_delivered_attempts AS DOUBLE) / total_attempts * 100 * 100, 0) / 100 ELSE 0.0 END AS attempt_success_pct,
+       CASE WHEN rfr_deno > 0 THEN round_even(CAST(rfr_num AS DOUBLE) / rfr_deno * 100 * 100, 0) / 100 ELSE 0.0 END AS rfr_pct,
+       CASE WHEN Breach_Den > 0 THEN round_even(CAST(breach_plus1_num AS DOUBLE) / Breach_Den * 100 * 100, 0) / 100 ELSE 0.0 END AS breach_plus1_pct
 FROM sums

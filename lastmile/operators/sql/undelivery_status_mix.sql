@@ -18,5 +18,5 @@ g AS (
     GROUP BY 1, 2
 )
 SELECT destination_city, first_undelivery_status, shipments,
-       CASE WHEN sum(shipments) OVER (PARTITION BY destination_city) > 0 THEN round_even(CAST(shipments AS DOUBLE) / sum(shipments) OVER (PARTITION BY destination_city) * 10000, 0) / 100 ELSE 0.0 END AS share_pct
+       CASE WHEN sum(shipments) OVER (PARTITION BY destination_city) > 0 THEN round_even(CAST(shipments AS DOUBLE) / sum(shipments) OVER (PARTITION BY destination_city) * 100 * 100, 0) / 100 ELSE 0.0 END AS share_pct
 FROM g

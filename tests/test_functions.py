@@ -12,10 +12,10 @@ def one(spark, col, rows, schema):
 
 
 def test_pct_rounding_and_guards(spark):
-    # 23 / 4000 * 10000 is exactly 57.5 in doubles, so half-to-even gives 58 (0.58);
-    # rounding n / d * 100 to two places instead would give 0.57.
+    # 23 / 4000 * 100 * 100, from left to right, is just below 57.5 in doubles and gives 0.57;
+    # multiplied by 10000 at once it would be 57.5 and give 0.58.
     rows = [(1, 32), (23, 4000), (5, 0), (5, -1), (3, 2), (1, 8)]
-    assert one(spark, pct("n", "d"), rows, "n long, d long") == [3.12, 0.58, 0.0, 0.0, 150.0, 12.5]
+    assert one(spark, pct("n", "d"), rows, "n long, d long") == [3.12, 0.57, 0.0, 0.0, 150.0, 12.5]
 
 
 def test_grades(spark):

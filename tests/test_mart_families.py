@@ -1,26 +1,15 @@
-"""The mart families match their SQL or a plain-Python count, and the mart is put together from them as stated."""
+"""The mart families match a plain-Python count, and the mart is put together from them as stated."""
+
+import datetime as dt
+from collections import Counter
 
 import pytest
 
 from lastmile.operators.families import FAMILY_MEASURES
 from lastmile.plans import audit_jobs, mart_jobs
-from lastmile.reference_sql import reference_sql
 from lastmile.schema import DEFAULT_PARAMS, MART_COLUMNS
 from lastmile.sources.tables import load_sources
-from tests.conftest import assert_same_rows, duck_rows, tables_dir
-
-SQL_JOBS = {
-    "conversion_counts": mart_jobs.conversion_counts,
-    "hub_dispatch_counts": mart_jobs.hub_dispatch_counts,
-    "breach_counts": mart_jobs.breach_counts,
-}
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(SQL_JOBS))
-def test_family_matches_reference_sql(spark, name, scale):
-    assert_same_rows(SQL_JOBS[name](spark, tables_dir(scale)), duck_rows(reference_sql(name), scale))
-
+from tests.conftest import tables_dir
 
 def _bucket(payment):
     return "prepaid" if payment is not None and payment.lower() == "prepaid" else "cod"
@@ -92,6 +81,69 @@ def test_attempt_counts_equal_a_plain_count(spark, scale):
     assert sorted((tuple(r) for r in df.collect()), key=repr) == _counts(cells, 6)
 
 
+def _utc_day(instant):
+    return instant.astimezone(dt.timezone.utc).date()
+
+
+def _key(day):
+    return int(day.strftime("%Y%m%d"))
+
+
+def _day(key):
+    return dt.datetime.strptime(str(key), "%Y%m%d").date()
+
+
+def _received(s):
+    never_out = s.first_ofd_date_key is None and s.first_undelivery_status is None and s.last_undelivery_status is None
+    due_first = None not in (s.promise_date_key, s.rto_date_key) and s.promise_date_key < s.rto_date_key
+    delivered = (s.current_status or "").lower() in ("delivered", "delivery_update")
+    return s.origin_date_key, {
+        "PHin": True,
+        "conv_num": (s.shipment_type or "").lower() == "forward" and delivered,
+        "zero_attempt_num": never_out and due_first,
+    }
+
+
+def _at_hub(s):
+    there = s.hub_date_key is not None
+    return s.hub_date_key, {"DHin": there, "D0_OFD": there and s.hub_date_key == s.first_ofd_date_key}
+
+
+def _promised(s):
+    missed = s.breach_bucket is not None and s.breach_bucket not in DEFAULT_PARAMS.non_breach_buckets
+    if s.promise_ts is None:
+        return None, {"Breach_Num": missed, "breach_plus1_num": False}
+    due, key = _utc_day(s.promise_ts), s.first_ofd_date_key or s.rto_date_key
+    late = ((_day(key) if key else DEFAULT_PARAMS.as_of) - due).days > 1
+    return _key(due), {"Breach_Num": missed, "breach_plus1_num": missed and late}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "job, counted", [(mart_jobs.conversion_counts, _received), (mart_jobs.hub_dispatch_counts, _at_hub), (mart_jobs.breach_counts, _promised)]
+)
+def test_shipment_families_equal_a_plain_count(spark, scale, job, counted):
+    _, shipments, labels, _ = _cities(spark, scale)
+    cells, rows, names = {}, Counter(), []
+    for s in shipments:
+        if s.seller_type is None or s.seller_type in DEFAULT_PARAMS.excluded_sellers:
+            continue
+        day, holds = counted(s)
+        names = list(holds)
+        for city in labels.get(s.geo_key) or [None]:
+            grain = (day, city, s.seller_type, _bucket(s.payment_type))
+            cell = cells.setdefault(grain, [set() for _ in holds])
+            rows[grain] += 1
+            for ids, held in zip(cell, holds.values()):
+                if held:
+                    ids.add(s.tracking_id)
+    got = job(spark, tables_dir(scale))
+    counts = got.select(*MART_COLUMNS[:4], *names).collect()
+    assert sorted((tuple(r) for r in counts), key=repr) == _counts(cells, len(names))
+    if "Breach_Den" in got.columns:
+        assert {tuple(r[:4]): r[4] for r in got.select(*MART_COLUMNS[:4], "Breach_Den").collect()} == rows
+
+
 FAMILY_JOBS = {
     "conversion": mart_jobs.conversion_counts,
     "pickup": mart_jobs.pickup_counts,
