@@ -104,3 +104,15 @@ def day_span(days) -> tuple[int, int]:
 
 def key_date(key: int) -> dt.date:
     return dt.date(key // 10000, key // 100 % 100, key % 100)
+
+
+def calendar_span(first: int, last: int) -> tuple[dt.date, dt.date]:
+    """Calendar days that enclose every valid day key from first to last; the keys themselves may be no calendar days."""
+
+    def near(key: int, latest: bool) -> dt.date:
+        if _is_key(key):
+            return key_date(key)
+        year = min(max(key // 10000, 1), 9998)
+        return dt.date(year, 12, 31) if latest else dt.date(year, 1, 1)
+
+    return near(first, False), near(last, True)
