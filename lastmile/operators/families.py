@@ -185,14 +185,6 @@ def phase_one(flat: DataFrame, key: str, row_slots: set[str]) -> DataFrame:
     )
 
 
-def merge_phase_one(first: DataFrame, key: str, row_slots: set[str]) -> DataFrame:
-    """Combine first-phase rows computed from separate parts of the input (e.g. stream batches)."""
-    group = ["family", *GRAIN]
-    return first.groupBy(*group, key).agg(
-        *[(F.sum(F.col(s)).cast("long") if s in row_slots else F.max(F.col(s))).alias(s) for s in SLOTS]
-    )
-
-
 def phase_two(first: DataFrame, row_slots: set[str]) -> DataFrame:
     """Counts per (family, grain) from first-phase rows: distinct keys whose flag held, summed row counts."""
     group = ["family", *GRAIN]

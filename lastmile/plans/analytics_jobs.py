@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from lastmile.operators import analytics as an
 from lastmile.operators.current import latest_landings
 from lastmile.operators.geo import with_destination_city
-from lastmile.operators.history import landed_states
 from lastmile.schema import DEFAULT_PARAMS, MartParams
 from lastmile.session import fresh_dir
-from lastmile.sources.shipments import current_table, history_table, read_current, read_history
+from lastmile.sources.shipments import merge_current, merge_history, read_current, read_history
 from lastmile.sources.tables import load_sources
 
 
@@ -31,16 +30,16 @@ def current_shipments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shipment_current_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current-state shipment table with all landings merged in: the latest landing per tracking id."""
-    table = current_table(fresh_dir(spark, "shipment_current"))
-    table.append(current_shipments(spark, tables_dir))
-    return read_current(spark, table.folder)
+    folder = fresh_dir(spark, "shipment_current")
+    merge_current(load_sources(spark, tables_dir).shipments, folder)
+    return read_current(spark, folder)
 
 
 def shipment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every shipment's destination and status as dated versions, so that any past report can be explained."""
-    table = history_table(fresh_dir(spark, "shipment_history"))
-    table.append(landed_states(load_sources(spark, tables_dir).shipments))
-    return read_history(spark, table.folder)
+    folder = fresh_dir(spark, "shipment_history")
+    merge_history(load_sources(spark, tables_dir).shipments, folder)
+    return read_history(spark, folder)
 
 
 def breach_lateness_distribution(spark: SparkSession, tables_dir: str, params: MartParams = DEFAULT_PARAMS) -> DataFrame:

@@ -1,44 +1,43 @@
-"""Streaming maintenance of the mart families, the mart, the current shipment table and uploads."""
+"""Streaming maintenance of the mart families, the mart, the current shipment table and uploads.
+
+What a stream has to remember lies in Spark's own state store. A distinct count is the number of keys seen for the first time:
+the stream drops keys that it has seen in a cell, counts the others of each micro-batch, and appends these counts to a small
+Parquet table. A reader adds them up. Late rows count on their own day whenever they come.
+"""
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from lastmile.functions.dates import date_to_key, key_to_date, utc_date
-from lastmile.operators.current import SHIPMENT_COLUMNS, latest_landings
+from lastmile.operators.current import latest_landings
 from lastmile.operators.families import (
-    FAMILY_MEASURES,
+    ROW_SLOT,
     SHIPMENT_FAMILIES,
-    SHIPMENT_ROW_SLOTS,
     SLOTS,
     attempt_flat,
     family_frame,
-    merge_phase_one,
-    phase_one,
-    phase_two,
     prepare_attempt_tasks,
     shipment_flat,
-    union_rows,
 )
-from lastmile.operators.geo import tracking_city_map, with_destination_city
+from lastmile.operators.geo import with_destination_city
 from lastmile.operators.mart import pivot_families
 from lastmile.operators.skew import frequent_keys
-from lastmile.plans.upload_jobs import ingest_uploads
-from lastmile.schema import DEFAULT_PARAMS, GRAIN, MART_COLUMNS, MART_SCHEMA, SHIPMENT_SCHEMA, TASK_SCHEMA, UPLOAD_LINES_SCHEMA, MartParams
+from lastmile.operators.uploads import missing_columns, named_records, typed_records
+from lastmile.plans.upload_jobs import APPENDED, RECORD_SCHEMA, record_rows
+from lastmile.schema import DEFAULT_PARAMS, GRAIN, MEASURES, SHIPMENT_SCHEMA, TASK_SCHEMA, UPLOAD_LINES_SCHEMA, MartParams
 from lastmile.session import fresh_dir
-from lastmile.sources.batches import BatchTable, in_parts
-from lastmile.sources.shipments import current_table
+from lastmile.sources.uploads import split_csv_line
 
-TASK_KEY = ["reporting_date", "seller_type", "payment_type", "tracking_id", "attempt_key"]
-# Every this many micro-batches of a table are merged into one segment.
-MERGE_EVERY = 8
-# Partitions by a hash of the tracking or upload id, so that a small batch reads only part of what is stored by id.
-ID_BUCKETS = 16
-DAY, BUCKET, VERSION = "day", "bucket", "version"
+CELL = ["family", *GRAIN]
+# The slot of a fact that only says that its cell exists, even if nothing counts there.
+PRESENT = "present"
+COUNTS_SCHEMA = "family string, reporting_date long, destination_city string, seller_type string, payment_type string, slot string, new long, batch string"
+# Parts that the rows of one key are dealt into where two streams are joined.
+JOIN_PARTS = 8
 
 
 def landing_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 4) -> DataFrame:
@@ -46,83 +45,71 @@ def landing_stream(spark: SparkSession, folder: str, schema, files_per_batch: in
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_available(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
     """Process every file present now in micro-batches, then stop; resumes from the checkpoint."""
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def _bucket(key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(ID_BUCKETS)).cast("int").alias(BUCKET)
-
-
-def _by_day(df: DataFrame) -> DataFrame:
-    """Adds the day partition; rows without a reporting day share partition 0."""
-    return df.withColumn(DAY, F.coalesce("reporting_date", F.lit(0)).cast("long"))
-
-
-def _listed(parts: DataFrame) -> DataFrame:
-    """The distinct days or buckets of a batch as a small stored table, so that scans can be pruned by it."""
-    spark = parts.sparkSession
-    folder = fresh_dir(spark, "touched")
-    parts.distinct().coalesce(1).write.parquet(folder)
-    return spark.read.schema(parts.schema).parquet(folder)
-
+def _write_available(stream: DataFrame, folder: str, checkpoint: str) -> None:
+    """Append every row that is available now to a Parquet folder, each exactly once."""
+    writer = stream.writeStream.format("parquet").option("path", folder).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
 
-def _merge_shipments(df: DataFrame) -> DataFrame:
-    return _by_day(merge_phase_one(df, "tracking_id", SHIPMENT_ROW_SLOTS))
 
+def _facts(flat: DataFrame, key: str) -> DataFrame:
+    """Family rows as one row per (cell, slot, counted key) whose condition holds, and one for the cell itself."""
+    held = [F.when(F.col(slot), F.struct(F.lit(slot).alias("slot"), F.col(key).alias("key"))) for slot in SLOTS]
+    cell = F.struct(F.lit(PRESENT).alias("slot"), F.lit("").alias("key"))
+    return flat.select(*CELL, F.explode(F.array_compact(F.array(cell, *held))).alias("fact")).select(*CELL, "fact.*")
 
-def _merge_tasks(df: DataFrame) -> DataFrame:
-    return _by_day(df.groupBy(*TASK_KEY).agg(*[F.max(s).alias(s) for s in SLOTS]))
 
+def _keep_counts(rows: DataFrame, out: str, checkpoint: str, name: str) -> None:
+    """Append the number of rows per cell and slot of every micro-batch to the counts.
 
-def _newest_days(df: DataFrame) -> DataFrame:
-    """Each day's rows from the last batch that computed it."""
-    newest = df.groupBy(DAY).agg(F.max(VERSION).alias(VERSION))
-    return df.join(newest, [DAY, VERSION], "left_semi").select(*df.columns)
+    A batch that is repeated after a failure appends the same counts under the same name; readers take them once.
+    """
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(*CELL, "slot").agg(F.count("*").alias("new"))
+        counts.withColumn("batch", F.lit(f"{name}-{batch_id}")).write.mode("append").parquet(out)
 
-def _day_table(folder: str, merge_every: int = MERGE_EVERY) -> BatchTable:
-    return BatchTable(folder, _newest_days, DAY, merge_every)
+    run_available(rows, handle, checkpoint)
 
 
-def _put_days(table: BatchTable, rows: DataFrame, batch_id: int) -> None:
-    table.add(_by_day(rows).withColumn(VERSION, F.lit(batch_id).cast("long")), batch_id)
+def _keep_distinct_counts(facts: DataFrame, work_dir: str, out: str) -> None:
+    _keep_counts(facts.dropDuplicates([*CELL, "slot", "key"]), out, f"{work_dir}/checkpoint", "keys")
 
 
-def _read_days(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
-    known = StructType([*[MART_SCHEMA[c] for c in columns], StructField(DAY, LongType()), StructField(VERSION, LongType())])
-    return _newest_days(_day_table(folder).read(spark, schema=known)).select(*columns)
+def _without_row_counts(flat: DataFrame) -> DataFrame:
+    """Shipment rows without the slot that counts rows instead of keys."""
+    return flat.withColumn(ROW_SLOT, F.lit(False))
 
 
-def read_mart_output(spark: SparkSession, folder: str) -> DataFrame:
-    """The mart that maintain_mart keeps in a folder."""
-    return _read_days(spark, folder, MART_COLUMNS)
+def _read_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Family rows (family, grain, m1..m6) as the streams have counted them so far."""
+    counts = spark.read.schema(COUNTS_SCHEMA).parquet(folder).distinct()
+    sums = [F.coalesce(F.sum(F.when(F.col("slot") == slot, F.col("new"))), F.lit(0)).cast("long").alias(slot) for slot in SLOTS]
+    return counts.groupBy(*CELL).agg(*sums)
 
 
 def read_family_output(spark: SparkSession, folder: str, family: str) -> DataFrame:
     """The counts of one family that a stream keeps in a folder."""
-    return _read_days(spark, folder, [*GRAIN, *FAMILY_MEASURES[family]])
-
-
-def _shipment_first(located: DataFrame, params: MartParams, families, dated_only: bool = False) -> DataFrame:
-    """Shipment contributions: one row per (family, grain, tracking id)."""
-    return _by_day(phase_one(shipment_flat(located, params, families, dated_only=dated_only), "tracking_id", SHIPMENT_ROW_SLOTS))
+    return family_frame(_read_counts(spark, folder), family)
 
 
-def _shipment_rows(contributions: DataFrame) -> DataFrame:
-    return phase_two(merge_phase_one(contributions, "tracking_id", SHIPMENT_ROW_SLOTS), SHIPMENT_ROW_SLOTS)
+def read_mart_output(spark: SparkSession, folder: str) -> DataFrame:
+    """The mart that maintain_mart keeps in a folder."""
+    return pivot_families(_read_counts(spark, folder))
 
 
-def _attempt_rows(contributions: DataFrame, city_map: DataFrame) -> DataFrame:
-    """Attempt family rows from city-free task contributions and the tracking-city map; bulk consignments are salted."""
-    merged = _merge_tasks(contributions).drop(DAY)
-    hot = frequent_keys(contributions, "tracking_id")
-    return phase_two(phase_one(attempt_flat(merged, city_map, hot), "attempt_key", set()), set())
+# ---------------------------------------------------------------- single families
 
 
-# ---------------------------------------------------------------- single families
+def _keep_row_counts(flat: DataFrame, work_dir: str, out: str) -> None:
+    """The measure that counts landings, repeats included; nothing has to be remembered for it."""
+    rows = flat.where(F.col(ROW_SLOT)).select(*CELL, F.lit(ROW_SLOT).alias("slot"))
+    _keep_counts(rows, out, f"{work_dir}/row-checkpoint", "rows")
 
 
 def maintain_shipment_family(
@@ -133,23 +120,18 @@ def maintain_shipment_family(
     family: str = "conversion",
     params: MartParams = DEFAULT_PARAMS,
     files_per_batch: int = 4,
-    merge_every: int = MERGE_EVERY,
 ) -> str:
     """Keep one shipment family's counts current as landings arrive; late rows update their own day.
 
     Returns the output folder, for read_family_output.
     """
-    state = BatchTable(f"{work_dir}/state/{family}", _merge_shipments, DAY, merge_every)
-    out = _day_table(f"{work_dir}/out/{family}", merge_every)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        state.add(_shipment_first(with_destination_city(batch, geo, params), params, [family]), batch_id)
-        days = _listed(state.read(spark, batch_id, batch_id).select(DAY))
-        rows = _shipment_rows(in_parts(state.read(spark, last=batch_id), DAY, days))
-        _put_days(out, family_frame(rows, family), batch_id)
-
-    run_available(landing_stream(spark, landing_dir, SHIPMENT_SCHEMA, files_per_batch), handle, f"{work_dir}/checkpoint")
-    return out.folder
+    out = f"{work_dir}/out"
+    located = with_destination_city(landing_stream(spark, landing_dir, SHIPMENT_SCHEMA, files_per_batch), geo, params)
+    flat = shipment_flat(located, params, [family])
+    _keep_distinct_counts(_facts(_without_row_counts(flat), "tracking_id"), work_dir, out)
+    if family == "breach":
+        _keep_row_counts(flat, work_dir, out)
+    return out
 
 
 def maintain_attempt_counts(
@@ -159,64 +141,29 @@ def maintain_attempt_counts(
     work_dir: str,
     params: MartParams = DEFAULT_PARAMS,
     files_per_batch: int = 4,
-    merge_every: int = MERGE_EVERY,
 ) -> str:
     """Keep customer attempt counts current as task landings arrive, with a fixed tracking-city map.
 
-    The map is written once per run, so each batch reads a table instead of recomputing it.
+    The map is written once per run, so each batch reads a table instead of recomputing it. Bulk consignments are salted.
     """
-    state = BatchTable(f"{work_dir}/state/attempts", _merge_tasks, DAY, merge_every)
-    out = _day_table(f"{work_dir}/out/attempts", merge_every)
-    map_dir = fresh_dir(spark, "city_map")
+    out, map_dir = f"{work_dir}/out", fresh_dir(spark, "city_map")
     city_map.write.parquet(map_dir)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        state.add(_merge_tasks(prepare_attempt_tasks(batch, params)), batch_id)
-        days = _listed(state.read(spark, batch_id, batch_id).select(DAY))
-        rows = _attempt_rows(in_parts(state.read(spark, last=batch_id), DAY, days), spark.read.parquet(map_dir))
-        _put_days(out, family_frame(rows, "attempts"), batch_id)
-
-    run_available(landing_stream(spark, landing_dir, TASK_SCHEMA, files_per_batch), handle, f"{work_dir}/checkpoint")
-    return out.folder
+    hot = frequent_keys(spark.read.schema(TASK_SCHEMA).parquet(landing_dir), "tracking_id")
+    prepared = prepare_attempt_tasks(landing_stream(spark, landing_dir, TASK_SCHEMA, files_per_batch), params)
+    flat = attempt_flat(prepared, spark.read.schema(city_map.schema).parquet(map_dir), hot)
+    _keep_distinct_counts(_facts(flat, "attempt_key"), work_dir, out)
+    return out
 
 
 # ---------------------------------------------------------------- the full mart
 
 
-def _envelope(shipments: DataFrame, tasks: DataFrame) -> DataFrame:
-    """One stream of both landings: shipment and task columns side by side, tagged by source."""
-    s = shipments.select(F.lit("shipment").alias("_source"), F.struct(*SHIPMENT_COLUMNS).alias("shipment"))
-    t = tasks.select(F.lit("task").alias("_source"), F.struct(*TASK_SCHEMA.fieldNames()).alias("task"))
-    return s.unionByName(t, allowMissingColumns=True)
-
-
-class _MartState:
-    """What the mart stream remembers: contributions by day; cities and task days by tracking id."""
+def _dealt(key: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(JOIN_PARTS)).cast("int")
 
-    def __init__(self, spark: SparkSession, folder: str, merge_every: int):
-        self.spark = spark
-        self.shipments = BatchTable(f"{folder}/shipments", _merge_shipments, DAY, merge_every)
-        self.tasks = BatchTable(f"{folder}/tasks", _merge_tasks, DAY, merge_every)
-        self.cities = BatchTable(f"{folder}/cities", DataFrame.distinct, BUCKET, merge_every)
-        self.task_days = BatchTable(f"{folder}/task_days", DataFrame.distinct, BUCKET, merge_every)
 
-    def add(self, located: DataFrame, tasks: DataFrame, params: MartParams, batch_id: int) -> None:
-        self.shipments.add(_shipment_first(located, params, SHIPMENT_FAMILIES, dated_only=True), batch_id)
-        self.tasks.add(_merge_tasks(prepare_attempt_tasks(tasks, params)), batch_id)
-        self.cities.add(tracking_city_map(located).withColumn(BUCKET, _bucket("tracking_id")), batch_id)
-        stored = self.tasks.read(self.spark, batch_id, batch_id)
-        self.task_days.add(stored.select("tracking_id", DAY, _bucket("tracking_id")).distinct(), batch_id)
-
-    def touched_days(self, batch_id: int) -> DataFrame:
-        """Days to recompute: those of the batch's own rows, and the task days of tracking ids that gained a city."""
-        arrived = self.cities.read(self.spark, batch_id, batch_id).where("destination_city IS NOT NULL")
-        buckets = _listed(arrived.select(BUCKET))
-        known = in_parts(self.cities.read(self.spark, last=batch_id - 1), BUCKET, buckets)
-        moved = arrived.join(known, ["tracking_id", "destination_city"], "left_anti").select("tracking_id").distinct()
-        days = in_parts(self.task_days.read(self.spark, last=batch_id), BUCKET, buckets)
-        linked = days.join(moved, "tracking_id", "left_semi")
-        own = [table.read(self.spark, batch_id, batch_id) for table in (self.shipments, self.tasks)]
-        return _listed(reduce(DataFrame.unionByName, [rows.select(DAY) for rows in (*own, linked)]))
+def _every_part() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(JOIN_PARTS - 1)))
 
 
 def maintain_mart(
@@ -227,49 +174,42 @@ def maintain_mart(
     work_dir: str,
     params: MartParams = DEFAULT_PARAMS,
     files_per_batch: int = 4,
-    merge_every: int = MERGE_EVERY,
 ) -> str:
     """Keep the full-history mart current while shipment and task landings stream in.
 
-    A batch recomputes the days it touched: its own reporting days, and the task days of tracking ids that
-    gained a city, since their tasks now also count there. Returns the output folder, for read_mart_output.
+    Tasks and the cities of shipments are joined as streams, so a task counts in each city of its shipment, whichever arrives
+    first. A task whose shipment has no city is in no mart row. Returns the output folder, for read_mart_output.
     """
-    state = _MartState(spark, f"{work_dir}/state", merge_every)
-    out = _day_table(f"{work_dir}/out/mart", merge_every)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            located = with_destination_city(batch.where("_source = 'shipment'").select("shipment.*"), geo, params)
-            state.add(located, batch.where("_source = 'task'").select("task.*"), params, batch_id)
-        finally:
-            batch.unpersist()
-        days = state.touched_days(batch_id)
-        ship_rows = _shipment_rows(in_parts(state.shipments.read(spark, last=batch_id), DAY, days))
-        city_map = state.cities.read(spark, last=batch_id).drop(BUCKET).distinct()
-        task_rows = _attempt_rows(in_parts(state.tasks.read(spark, last=batch_id), DAY, days), city_map)
-        _put_days(out, pivot_families(union_rows([ship_rows, task_rows])), batch_id)
-
-    stream = _envelope(
-        landing_stream(spark, shipment_dir, SHIPMENT_SCHEMA, files_per_batch),
-        landing_stream(spark, task_dir, TASK_SCHEMA, files_per_batch),
-    )
-    run_available(stream, handle, f"{work_dir}/checkpoint")
-    return out.folder
+    out = f"{work_dir}/out"
+    located = with_destination_city(landing_stream(spark, shipment_dir, SHIPMENT_SCHEMA, files_per_batch), geo, params)
+    flat = shipment_flat(located, params, SHIPMENT_FAMILIES, dated_only=True)
+
+    cities = located.where("destination_city IS NOT NULL").select(F.col("tracking_id").alias("shipment"), "destination_city")
+    # A bulk consignment's tasks are dealt into parts, each with all of its cities.
+    cities = cities.dropDuplicates(["shipment", "destination_city"]).withColumn("city_part", _every_part())
+    tasks = prepare_attempt_tasks(landing_stream(spark, task_dir, TASK_SCHEMA, files_per_batch), params)
+    tasks = tasks.withColumn("part", _dealt(["attempt_key", "reporting_date"]))
+    attempts = tasks.join(cities, (F.col("tracking_id") == F.col("shipment")) & (F.col("part") == F.col("city_part")))
+    attempts = attempts.withColumn("family", F.lit("attempts"))
+
+    facts = _facts(_without_row_counts(flat), "tracking_id").unionByName(_facts(attempts, "attempt_key"))
+    _keep_distinct_counts(facts, work_dir, out)
+    _keep_row_counts(flat, work_dir, out)
+    return out
 
 
 # ---------------------------------------------------------------- current shipment table
 
 
 def maintain_current_shipments(spark: SparkSession, landing_dir: str, work_dir: str, files_per_batch: int = 4) -> str:
-    """Merge streaming shipment landings into the current-state table keyed by tracking id, for read_current."""
-    current = current_table(f"{work_dir}/current")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        current.add(latest_landings(batch), batch_id)
+    """Merge streaming shipment landings into the current-state table keyed by tracking id, for read_current.
 
-    run_available(landing_stream(spark, landing_dir, SHIPMENT_SCHEMA, files_per_batch), handle, f"{work_dir}/checkpoint")
-    return current.folder
+    The stream holds each shipment's latest landing as its state and appends those that changed.
+    """
+    current = f"{work_dir}/current"
+    latest = latest_landings(landing_stream(spark, landing_dir, SHIPMENT_SCHEMA, files_per_batch))
+    run_available(latest, lambda batch, _: batch.write.mode("append").parquet(current), f"{work_dir}/checkpoint", "update")
+    return current
 
 
 # ---------------------------------------------------------------- uploads
@@ -278,21 +218,29 @@ def maintain_current_shipments(spark: SparkSession, landing_dir: str, work_dir:
 def maintain_uploads(
     spark: SparkSession, landing_dir: str, files: DataFrame, store_dir: str, work_dir: str, files_per_batch: int = 4
 ) -> str:
-    """Append uploads to the store as their lines arrive, in any number of pieces.
+    """Append the records of uploads as their lines arrive, in any number of pieces, for read_streamed_uploads.
 
-    Raw lines are kept per batch. When more lines of an upload arrive, the whole upload is read again
-    and replaces its earlier records, so the store ends equal to one ingest of complete uploads.
+    A record waits until its upload's header is there, so the store ends equal to one ingest of complete uploads. Records
+    with fractional counts are kept apart by their status, and rejected files are listed with their missing columns.
     """
-    kept = BatchTable(f"{work_dir}/state/upload_lines", lambda lines: lines, BUCKET)
+    lines = landing_stream(spark, landing_dir, UPLOAD_LINES_SCHEMA, files_per_batch)
+    heads = lines.where("line_no = 1").dropDuplicates(["upload_id"]).select(F.col("upload_id").alias("of_upload"), split_csv_line("line").alias("names"))
+    complete = heads.where(F.size(missing_columns(F.col("names"))) == 0).withColumn("head_part", _every_part())
+    body = lines.where("line_no > 1 AND line <> ''").withColumn("part", _dealt(["line_no"]))
+    named = body.join(complete, (F.col("upload_id") == F.col("of_upload")) & (F.col("part") == F.col("head_part")))
+    named = named.select("upload_id", "line_no", "names", split_csv_line("line").alias("fields"))
+    _write_available(record_rows(typed_records(named_records(named))), f"{store_dir}/records", f"{work_dir}/checkpoint")
+
+    rejected = heads.select(F.col("of_upload").alias("upload_id"), missing_columns(F.col("names")).alias("missing_columns"))
+    rejected = rejected.where(F.size("missing_columns") > 0).join(files.select("upload_id", "file_name"), "upload_id")
+    _write_available(rejected, f"{store_dir}/rejected_files", f"{work_dir}/rejected-checkpoint")
+    return store_dir
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        kept.add(batch.withColumn(BUCKET, _bucket("upload_id")), batch_id)
-        arrived = kept.read(spark, batch_id, batch_id).select("upload_id", BUCKET).distinct()
-        lines = in_parts(kept.read(spark, last=batch_id), BUCKET, _listed(arrived.select(BUCKET)))
-        ingest_uploads(files, lines.join(arrived, "upload_id", "left_semi").drop(BUCKET), store_dir, redo=True)
 
-    run_available(landing_stream(spark, landing_dir, UPLOAD_LINES_SCHEMA, files_per_batch), handle, f"{work_dir}/checkpoint")
-    return store_dir
+def read_streamed_uploads(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The records that maintain_uploads has appended, without those set aside."""
+    rows = spark.read.schema(RECORD_SCHEMA).parquet(f"{store_dir}/records").where(F.col("status") == APPENDED)
+    return rows.select("upload_id", "line_no", *GRAIN, *MEASURES)
 
 
 # ---------------------------------------------------------------- watermarked daily counts
