@@ -1,15 +1,20 @@
 """Main text of web pages.
 
-A streaming parser turns a page into lines, one per block of text, each with its share of text to
+A streaming parser turns a page into a tree of elements and into lines, one per block of text, each with its share of text to
 tags. The ratios are smoothed with a Gaussian and split into two clusters; the high cluster marks where the content is. The
-smallest element around most of that content is the content region, and all its lines are returned, short ones too. Where
-that is the whole page, link lists are left out. Elements that say what they are (menus, footers, forms, adverts, comments and
-the like) do not count, unless a form or a name stands around the article itself: its main element or most of the page's text.
+smallest element around most of that content is the core, and the region grows from there: to the whole article or wrapper that holds the
+core, to sections like it beside it, and to the headings before it. All lines of the region are returned, short ones too. Where there is no such
+element, all lines but link lists are.
+
+Elements that say what they are (menus, footers, forms, adverts, comments and the like) do not count, unless one stands around the article
+itself: around its main element, or most of the page's text. Menus and footers that are never closed are treated alike. Every step is linear in the page.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import numpy as np
@@ -25,9 +30,10 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 CONTAINERS = frozenset("html body main article section div center table td".split())
 # An open element of the first kind ends where one of the second begins, closed or not.
 IMPLIED_ENDS = {"li": {"li"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
-BOILERPLATE_TAGS = frozenset(
-    "head title script style noscript template nav footer aside button select textarea iframe object svg canvas dialog menu".split()
-)
+BOILERPLATE_TAGS = frozenset("head title script style noscript template button select textarea iframe object svg canvas dialog".split())
+# Parts of a page beside its article. Authors forget to close them.
+SECTIONS = frozenset("nav footer aside menu".split())
+HEAD_TAGS = frozenset("title script style noscript template".split())
 BOILERPLATE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar".split())
 # Words in a class or id that name something other than the article.
 BOILERPLATE_NAMES = frozenset(
@@ -38,6 +44,8 @@ BOILERPLATE_NAMES = frozenset(
 
 # Elements that exist to hold the article.
 ARTICLES = frozenset(("article", "main"))
+PAGES = frozenset(("html", "body"))
+TITLES = frozenset(("h1", "h2"))
 
 SMOOTHING = 1.0
 # Share of the content that the region must hold, and what is enough for an element that declares itself an article.
@@ -60,116 +68,135 @@ def _hidden(attributes: list[tuple[str, str | None]]) -> bool:
     return any(name == "hidden" or (name == "aria-hidden" and value == "true") for name, value in attributes)
 
 
-class PageLines(HTMLParser):
-    """Collects the page's lines: text, tags met, characters inside links, and the elements around them."""
+# What an element is: part of the text, never text, or left out unless it stands around the article.
+_TEXT, _NEVER, _NAMED, _SECTIONING = range(4)
+
 
-    def __init__(self, wrappers: frozenset[int] = frozenset()) -> None:
-        """`wrappers` are elements to read although they are forms or named like boilerplate."""
+class PageTree(HTMLParser):
+    """Collects a page's elements and lines. Element 0 stands for the whole page; a parent has a lower number than its children."""
+
+    def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self._wrappers = wrappers
-        # Open elements left out for their name, the text in each, and those around a main element or an article.
-        self._named: list[int] = []
-        self._named_text: dict[int, int] = {}
-        self._around_main: set[int] = set()
-        self._around_article: set[int] = set()
-        self._all_text = self._plain_text = 0
-        self.lines: list[tuple[str, int, int, tuple[int, ...]]] = []
-        self.articles: set[int] = set()
-        self.articles_read = False
-        self.pages: set[int] = set()
-        self._open: list[tuple[str, int, bool]] = []
-        self._elements = self._skipped = self._links = 0
-        self._text: list[str] = []
-        self._tags = self._linked = 0
+        self.parents, self.tags, self.kinds, self.looks = [0], [""], [_TEXT], [""]
+        self.closed: set[int] = set()
+        # A line is its pieces of text, each with its element and whether it is in a link, and the number of tags before its end.
+        self.lines: list[tuple[list[tuple[str, int, bool]], int]] = []
+        self._open = [0]
+        self._count: Counter[str] = Counter()
+        self._pieces: list[tuple[str, int, bool]] = []
+        self._seen = 0
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
-        self._tags += 1
+        self._seen += 1
         if tag not in INLINE:
             self.end_line()
         if tag in VOID:
             return
+        if self.tags[self._open[-1]] == "head" and tag not in HEAD_TAGS:
+            self._close(len(self._open) - 1)
         if tag not in INLINE:
             self._end_implied(tag)
+        self._open.append(len(self.tags))
+        self.parents.append(self._open[-2])
+        self.tags.append(tag)
+        self.kinds.append(self._kind(tag, attributes))
+        self.looks.append(next((value or "" for name, value in attributes if name == "class"), ""))
+        self._count[tag] += 1
+
+    def _kind(self, tag: str, attributes: list[tuple[str, str | None]]) -> int:
+        if tag in SECTIONS:
+            return _SECTIONING
         # A header at the top of the page names the site; one further in belongs to an article.
-        site_header = tag == "header" and all(name in ("html", "body") for name, _, _ in self._open)
-        whole_page = tag in ("html", "body", "article", "main")
-        skip = tag in BOILERPLATE_TAGS or site_header or (bool(attributes) and not whole_page and _hidden(attributes))
-        self._elements += 1
-        if not skip and not whole_page and (tag == "form" or (attributes and _names_boilerplate(attributes))):
-            skip = self._elements not in self._wrappers
-            if skip:
-                self._named.append(self._elements)
-        if tag in ARTICLES and self._skipped == len(self._named):
-            (self._around_main if tag == "main" else self._around_article).update(self._named)
-        if tag in ARTICLES:
-            self.articles.add(self._elements)
-        elif tag in ("html", "body"):
-            self.pages.add(self._elements)
-        self._open.append((tag, self._elements, skip))
-        self._skipped += skip
-        self._links += tag == "a"
+        if tag == "header" and self.tags[self._open[-2]] in ("", *PAGES):
+            return _SECTIONING
+        if tag in BOILERPLATE_TAGS:
+            return _NEVER
+        if tag in ARTICLES or tag in PAGES:
+            return _TEXT
+        if attributes and _hidden(attributes):
+            return _NEVER
+        return _NAMED if tag == "form" or (attributes and _names_boilerplate(attributes)) else _TEXT
 
     def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         # A slash does not close an HTML element, except that void elements have nothing to close.
         self.handle_starttag(tag, attributes)
 
     def handle_endtag(self, tag: str) -> None:
-        self._tags += 1
+        self._seen += 1
         if tag not in INLINE:
             self.end_line()
-        for depth in range(len(self._open) - 1, -1, -1):
-            if self._open[depth][0] == tag:
+        if not self._count[tag]:
+            return
+        for depth in range(len(self._open) - 1, 0, -1):
+            name = self.tags[self._open[depth]]
+            if name == tag:
+                self.closed.add(self._open[depth])
                 self._close(depth)
                 break
             # An inline element cannot end a block around it.
-            if tag in INLINE and self._open[depth][0] not in INLINE:
+            if tag in INLINE and name not in INLINE:
                 break
 
     def _close(self, depth: int) -> None:
-        for name, number, skip in self._open[depth:]:
-            self._skipped -= skip
-            if number in self._named:
-                self._named.remove(number)
-            self._links -= name == "a"
+        for element in self._open[depth:]:
+            self._count[self.tags[element]] -= 1
         del self._open[depth:]
 
     def _end_implied(self, tag: str) -> None:
         """Close the paragraph or item that a new block ends."""
-        for depth in range(len(self._open) - 1, -1, -1):
-            name = self._open[depth][0]
+        if not self._count["p"] and not any(self._count[name] for name, ends in IMPLIED_ENDS.items() if tag in ends):
+            return
+        for depth in range(len(self._open) - 1, 0, -1):
+            name = self.tags[self._open[depth]]
             if name == "p" or tag in IMPLIED_ENDS.get(name, ()):
+                self.closed.add(self._open[depth])
                 self._close(depth)
                 break
             if name in CONTAINERS or name in ("ul", "ol", "dl"):
                 break
 
-    def found_wrappers(self) -> frozenset[int]:
-        """Elements left out for their name that stand around the article."""
-        if self.articles_read:
-            return frozenset()
-        around = {e for e, size in self._named_text.items() if 2 * size > self._all_text or (e in self._around_article and size > self._plain_text)}
-        return frozenset(self._around_main or around)
-
     def handle_data(self, data: str) -> None:
-        if self._skipped == len(self._named):
-            size = len("".join(data.split()))
-            self._all_text += size
-            self._plain_text += 0 if self._named else size
-            for element in self._named:
-                self._named_text[element] = self._named_text.get(element, 0) + size
-        if not self._skipped:
-            self._text.append(data)
-            self.articles_read = self.articles_read or (not data.isspace() and any(name in ARTICLES for name, _, _ in self._open))
-            if self._links:
-                self._linked += len(data)
+        self._pieces.append((data, self._open[-1], self._count["a"] > 0))
 
     def end_line(self) -> None:
-        text = " ".join("".join(self._text).split())
-        if text:
-            around = tuple(number for name, number, _ in self._open if name in CONTAINERS)
-            self.lines.append((text, self._tags, self._linked, around))
-            self._tags = self._linked = 0
-        self._text.clear()
+        if self._pieces:
+            self.lines.append((self._pieces, self._seen))
+            self._pieces = []
+
+    def inherited(self, own: list[bool]) -> list[bool]:
+        """For every element whether it or one around it is marked."""
+        marked = list(own)
+        for element in range(1, len(marked)):
+            marked[element] = marked[element] or marked[self.parents[element]]
+        return marked
+
+    def totals(self, own: list[float]) -> list[float]:
+        """For every element the sum over it and all that it holds."""
+        sums = list(own)
+        for element in range(len(sums) - 1, 0, -1):
+            sums[self.parents[element]] += sums[element]
+        return sums
+
+    def left_out(self) -> list[bool]:
+        """Which elements are not read: all that is never text, and what is named like boilerplate without standing around the article."""
+        never = [kind == _NEVER or (kind == _SECTIONING and e in self.closed) for e, kind in enumerate(self.kinds)]
+        named = [kind in (_NAMED, _SECTIONING) and not never[e] for e, kind in enumerate(self.kinds)]
+        unread, hidden = self.inherited(never), self.inherited([a or b for a, b in zip(never, named)])
+        every, plain = [0.0] * len(self.tags), [0.0] * len(self.tags)
+        for pieces, _ in self.lines:
+            for text, element, _ in pieces:
+                if not unread[element]:
+                    size = len("".join(text.split()))
+                    every[element] += size
+                    plain[element] += 0 if hidden[element] else size
+        every, plain = self.totals(every), self.totals(plain)
+        if any(tag in ARTICLES and plain[e] for e, tag in enumerate(self.tags)):
+            return hidden
+        mains, articles = (self.totals([float(tag == name and not unread[e]) for e, tag in enumerate(self.tags)]) for name in ("main", "article"))
+        around = [named[e] and mains[e] > 0 for e in range(len(named))]
+        if not any(around):
+            around = [named[e] and (2 * every[e] > every[0] or (articles[e] > 0 and every[e] > plain[0])) for e in range(len(named))]
+        return self.inherited([never[e] or (named[e] and not around[e]) for e in range(len(named))])
 
 
 def smoothed(ratios: np.ndarray, width: float = SMOOTHING) -> np.ndarray:
@@ -194,39 +221,89 @@ def cluster_threshold(values: np.ndarray) -> float:
     return (low + high) / 2
 
 
-def _parsed(html: str, wrappers: frozenset[int] = frozenset()) -> PageLines:
-    page = PageLines(wrappers)
-    page.feed(html)
-    page.close()
-    page.end_line()
-    return page
+@dataclass
+class _Line:
+    text: str
+    element: int
+    tags: int
+    linked: bool
+
+
+def _read_lines(page: PageTree) -> list[_Line]:
+    """The lines with text outside left-out elements, and the number of tags since the one before."""
+    left_out = page.left_out()
+    lines, before = [], 0
+    for pieces, seen in page.lines:
+        read = [piece for piece in pieces if not left_out[piece[1]]]
+        text = " ".join("".join(text for text, _, _ in read).split())
+        if text:
+            linked = sum(len(text) for text, _, link in read if link)
+            block = read[0][1]
+            while page.tags[block] in INLINE:
+                block = page.parents[block]
+            lines.append(_Line(text, block, seen - before, linked > 0.5 * len(text)))
+            before = seen
+    return lines
+
+
+def _core(page: PageTree, lines: list[_Line]) -> int:
+    """The smallest element around most of the content, or 0."""
+    lengths = np.array([len(line.text) for line in lines], dtype=float)
+    linked = np.array([line.linked for line in lines])
+    values = smoothed(np.where(linked, 0.0, lengths / np.maximum([line.tags for line in lines], 1)))
+    content = (values >= cluster_threshold(values)) & ~linked
+    weights = [0.0] * len(page.tags)
+    for k in np.flatnonzero(content).tolist():
+        weights[lines[k].element] += lengths[k]
+    weights = page.totals(weights)
+    for element in range(len(weights) - 1, 0, -1):
+        tag = page.tags[element]
+        if tag in CONTAINERS and weights[0] and weights[element] >= (ARTICLE_SHARE if tag in ARTICLES else REGION_SHARE) * weights[0]:
+            # Elements are numbered in page order, so the last one that is heavy enough is the innermost.
+            return 0 if tag in PAGES else element
+    return 0
+
+
+def _grown(page: PageTree, core: int) -> set[int]:
+    """The elements that make up the region: the article around the core, or else its outermost wrapper and sections like it."""
+    around = [core]
+    while page.parents[around[-1]] and page.tags[page.parents[around[-1]]] not in PAGES:
+        around.append(page.parents[around[-1]])
+    article = next((element for element in around if page.tags[element] in ARTICLES), None)
+    if article is not None:
+        return {article}
+    top = around[-1]
+    same = (page.parents[top], page.tags[top], page.looks[top])
+    return {e for e in range(1, len(page.tags)) if (page.parents[e], page.tags[e], page.looks[e]) == same}
 
 
 def main_text(html: str | None) -> str:
     """The article of a page in page order, its lines joined by one space. Empty for null and pages without content."""
-    page = _parsed(html or "")
-    wrappers = page.found_wrappers()
-    if wrappers:
-        page = _parsed(html or "", wrappers)
-    if not page.lines:
+    page = PageTree()
+    page.feed(html or "")
+    page.close()
+    page.end_line()
+    lines = _read_lines(page)
+    if not lines:
         return ""
-    lengths = np.array([len(text) for text, _, _, _ in page.lines], dtype=float)
-    tags = np.array([tags for _, tags, _, _ in page.lines], dtype=float)
-    linked = np.array([linked for _, _, linked, _ in page.lines]) > 0.5 * lengths
-    ratios = np.where(linked, 0.0, lengths / np.maximum(tags, 1))
-    values = smoothed(ratios)
-    content = (values >= cluster_threshold(values)) & ~linked
-    weight: dict[int, float] = {}
-    for (_, _, _, around), length in zip((page.lines[i] for i in np.flatnonzero(content)), lengths[content]):
-        for element in around:
-            weight[element] = weight.get(element, 0) + length
-    total = lengths[content].sum()
-    fit = [e for e, w in weight.items() if w >= (ARTICLE_SHARE if e in page.articles else REGION_SHARE) * total]
-    if not fit:
-        return " ".join(line[0] for line, link in zip(page.lines, linked) if not link)
-    # Elements are numbered in page order, so the last one that is heavy enough is the innermost.
-    region = max(fit)
-    return " ".join(line[0] for line, link in zip(page.lines, linked) if region in line[3] and not (link and region in page.pages))
+    core = _core(page, lines)
+    if not core:
+        return " ".join(line.text for line in lines if not line.linked)
+    region = _grown(page, core)
+    inside = page.inherited([element in region for element in range(len(page.tags))])
+    in_core = page.inherited([element == core or page.tags[element] in ARTICLES for element in range(len(page.tags))])
+    # Link lists beside the core are menus.
+    taken = [inside[line.element] and (in_core[line.element] or not line.linked) for line in lines]
+    first = taken.index(True)
+    if not any(take and page.tags[line.element] in TITLES for take, line in zip(taken, lines)):
+        # The title stands before the region, perhaps with a lead after it.
+        begin = first
+        while begin and not lines[begin - 1].linked:
+            begin -= 1
+        titles = [k for k in range(begin, first) if page.tags[lines[k].element] in TITLES]
+        if titles:
+            taken[titles[-1] : first] = [True] * (first - titles[-1])
+    return " ".join(line.text for take, line in zip(taken, lines) if take)
 
 
 def extracted_text(html: Column) -> Column:

@@ -1,4 +1,5 @@
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -143,3 +144,31 @@ def test_an_article_inside_a_named_wrapper_or_form_stays(wrapper, inner):
     text = "A made-up article that is long enough to be the content of its page."
     around = f"<{wrapper}><{inner}><p>{text}</p></{inner}><div class='comments'><p>No.</p></div></{wrapper.split()[0]}>"
     assert main_text(f"<body><nav>Home</nav>{around}<div class=sidebar>No</div></body>") == text
+
+
+LONG = "A made-up sentence that is long enough to be content. " * 12
+
+
+@pytest.mark.parametrize(
+    "body, text",
+    [
+        (f"<article><header><h1>Title</h1></header><div class=entry><p>{LONG}</p></div></article>", f"Title {LONG}"),
+        (f"<article><section><p>{LONG}</p></section><section><p>Short end.</p></section></article>", f"{LONG}Short end."),
+        (f"<div class=post><div class=lead>A lead.</div><div class=text><p>{LONG}</p></div></div>", f"A lead. {LONG}"),
+        (f"<nav><ul><li><a href=/>Home</a></ul><main><p>{LONG}</p></main>", LONG),
+        (f"<nav><ul><li><a href=/>Home</a></ul><div class=text><p>{LONG}</p></div>", LONG),
+        (f"<div class=part><p>{LONG}</p></div><div class=part><p>End.</p></div>", f"{LONG}End."),
+        (f"<main><h1>Title</h1><article><p>{LONG}</p></article></main>", f"Title {LONG}"),
+        (f"<h1>Title</h1><p>By a writer.</p><article><p>{LONG}</p></article><p>Beside it.</p>", f"Title By a writer. {LONG}"),
+    ],
+)
+def test_articles_stay_whole(body, text):
+    menu = "<nav><a href=/a>One</a> <a href=/b>Two</a></nav>"
+    assert main_text(f"<html><head><title>No</title><body>{menu}{body}<footer>No</footer></body></html>") == text.strip()
+
+
+def test_deeply_nested_pages_take_linear_time():
+    start = time.process_time()
+    assert main_text("<div>word" * 100_000) == " ".join(["word"] * 100_000)
+    assert main_text("<li><b>" * 50_000 + "<h2>x</section>" * 50_000).startswith("x x")
+    assert time.process_time() - start < 60
