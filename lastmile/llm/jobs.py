@@ -69,9 +69,7 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark passage in every document."""
-    overlaps = benchmark_overlaps(F.col("text"), _table(spark, tables_dir, "benchmark"))
-    found = _table(spark, tables_dir, "documents").select("doc_id", overlaps.alias("overlaps"))
-    return found.select("doc_id", F.explode("overlaps").alias("o")).select("doc_id", "o.*")
+    return benchmark_overlaps(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")).drop("text_hash")
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,12 +21,17 @@ def common_turns(chosen: Column, rejected: Column) -> Column:
     return F.when(first_difference > 0, first_difference - 1).otherwise(F.size(same)).cast("int")
 
 
+def _plain(words: Column) -> Column:
+    """Text in which no mark can begin: a space parts its two characters."""
+    return F.replace(F.coalesce(words, F.lit("")), F.lit("<|"), F.lit("< |"))
+
+
 def _head(turn: Column) -> Column:
-    return F.concat(F.lit(ROLE_OPEN), F.coalesce(turn["role"], F.lit("")), F.lit(ROLE_CLOSE))
+    return F.concat(F.lit(ROLE_OPEN), _plain(turn["role"]), F.lit(ROLE_CLOSE))
 
 
 def _body(turn: Column) -> Column:
-    return F.concat(F.coalesce(turn["text"], F.lit("")), F.lit(TURN_END))
+    return F.concat(_plain(turn["text"]), F.lit(TURN_END))
 
 
 def rendered(turns: Column) -> Column:
@@ -49,7 +54,7 @@ def learned_spans(turns: Column, learned_role: str = "assistant") -> Column:
 
 
 def preference_pairs(pairs: DataFrame) -> DataFrame:
-    """Replace `chosen` and `rejected` by prompt, completions and masks; other columns pass through.
+    """Replace `chosen` and `rejected` by prompt, completions and masks; other columns pass through, but for those with a new column's name.
 
     Both are arrays of struct(role, text); a null array is an empty conversation. Adds prompt, prompt_turns,
     chosen_completion, chosen_mask, rejected_completion, rejected_mask, and `contrast`: true if the completions differ and each

@@ -1,3 +1,4 @@
+import random
 import re
 import time
 
@@ -13,8 +14,10 @@ from tests.llm.conftest import words
 
 def leaks(spark, table, items):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    found = table.select("doc_id", F.explode(benchmark_overlaps(F.col("text"), benchmark)).alias("o")).select("doc_id", "o.*")
-    return {(r.doc_id, r.item_id): (r.first_word, r.n_words, r.n_equal) for r in found.collect()}
+    found = {}
+    for r in sorted(benchmark_overlaps(table, benchmark).collect()):
+        found.setdefault((r.doc_id, r.item_id), []).append((r.first_word, r.n_words, r.n_equal))
+    return found
 
 
 def test_masks_hit_every_overlap_that_counts():
@@ -34,15 +37,40 @@ def test_overlaps_survive_substitutions_and_spare_clean_texts(spark, documents):
         (4, " ".join(item[:9])),
         (5, None),
         (6, ""),
-        (7, words(9000, 5) + " " + " ".join(item[10:25])),
+        (7, " ".join([words(9000, 5), *item[10:25], words(50, 6), *item[5:25]])),
     ]
     got = leaks(spark, documents(rows), [(1, " ".join(item)), (2, None), (3, "too short"), (None, "")])
-    assert got[1, 1] == (50, 30, 30)
-    assert got[7, 1] == (9000, 15, 15)
+    assert got[1, 1] == [(50, 30, 30)]
+    assert got[7, 1] == [(9000, 15, 15), (9065, 20, 20)]
     assert set(got) == {(1, 1), (2, 1), (7, 1)}
     assert leaks(spark, documents(rows), []) == {}
 
 
+def test_overlaps_equal_brute_force(spark, documents):
+    chance = random.Random(4)
+    items = [words(chance.randint(13, 40), 100 + k, 40).split() for k in range(12)]
+    texts = []
+    for k in range(60):
+        text = words(chance.randint(0, 60), 200 + k, 40).split()
+        for item in chance.sample(items, chance.randint(0, 3)):
+            start = chance.randrange(len(item) - 8)
+            piece = [w if chance.random() < 0.85 else "other" for w in item[start : start + chance.randint(8, 40)]]
+            at = chance.randint(0, len(text))
+            text[at:at] = piece
+        texts.append(text)
+    expected = set()
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            for a in range(len(text) - LEAST_WORDS + 1):
+                for b in range(len(item) - LEAST_WORDS + 1):
+                    if sum(text[a + k] == item[b + k] for k in range(LEAST_WORDS)) >= LEAST_EQUAL:
+                        expected.add((d, i, a))
+    got = leaks(spark, documents([(d, " ".join(text)) for d, text in enumerate(texts)]), [(i, " ".join(item)) for i, item in enumerate(items)])
+    assert len(expected) > 100 and set(got) == {(d, i) for d, i, _ in expected}
+    for d, i, a in expected:
+        assert any(start < a + LEAST_WORDS and a < start + n_words for start, n_words, _ in got[d, i])
+
+
 def test_repeated_passages_go_and_everything_else_stays(documents):
     passage, short = words(60, 1), words(20, 2)
     parts = [words(20, 3), words(20, 4), words(20, 5)]
