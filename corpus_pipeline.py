@@ -22,8 +22,9 @@ from lastmile.llm.statistics import shares, text_statistics
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = fit_rule_ensemble(docs, quality_labels(spark, sf_dir))
-    scored = docs.withColumn("_counts", text_statistics(F.col("text")))
-    return scored.where(model.score(shares(F.col("_counts"))) >= QUALITY_THRESHOLD).select(*docs.columns)
+    counts = text_statistics(F.col("text"))
+    scored = docs.select(F.struct(*docs.columns).alias("document"), counts.alias("counts"))
+    return scored.where(model.score(shares(F.col("counts"))) >= QUALITY_THRESHOLD).select("document.*")
 
 
 def unrepeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,15 +36,19 @@ def unrepeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group of near-duplicates."""
-    copies = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of every group of near-duplicates, and all documents without words.
+
+    Rows are told apart by their place in the stored table, so that rows without a doc_id, or with the same one, are documents like others.
+    """
+    placed = docs.withColumn("_place", F.monotonically_increasing_id())
+    kept = near_duplicates(placed.select(F.col("_place").alias("doc_id"), "text")).where("kept").select(F.col("doc_id").alias("_place"))
+    return placed.join(kept, "_place", "left_semi").select(*docs.columns)
 
 
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return docs.where(F.size(benchmark_overlaps(F.col("text"), benchmark)) == 0)
+    found = benchmark_overlaps(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("text_hash").distinct()
+    return docs.join(found, F.xxhash64(docs["text"]) == found["text_hash"], "left_anti").select(*docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
