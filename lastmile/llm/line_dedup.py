@@ -123,6 +123,28 @@ def _candidates(text: Column, filters, passage_words: int) -> Column:
     return candidates.asNondeterministic()(text)
 
 
+def _later_repeats(spans: Column, contents: Column, first: Column) -> Column:
+    """The spans of a text that repeat an earlier one. `first` are those whose content stands here for the first time.
+
+    A run that repeats itself word after word overlaps its own first occurrence. Only what lies behind that one goes.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def repeats(spans: pa.Array, contents: pa.Array, first: pa.Array) -> pa.Array:
+        lists = []
+        for own, content, kept in zip(spans, contents, first):
+            own, content = own.values.to_numpy(), content.values.to_numpy()
+            _, at, number = np.unique(content[np.argsort(own)], return_index=True, return_inverse=True)
+            own = np.sort(own)
+            earliest = own[at][number]
+            here = np.isin(earliest, kept.values.to_numpy() if kept.is_valid else [])
+            behind = (own >> 32) >= (earliest >> 32) + (earliest & 0xFFFFFFFF)
+            lists.append(own[~here | behind])
+        return pa.array(lists, pa.list_(pa.int64()))
+
+    return repeats.asNondeterministic()(spans, contents, first)
+
+
 def without_passages(text: str, spans: list[int]) -> tuple[str, int]:
     """The text without these spans of words, and how many lines lost words. Lines that lose all their words go."""
     gone, end = set(), 0
@@ -151,7 +173,8 @@ def remove_repeated_passages(documents: DataFrame, passage_words: int = PASSAGE_
 
     Needs doc_id and text; all other columns pass through. A passage is a run of at least `passage_words` words that an earlier
     document, or an earlier part of the same one, already holds; the white space between its words may differ. Shorter repeats, null
-    and empty texts stay as they are. A text that is all repeats becomes empty. Rows equal in doc_id and text count
+    and empty texts stay as they are, and so does the first run of a passage that goes on repeating itself. A text that is all repeats becomes empty. A column
+    named deleted_lines is replaced. Rows equal in doc_id and text count
     as one document and get the same result; rows without a doc_id come first.
     """
     identity = F.xxhash64("doc_id", "text")
@@ -164,9 +187,9 @@ def remove_repeated_passages(documents: DataFrame, passage_words: int = PASSAGE_
     each = found.select("doc_id", "version", F.inline(F.arrays_zip("spans", "contents")))
     first = each.groupBy("contents").agg(F.min(F.struct("doc_id", "version", "spans")).alias("first"))
     first = first.groupBy(F.col("first.version").alias("version")).agg(F.collect_list("first.spans").alias("kept"))
-    repeats = F.array_except("spans", F.coalesce("kept", F.array().cast("array<bigint>")))
-    deleted = found.groupBy("version").agg(F.first("spans").alias("spans")).join(first, "version", "left")
-    deleted = deleted.select(F.col("version").alias("_version"), repeats.alias("_deleted")).where(F.size("_deleted") > 0)
+    own = found.groupBy("version").agg(F.first(F.struct("spans", "contents")).alias("own")).join(first, "version", "left")
+    repeats = _later_repeats(F.col("own.spans"), F.col("own.contents"), F.col("kept"))
+    deleted = own.select("version", repeats.alias("deleted")).where(F.size("deleted") > 0)
 
     @F.arrow_udf("struct<text:string,lines:int>")
     def shortened(text: pa.Array, spans: pa.Array) -> pa.Array:
@@ -176,11 +199,9 @@ def remove_repeated_passages(documents: DataFrame, passage_words: int = PASSAGE_
             [pa.array([value for value, _ in left], pa.string()), pa.array([lines for _, lines in left], pa.int32())], names=["text", "lines"]
         )
 
-    joined = documents.withColumn("_version", identity).join(deleted, "_version", "left").drop("_version")
-    changed = F.when(F.col("_deleted").isNotNull(), F.col("text"))
-    return (
-        joined.withColumn("_shorter", shortened.asNondeterministic()(changed, F.col("_deleted")))
-        .withColumn("text", F.coalesce("_shorter.text", "text"))
-        .withColumn("deleted_lines", F.coalesce("_shorter.lines", F.lit(0)))
-        .drop("_deleted", "_shorter")
-    )
+    # All columns travel as one struct, so that none of them can clash with a name used here.
+    rows = documents.select(F.struct(*documents.columns).alias("row"), identity.alias("version")).join(deleted, "version", "left")
+    changed = F.when(F.col("deleted").isNotNull(), F.col("row.text"))
+    rows = rows.select("row", shortened.asNondeterministic()(changed, F.col("deleted")).alias("shorter"))
+    columns = [F.coalesce("shorter.text", "row.text").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns if c != "deleted_lines"]
+    return rows.select(*columns, F.coalesce("shorter.lines", F.lit(0)).alias("deleted_lines"))

@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastmile.llm.components import connected_components
@@ -146,9 +146,10 @@ def _exact_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table, bounds in whole_runs(batches, "cluster"):
         nodes = table["node"].to_numpy()
         sets = []
-        for block in text_blocks(table["text"].chunk(0), fold_case=True):
-            values, at = sorted_sets(block.windows(SHINGLE_WORDS))
-            sets += np.split(values, at[1:-1])
+        for chunk in table["text"].chunks:
+            for block in text_blocks(chunk, fold_case=True):
+                values, at = sorted_sets(block.windows(SHINGLE_WORDS))
+                sets += np.split(values, at[1:-1])
         found, roots = [], []
         for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             order = np.array(sorted(range(start, end), key=lambda k: len(sets[k])))
@@ -206,12 +207,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("bits").alias("bits"))
     )
     in_bands = classes.select("node", "bits", F.explode("bands").alias("bucket"))
-    met = in_bands.withColumn("members", F.count("*").over(Window.partitionBy("bucket"))).where("members > 1")
-    small = met.where(F.col("members") <= BUCKET_BLOCK).select("node", "bits", "bucket")
-    large = _in_blocks(met.where(F.col("members") > BUCKET_BLOCK), "bucket", F.col("members"), BUCKET_BLOCK)
-    large = large.select("node", "bits", "bucket").repartition("bucket").sortWithinPartitions("bucket")
-    likely = small.sortWithinPartitions("bucket").mapInArrow(_likely_links, "a bigint, b bigint")
-    likely = likely.union(large.mapInArrow(_likely_links, "a bigint, b bigint"))
+    # Counted by a plain aggregate: a bucket of any size is dealt into blocks before its members meet. There are fewer buckets
+    # over BUCKET_BLOCK members than bands * documents / BUCKET_BLOCK.
+    crowded = in_bands.groupBy("bucket").agg(F.count("*").alias("members")).where(F.col("members") > BUCKET_BLOCK)
+    crowded = staged(crowded, "crowded-buckets")
+    crowded = F.broadcast(crowded) if fits_broadcast(crowded) else crowded
+    met = in_bands.join(crowded, "bucket", "left").withColumn("members", F.coalesce("members", F.lit(1)))
+    met = _in_blocks(met, "bucket", F.col("members"), BUCKET_BLOCK).select("node", "bits", "bucket")
+    likely = met.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_likely_links, "a bigint, b bigint")
 
     clusters = connected_components(likely)
     sizes = clusters.groupBy("component").agg(F.count("*").alias("members"))
@@ -224,10 +227,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     components = connected_components(exact)
     labels = classes.select(*identity, "node").join(components, "node", "left")
     labels = labels.select(*identity, F.coalesce("component", "node").alias("class_component"))
-    component = F.when(F.col("n_shingles") > 0, F.col("class_component")).otherwise(F.col("doc_id"))
-    return (
-        signed.select("doc_id", *identity)
-        .join(labels, identity, "left")
-        .select("doc_id", "n_shingles", component.alias("component_id"))
-        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
-    )
+    with_words = signed.where("n_shingles > 0").select("doc_id", *identity).join(labels, identity, "left")
+    alone = signed.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    found = with_words.select("doc_id", "n_shingles", F.col("class_component").alias("component_id")).union(alone)
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -102,12 +102,27 @@ def test_passages_go_wherever_their_lines_begin_and_end(documents):
         (2, f"{words(9, 5)} {broken} {words(9, 6)}\n{other}"),
         (3, f"{words(70, 7)} {words(9, 8)} {words(70, 7)}"),
         (4, "again " * 60),
+        (5, "more " * 230),
+        (6, f"{words(9, 9)} {'again ' * 55}"),
     ]
     got = {r.doc_id: (r.text, r.deleted_lines) for r in remove_repeated_passages(documents(rows)).collect()}
     assert got[1] == (rows[0][1], 0)
     assert got[2] == (f"{words(9, 5)}\n{words(9, 6)}\n{other}", 4)
     assert got[3] == (f"{words(70, 7)} {words(9, 8)}", 1)
-    assert got[4] == ("again", 1)
+    # A run that repeats itself keeps its first occurrence, and loses what later repeats it.
+    assert got[4] == (rows[3][1], 0)
+    assert got[5] == (" ".join(["more"] * 50), 1)
+    assert got[6] == (words(9, 9), 1)
+
+
+def test_other_columns_pass_through_whatever_their_names(documents):
+    passage = words(60, 1)
+    names = ["version", "row", "deleted", "shorter", "deleted_lines"]
+    table = documents([(1, passage), (2, f"{passage}\nnew")]).withColumns({name: F.lit(name) for name in names})
+    got = remove_repeated_passages(table).orderBy("doc_id").collect()
+    assert [(r.text, r.deleted_lines, r.version, r.row, r.deleted, r.shorter) for r in got] == [
+        (passage, 0, "version", "row", "deleted", "shorter"), ("new", 1, "version", "row", "deleted", "shorter")
+    ]
 
 
 def test_repeated_rows_count_as_one_document(documents):
