@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastmile.llm.components import connected_components
@@ -212,9 +212,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     crowded = in_bands.groupBy("bucket").agg(F.count("*").alias("members")).where(F.col("members") > BUCKET_BLOCK)
     crowded = staged(crowded, "crowded-buckets")
     crowded = F.broadcast(crowded) if fits_broadcast(crowded) else crowded
-    met = in_bands.join(crowded, "bucket", "left").withColumn("members", F.coalesce("members", F.lit(1)))
-    met = _in_blocks(met, "bucket", F.col("members"), BUCKET_BLOCK).select("node", "bits", "bucket")
-    likely = met.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_likely_links, "a bigint, b bigint")
+    met = in_bands.join(crowded, "bucket", "left")
+    # What is left for the window are buckets of at most BUCKET_BLOCK members.
+    alone = F.count("*").over(Window.partitionBy("bucket")) == 1
+    small = met.where("members IS NULL").withColumn("alone", alone).where("NOT alone").select("node", "bits", "bucket")
+    large = _in_blocks(met.where("members IS NOT NULL"), "bucket", F.col("members"), BUCKET_BLOCK).select("node", "bits", "bucket")
+    likely = small.sortWithinPartitions("bucket").mapInArrow(_likely_links, "a bigint, b bigint")
+    likely = likely.union(large.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_likely_links, "a bigint, b bigint"))
 
     clusters = connected_components(likely)
     sizes = clusters.groupBy("component").agg(F.count("*").alias("members"))
