@@ -1,10 +1,11 @@
-"""Even shards that keep equal texts together, by balanced label propagation.
-
-Documents with equal texts are linked. Every document starts in a shard of its own choice; then all members of a group take
-the shard where most of them are. A plan keeps the shards even: it knows how many groups of each size want each shard, and lets
-them in, largest first, while they fit as a whole. The others go whole to the shard with the most room. Only a group that
-fits nowhere is divided, over as few shards as possible. Each division fills a shard up, so fewer groups are divided than there are
-shards. Documents without a copy are groups of one and fill what is left. Everything on the tables is joins, aggregates and windows.
+"""Even shards that keep related texts together, by balanced label propagation.
+
+Documents with equal texts form a group, and groups are neighbours when they share a line. A plan first places every group whole
+while quotas of rows allow it. Fewer groups are divided than there are shards. Then labels spread in rounds: a line takes the shard
+that most of its groups are in, and a group wants the shard that most of its lines took. Groups of one size that want to
+cross in opposite directions change places, and groups without neighbours make room for the rest, so every round leaves
+the shards exactly as even as before. Rounds go on until the cut, the number of links between a line and groups outside its shard, stops falling.
+Everything on the tables is joins, aggregates and windows.
 """
 
 from __future__ import annotations
@@ -16,8 +17,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastmile.llm.staging import staged
+from lastmile.operators.skew import frequent_keys, salted_join
 
 BUCKET_ROWS = 50_000
+# Propagation ends after a round that lowers the cut by less than this share.
+LEAST_GAIN = 0.01
 
 _GROUP = ["text_hash", "size", "text_crc32"]
 _PLAN = "array<struct<copies:bigint,wanted:int,places:array<struct<upto:bigint,shard:int>>>>"
@@ -74,6 +78,70 @@ def shard_plan(classes: Iterable[tuple[int, int, int]], quotas: list[int]) -> li
     return plan
 
 
+def shared_lines(documents: DataFrame) -> tuple[DataFrame, list]:
+    """(text_hash, line) for every line with a word that several different texts hold, and the most frequent of these lines."""
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike("[^\\x20\\x09-\\x0D]"))
+    hashes = F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
+    links = staged(documents.select(F.xxhash64("text").alias("text_hash"), F.explode(hashes).alias("line")).distinct(), "lines")
+    frequent = frequent_keys(links, "line")
+    several = links.groupBy("line").count().where("count > 1").select("line")
+    return staged(salted_join(links, several, "line", "left_semi", frequent), "shared-lines"), frequent
+
+
+def wanted_shards(links: DataFrame, frequent: list) -> tuple[DataFrame, int]:
+    """(text_hash, wanted) for links (text_hash, line, shard), and the present cut. On a tie a text wants to stay."""
+    counts = links.groupBy("line", "shard").agg(F.count("*").alias("texts"))
+    most = F.max(F.struct("texts", F.xxhash64("line", "shard").alias("tie"), "shard")).alias("most")
+    labels = staged(counts.groupBy("line").agg(most, F.sum("texts").alias("texts")), "labels")
+    cut = labels.agg(F.sum(F.col("texts") - F.col("most.texts"))).first()[0] or 0
+    labelled = salted_join(links, labels.select("line", F.col("most.shard").alias("label")), "line", "inner", frequent)
+    votes = labelled.groupBy("text_hash", "shard", "label").agg(F.count("*").alias("votes"))
+    best = F.max(F.struct("votes", (F.col("label") == F.col("shard")).alias("stays"), F.xxhash64("text_hash", "label").alias("tie"), "label"))
+    return votes.groupBy("text_hash").agg(best["label"].alias("wanted")), cut
+
+
+def exchanged(placed: DataFrame, wanted: DataFrame, shards: int, turn: int, buckets: int) -> DataFrame:
+    """Groups after one round of exchanges; every shard keeps its number of rows.
+
+    Between two shards, as many groups of one size go one way as the other. Those that want to cross go first; where they are too few
+    on one side, groups without neighbours fill up. Each round offers these to another shard. Divided groups stay.
+    """
+    offer = F.pmod(F.col("shard") + 1 + F.pmod(F.xxhash64("text_hash", F.lit(turn)), F.lit(shards - 1)), F.lit(shards)).cast("int")
+    movable = placed.where("parts IS NULL").join(wanted, "text_hash", "left")
+    movable = movable.select(*_GROUP, "copies", "shard", F.col("wanted").isNotNull().alias("eager"), F.coalesce("wanted", offer).alias("to"))
+    movable = staged(movable.where(F.col("to") != F.col("shard")), "movable")
+
+    ways = movable.groupBy("copies", "shard", "to").agg(F.count_if("eager").alias("eager"), F.count_if(~F.col("eager")).alias("free"))
+    back = ways.select("copies", F.col("to").alias("shard"), F.col("shard").alias("to"), F.col("eager").alias("eager_back"), F.col("free").alias("free_back"))
+    ways = ways.join(back, ["copies", "shard", "to"])
+    goes = F.array(
+        F.struct(F.lit(True).alias("eager"), F.least(F.col("eager"), F.col("eager_back") + F.col("free_back")).alias("places")),
+        F.struct(F.lit(False).alias("eager"), F.least(F.col("free"), F.col("eager_back") - F.col("eager")).alias("places")),
+    )
+    # One row per size of group and way. All groups together hold the table's rows, so with n of them there are at most sqrt(2 n) sizes.
+    places = F.broadcast(ways.select("copies", "shard", "to", F.inline(goes)).where("places > 0"))
+    way = ["copies", "shard", "to", "eager"]
+    chosen = movable.join(places, way).withColumn("one", F.lit(1).cast("bigint"))
+    moved = running_total(chosen, way, "one", "turn", buckets).where("turn < places").select(*_GROUP, "to")
+    return placed.join(moved, _GROUP, "left").select(*_GROUP, "copies", F.coalesce("to", "shard").alias("shard"), "parts")
+
+
+def propagated(placed: DataFrame, documents: DataFrame, shards: int, buckets: int, least_gain: float = LEAST_GAIN) -> DataFrame:
+    """The placement of groups with the smallest cut that rounds of exchanges reach."""
+    links, frequent = shared_lines(documents)
+    best, least, turn = placed, None, 0
+    while True:
+        homes = placed.where("parts IS NULL").select("text_hash", "shard")
+        wanted, cut = wanted_shards(staged(links.join(homes, "text_hash"), "links"), frequent)
+        gained = least is None or cut < least * (1 - least_gain)
+        if least is None or cut < least:
+            best, least = placed, cut
+        if not gained or not cut or shards < 2:
+            return best
+        turn += 1
+        placed = staged(exchanged(placed, wanted, shards, turn, buckets), "places")
+
+
 def balanced_shards(documents: DataFrame, shards: int = 8) -> DataFrame:
     """(doc_id, size, text_crc32, shard, slot) for every row of documents (doc_id, text, ...).
 
@@ -109,7 +177,8 @@ def balanced_shards(documents: DataFrame, shards: int = 8) -> DataFrame:
     ends = F.transform("places", lambda place: F.struct((place["upto"] - first).alias("upto"), place["shard"].alias("shard")))
     placed = turns.select(*_GROUP, "copies", F.filter(ends, lambda place: place["upto"] > 0).alias("places"))
     divided = F.col("places")[0]["upto"] < F.col("copies")
-    placed = staged(placed.select(*_GROUP, F.col("places")[0]["shard"].alias("shard"), F.when(divided, F.col("places")).alias("parts")), "places")
+    placed = placed.select(*_GROUP, "copies", F.col("places")[0]["shard"].alias("shard"), F.when(divided, F.col("places")).alias("parts"))
+    placed = propagated(staged(placed, "places"), documents, shards, buckets)
 
     whole = rows.join(placed.where("parts IS NULL"), _GROUP).select("doc_id", "size", "text_crc32", "shard")
     shared = F.broadcast(placed.where("parts IS NOT NULL").select(*_GROUP, "parts"))

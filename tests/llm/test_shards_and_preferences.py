@@ -51,6 +51,19 @@ def test_tables_full_of_copies_keep_their_groups_together(documents):
         assert sum(len(shards) > 1 for shards in groups.values()) <= most
 
 
+def test_texts_that_share_lines_come_together(documents):
+    families = [(i, f"own {i}\nnotice {i // 10}\nfooter {i // 10}") for i in range(300)]
+    copies = [(1000 + i, f"copied {i // 4}\nnotice {i // 40}") for i in range(120)]
+    rows = families + copies + [(2000 + i, f"single {i}") for i in range(400)] + [(3000, None), (3001, ""), (3002, "\n \n")]
+    placed = balanced_shards(documents(rows), 8).collect()
+    check_shards(rows, placed, 8)
+    shard = {r.doc_id: r.shard for r in placed}
+    assert all(len({shard[i + k] for k in range(4)}) == 1 for i in range(1000, 1120, 4))
+    apart = sum(10 - max(Counter(shard[i + k] for k in range(10)).values()) for i in range(0, 300, 10))
+    # Ten texts dealt at random over eight shards leave about seven outside the fullest.
+    assert apart < 60
+
+
 def test_the_plan_fills_every_quota_and_divides_few_groups():
     source = random.Random(1)
     for _ in range(200):
