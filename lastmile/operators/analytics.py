@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lastmile.functions.dates import date_lit, date_to_key, key_to_date, utc_date
 from lastmile.functions.rates import pct
+from lastmile.operators.current import newest_rows
 from lastmile.operators.families import keep_shipment_sellers
 from lastmile.operators.geo import geo_labels
 from lastmile.operators.skew import dimension_join
@@ -103,9 +104,7 @@ def hub_backlog(shipments: DataFrame, geo: DataFrame, params: MartParams = DEFAU
     """
     c = F.col
     keys = ["hub_date_key", "first_ofd_date_key", "rto_date_key"]
-    slim = shipments.select("tracking_id", "geo_key", "loaded_at", *keys).distinct()
-    newest = slim.withColumn("_rank", F.rank().over(Window.partitionBy("tracking_id").orderBy(F.desc("loaded_at")))).where("_rank = 1")
-    located = dimension_join(newest, geo_labels(geo, params), "geo_key", "left")
+    located = dimension_join(newest_rows(shipments, ["geo_key", *keys]), geo_labels(geo, params), "geo_key", "left")
     left = F.least(key_to_date("first_ofd_date_key"), key_to_date("rto_date_key"))
     stays = located.select("tracking_id", "destination_city", key_to_date("hub_date_key").alias("first"), left.alias("left")).where("first IS NOT NULL")
     last_day = stays.agg(F.max("first")).first()[0]

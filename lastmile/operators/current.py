@@ -32,3 +32,13 @@ def latest_landings(landings: DataFrame, columns: Sequence[str] = SHIPMENT_COLUM
     reach = 1 + max((TIE_ORDER.index(c) for c in columns if c in TIE_ORDER), default=-1)
     best = F.max(F.struct("loaded_at", *TIE_ORDER[:reach])).alias("_best")
     return landings.groupBy("tracking_id").agg(best).select("tracking_id", "_best.*").select(*columns)
+
+
+def newest_rows(landings: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Distinct (tracking_id, columns) of the landings with the largest loaded_at of their tracking id, all of them on a tie.
+
+    The largest loaded_at is an aggregate, and rows meet it by tracking id and loaded_at, so the many
+    landings of a bulk consignment are spread over tasks.
+    """
+    last = landings.groupBy("tracking_id").agg(F.max("loaded_at").alias("loaded_at"))
+    return landings.select("tracking_id", "loaded_at", *columns).join(last, ["tracking_id", "loaded_at"], "left_semi").drop("loaded_at").distinct()

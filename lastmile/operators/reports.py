@@ -156,6 +156,24 @@ def kpi_grades(report: DataFrame, key: str = "city") -> DataFrame:
     return add_bands(report).select(key, *[f"{m}_grade" for m in GRADED_METRICS])
 
 
+def grade_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """(city, metric, old_grade, new_grade, old_pct, new_pct) where the grades of two city overviews differ.
+
+    A city that only one overview has differs in every metric, with NULL for the other. Volume is not compared.
+    """
+
+    def graded(report: DataFrame, side: str) -> DataFrame:
+        metrics = [F.struct(F.lit(m).alias("metric"), F.col(f"{m}_grade").alias("grade"), F.col(f"{m}_pct").alias("pct")) for m in GRADED_METRICS if m != "volume"]
+        return add_bands(report).select(F.lit(side).alias("side"), "city", F.inline(F.array(*metrics)))
+
+    def value(side: str, column: str):
+        return F.max(F.when(F.col("side") == side, F.col(column))).alias(f"{side}_{column}")
+
+    both = graded(old, "old").unionByName(graded(new, "new"))
+    compared = both.groupBy("city", "metric").agg(*(value(side, column) for column in ("grade", "pct") for side in ("old", "new")))
+    return compared.where(~F.col("old_grade").eqNullSafe(F.col("new_grade")))
+
+
 def grade_distribution(grades: DataFrame) -> DataFrame:
     """Number of rows per (metric, grade)."""
     pairs = F.explode(

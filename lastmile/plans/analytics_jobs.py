@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastmile.operators import analytics as an
+from lastmile.operators import outcomes
 from lastmile.operators.current import latest_landings
 from lastmile.operators.geo import with_destination_city
+from lastmile.plans.mart_jobs import city_map_of
 from lastmile.schema import DEFAULT_PARAMS, MartParams
 from lastmile.session import fresh_dir
 from lastmile.sources.shipments import merge_current, merge_history, read_current, read_history
@@ -92,7 +94,7 @@ def day_settlement(spark: SparkSession, tables_dir: str, params: MartParams = DE
     return settlement(src, SETTLEMENT_DAYS, SETTLEMENT_FIRST_CUTOFF, SETTLEMENT_CUTOFFS, params, hot_tracking_ids(src.tasks))
 
 
-# Shipments created up to this day train the breach model; November's are scored.
+# Shipments created up to this day train the breach model and the promise advisor; November's are scored.
 RISK_TRAIN_END = 20261031
 RISK_SCORE_DAYS = (20261101, 20261130)
 # Forecast training days and the forecast week.
@@ -112,6 +114,31 @@ def delivery_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.delivery_reconciliation(src.shipments, src.tasks)
 
 
+def delivery_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each creation day's shipments delivered after one day, two days and so on."""
+    src = load_sources(spark, tables_dir)
+    return outcomes.delivery_cohorts(outcomes.delivery_times(src.shipments, src.tasks))
+
+
+def failed_attempt_recovery(spark: SparkSession, tables_dir: str, params: MartParams = DEFAULT_PARAMS) -> DataFrame:
+    """How often a failed delivery day led to another attempt and to success, per city and reason."""
+    src = load_sources(spark, tables_dir)
+    return outcomes.failed_attempt_recovery(src.tasks, city_map_of(src, params))
+
+
+def promise_miss_stages(spark: SparkSession, tables_dir: str, params: MartParams = DEFAULT_PARAMS) -> DataFrame:
+    """Where shipments were when their missed delivery promise ran out, to find the leg that causes delays."""
+    src = load_sources(spark, tables_dir)
+    return outcomes.promise_miss_stages(src.shipments, src.geo, params)
+
+
+def delivery_promise_advisor(spark: SparkSession, tables_dir: str, params: MartParams = DEFAULT_PARAMS) -> DataFrame:
+    """Days to promise for each November shipment so that nine in ten arrive in time, learned from earlier ones."""
+    src = load_sources(spark, tables_dir)
+    times = outcomes.delivery_times(src.shipments, src.tasks)
+    return outcomes.advise_promises(outcomes.promise_inputs(src.shipments, src.geo, params), times, RISK_TRAIN_END, RISK_SCORE_DAYS)
+
+
 def breach_risk_model(spark: SparkSession, tables_dir: str, params: MartParams = DEFAULT_PARAMS) -> DataFrame:
     """Score November shipments for the risk of missing their promise, from a model trained on earlier ones."""
     from lastmile.operators import models

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,20 +86,39 @@ def mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storage.read_published(spark, out)
 
 
-def published_kpi_history(
-    spark: SparkSession, tables_dir: str, first_run: dt.date = dt.date(2026, 11, 25), runs: int = 7, params: MartParams = DEFAULT_PARAMS
-) -> DataFrame:
-    """A run of daily refreshes, each from what had landed before its own day, and the headline KPIs that each published."""
-    out = fresh_dir(spark, "published_kpi_history")
+# First run date and number of runs of the week of refreshes that the publishing reports look at.
+FIRST_RUN = dt.date(2026, 11, 25)
+RUNS = 7
+
+
+def daily_refreshes(
+    spark: SparkSession, tables_dir: str, out_dir: str, first_run: dt.date, runs: int, params: MartParams = DEFAULT_PARAMS
+) -> Iterator[tuple[dt.date, DataFrame]]:
+    """Run the refresh of each day in order, from what had landed before that day: (run date, clean mart that it published)."""
     landed = load_sources(spark, tables_dir)
-    published = []
     for day in (first_run + dt.timedelta(days=n) for n in range(runs)):
         before = F.col("loaded_at") < timestamp_lit(day)
         known = Sources(landed.geo, landed.shipments.where(before), landed.tasks.where(before))
-        folder = publish_window(known, out, dataclasses.replace(params, as_of=day))
-        kpis = rep.snapshot_kpis(clean_mart(storage.read_mart_folder(spark, folder)))
-        published.append(kpis.select(date_lit(day).alias("run_date"), "*"))
-    return reduce(DataFrame.unionByName, published)
+        folder = publish_window(known, out_dir, dataclasses.replace(params, as_of=day))
+        yield day, clean_mart(storage.read_mart_folder(spark, folder))
+
+
+def published_kpi_history(
+    spark: SparkSession, tables_dir: str, first_run: dt.date = FIRST_RUN, runs: int = RUNS, params: MartParams = DEFAULT_PARAMS
+) -> DataFrame:
+    """A run of daily refreshes and the headline KPIs that each published."""
+    published = daily_refreshes(spark, tables_dir, fresh_dir(spark, "published_kpi_history"), first_run, runs, params)
+    return reduce(DataFrame.unionByName, [rep.snapshot_kpis(mart).select(date_lit(day).alias("run_date"), "*") for day, mart in published])
+
+
+def refresh_grade_alerts(
+    spark: SparkSession, tables_dir: str, first_run: dt.date = FIRST_RUN, runs: int = RUNS, params: MartParams = DEFAULT_PARAMS
+) -> DataFrame:
+    """Cities whose KPI grades changed from one daily refresh to the next, so that someone can look before users ask."""
+    published = list(daily_refreshes(spark, tables_dir, fresh_dir(spark, "refresh_grade_alerts"), first_run, runs, params))
+    reports = [(day, rep.city_overview(mart)) for day, mart in published]
+    changes = [rep.grade_changes(old, new).select(date_lit(day).alias("run_date"), "*") for (_, old), (day, new) in zip(reports, reports[1:])]
+    return reduce(DataFrame.unionByName, changes)
 
 
 def touched_days(spark: SparkSession, tables_dir: str, cutoff: dt.date, hot_keys=()) -> DataFrame:
