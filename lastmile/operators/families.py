@@ -11,9 +11,9 @@ seller and payment bucket, but dates its rows by a different event:
 
 All counts are exact distinct counts, computed in two aggregation phases
 instead of Spark's per-expression Expand: first one row per (family, grain,
-counted key) with a boolean per condition, then count_if per grain. Both
-phases combine on the map side, so a hot seller or city never lands whole in
-one task, and the counted key spreads the first shuffle.
+counted key) with a boolean per condition, then count_if per grain. The counted
+key spreads the first shuffle and the second phase combines on the map side, so
+a hot seller or city never lands whole in one task.
 
 The four shipment families share one scan, one geography join and one
 shuffle: each located shipment row is fanned out to the families it belongs to.
@@ -177,10 +177,11 @@ def _slot_struct(spec: FamilySpec, key: str) -> Column:
 def phase_one(flat: DataFrame, key: str, row_slots: set[str]) -> DataFrame:
     """One row per (family, grain, counted key): whether each condition ever held, and row counts.
 
-    Slots in row_slots count rows; the others are booleans.
+    Slots in row_slots count rows; the others are booleans. Nearly every row is a group of its own, so the rows are dealt out
+    first: combined in the scan, a task would have to hold all groups of its part of a file.
     """
     group = ["family", *GRAIN]
-    return flat.groupBy(*group, key).agg(
+    return flat.repartition(*group, key).groupBy(*group, key).agg(
         *[(F.count_if(F.col(s)).cast("long") if s in row_slots else F.max(F.col(s))).alias(s) for s in SLOTS]
     )
 

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from lastmile.operators import families as fam
 from lastmile.operators.clean import clean_mart
 from lastmile.operators.geo import tracking_city_map, with_destination_city
@@ -59,3 +61,12 @@ def test_append_summary_counts(spark):
     mart = read_mart(spark, tables_dir("odd"))
     r = append_summary(mart, mart.limit(5)).first()
     assert (r["rows_to_append"], r["current_rows"], r["total_after"]) == (5, mart.count(), 5 + mart.count())
+
+
+def test_rows_are_dealt_out_before_they_are_combined(spark):
+    rows = spark.range(10).select(
+        F.lit("pickup").alias("family"), F.lit(20261101).alias("reporting_date"), F.lit("X").alias("destination_city"), F.lit("MARKET").alias("seller_type"),
+        F.lit("cod").alias("payment_type"), F.col("id").cast("string").alias("tracking_id"), *[F.lit(True).alias(slot) for slot in fam.SLOTS],
+    )
+    plan = fam.phase_one(rows, "tracking_id", set())._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan.split("Exchange")[-1]
