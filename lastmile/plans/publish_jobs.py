@@ -14,14 +14,14 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from lastmile.functions.dates import date_lit, date_to_key, in_days, timestamp_lit, utc_date
 from lastmile.operators import reports as rep
 from lastmile.operators.clean import clean_mart
-from lastmile.operators.mart import build_mart, review_refresh
+from lastmile.operators.mart import build_mart, review_refresh, sources_within
 from lastmile.operators.rollup import display_columns, rollup_by
 from lastmile.operators.skew import fits_broadcast, salted_join
 from lastmile.plans.mart_jobs import hot_tracking_ids
 from lastmile.schema import DEFAULT_PARAMS, MartParams
 from lastmile.session import fresh_dir
 from lastmile.sources import storage
-from lastmile.sources.tables import Sources, load_sources, read_mart
+from lastmile.sources.tables import Sources, load_sources, read_mart, read_table
 
 # Start of the landing day whose late rows the incremental merge replays.
 MERGE_CUTOFF = dt.date(2026, 12, 1)
@@ -94,9 +94,18 @@ RUNS = 7
 def daily_refreshes(
     spark: SparkSession, tables_dir: str, out_dir: str, first_run: dt.date, runs: int, params: MartParams = DEFAULT_PARAMS
 ) -> Iterator[tuple[dt.date, DataFrame]]:
-    """Run the refresh of each day in order, from what had landed before that day: (run date, clean mart that it published)."""
-    landed = load_sources(spark, tables_dir)
-    for day in (first_run + dt.timedelta(days=n) for n in range(runs)):
+    """Run the refresh of each day in order, from what had landed before that day: (run date, clean mart that it published).
+
+    The rows that any of these days needs are written to a scratch folder first, so that the history is read once and not by each refresh.
+    """
+    days = [first_run + dt.timedelta(days=n) for n in range(runs)]
+    windows = [dataclasses.replace(params, as_of=day).window_bounds() for day in days]
+    span = min(first for first, _ in windows), max(last for _, last in windows)
+    needed, scratch = sources_within(load_sources(spark, tables_dir), span), fresh_dir(spark, "landed")
+    needed.shipments.write.parquet(f"{scratch}/shipments.parquet")
+    needed.tasks.write.parquet(f"{scratch}/delivery_tasks.parquet")
+    landed = Sources(needed.geo, read_table(spark, scratch, "shipments"), read_table(spark, scratch, "delivery_tasks"))
+    for day in days:
         before = F.col("loaded_at") < timestamp_lit(day)
         known = Sources(landed.geo, landed.shipments.where(before), landed.tasks.where(before))
         folder = publish_window(known, out_dir, dataclasses.replace(params, as_of=day))

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from lastmile.operators import families as fam
 from lastmile.operators.clean import clean_mart
 from lastmile.operators.geo import tracking_city_map, with_destination_city
-from lastmile.operators.mart import assemble_mart, build_mart, trailing_window
+from lastmile.operators.mart import assemble_mart, build_mart, sources_within, trailing_window
 from lastmile.operators.reports import add_bands, append_summary, dimension_members, kpi_grades, city_overview
 from lastmile.operators.rollup import payment_split, rollup_by
 from lastmile.schema import DEFAULT_PARAMS
 from lastmile.sources.tables import load_sources, read_mart
-from tests.conftest import normalised, tables_dir
+from tests.conftest import assert_same_rows, normalised, spark_rows, tables_dir
 
 
 def test_assembled_families_equal_the_mart(spark):
@@ -70,3 +70,11 @@ def test_rows_are_dealt_out_before_they_are_combined(spark):
     )
     plan = fam.phase_one(rows, "tracking_id", set())._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" in plan and "Aggregate" not in plan.split("Exchange")[-1]
+
+
+def test_sources_within_a_window_give_the_same_mart(spark):
+    sources, window = load_sources(spark, tables_dir("sf0.001")), (20261101, 20261107)
+    few = sources_within(sources, window)
+    assert few.tasks.count() < sources.tasks.count() and few.shipments.count() < sources.shipments.count()
+    for days in (window, (20261103, 20261105)):
+        assert_same_rows(build_mart(few, window=days), spark_rows(build_mart(sources, window=days)))
