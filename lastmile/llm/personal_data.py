@@ -1,10 +1,11 @@
 """Personal data in texts: e-mail and IP addresses, card and phone numbers.
 
 Exact patterns find the usual spellings. A character tagger, trained from labelled spans, adds those that people write otherwise, such as
-`anna23 (at) site dot com` or a card number with dots. It reads overlapping windows; of all the spans that it finds in a text, the
+`anna (at) site dot com` or a card number with dots. It reads overlapping windows; of all the spans that it finds in a text, the
 best ones that do not overlap are chosen together. Each has to pass the same checks of its digits as the patterns' matches, which
 also settle its kind where the tagger takes, say, a dotted card number for an IP address.
-Every kind holds a digit or an @ sign, so windows without either are not read.
+No address does without an @ sign or the word "at", and no number without digits: a window that has none of them can hold no span that
+passes, so that leaving it unread changes no result.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from __future__ import annotations
 import random
 import re
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,8 @@ from lastmile.llm.sequence_tagger import SequenceTagger
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STEP = 96, 48
-DECODED_WINDOWS = 512
+# Windows read together, of as many texts as it takes.
+READ_TOGETHER = 512
 # Bounds of the texts that lend their words to the training windows.
 CONTEXT_DOCUMENTS, CONTEXT_CHARACTERS = 200, 2000
 TRAINING_WINDOWS, TRAINING_STEPS = 6000, 500
@@ -36,6 +39,7 @@ _LOCAL_LETTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz
 _TRIGGER = re.compile("[0-9@]")
 _NUMBERS = re.compile("[0-9]+")
 _AT = re.compile(r"@|\bat\b", re.IGNORECASE)
+_NEEDED = re.compile(f"[0-9]|{_AT.pattern}", re.IGNORECASE)
 
 Span = tuple[int, int, int]  # kind, start, end
 
@@ -90,7 +94,7 @@ def checked_kind(kind: int, text: str) -> int | None:
 
 def _plausible(kind: int, text: str) -> bool:
     if kind == 0:
-        return bool(_TRIGGER.search(text) and _AT.search(text))
+        return bool(_AT.search(text))
     if kind == 3:
         return _is_phone(text) and not text.isdigit()
     return _is_ip(text) if kind == 1 else _is_card(text)
@@ -120,43 +124,51 @@ def best_disjoint(spans: dict[Span, float]) -> list[Span]:
     return chosen[::-1]
 
 
-def unusual_spans(text: str, tagger: SequenceTagger) -> list[Span]:
-    """Plausible spans that the tagger finds in a whole text, chosen together over all windows."""
-    symbols = _symbols(text)
-    triggers = np.flatnonzero((symbols == 64) | ((symbols >= 48) & (symbols <= 57))) // STEP
-    starts = STEP * np.unique(np.maximum(np.concatenate([triggers, triggers - 1]), 0))
-    padded = np.concatenate([symbols, np.full(WINDOW, 32)])
-    found: dict[Span, float] = {}
-    for first in range(0, len(starts), DECODED_WINDOWS):
-        part = starts[first : first + DECODED_WINDOWS]
-        tags, above = tagger.best_tags(padded[part[:, None] + np.arange(WINDOW)])
+def _windows(texts: Iterable[str]) -> Iterator[tuple[int, int, np.ndarray]]:
+    """(number of the text, start, symbols) of every window that can hold a plausible span."""
+    for number, text in enumerate(texts):
+        needed = np.array([match.start() for match in _NEEDED.finditer(text)], dtype=np.int64) // STEP
+        if len(needed):
+            padded = np.concatenate([_symbols(text), np.full(WINDOW, 32)])
+            for start in (STEP * np.unique(np.maximum(np.concatenate([needed, needed - 1]), 0))).tolist():
+                yield number, start, padded[start : start + WINDOW]
+
+
+def unusual_spans(texts: Sequence[str], tagger: SequenceTagger) -> list[list[Span]]:
+    """Plausible spans that the tagger finds in whole texts, chosen together over all windows of a text."""
+    found: list[dict[Span, float]] = [{} for _ in texts]
+    windows = _windows(texts)
+    while part := list(islice(windows, READ_TOGETHER)):
+        tags, above = tagger.best_tags(np.stack([symbols for _, _, symbols in part]))
         # Odd tags begin a span, the even ones after them go on with it.
-        for window, place in zip(*np.nonzero(tags % 2)):
-            row, kind = tags[window], int(tags[window, place]) // 2
-            end = place + 1
-            while end < WINDOW and row[end] == 2 * kind + 2:
-                end += 1
-            start, stop = int(part[window] + place), int(part[window] + end)
+        for row, place in zip(*np.nonzero(tags % 2)):
+            number, first, _ = part[row]
+            text, kind = texts[number], int(tags[row, place]) // 2
+            others = np.flatnonzero(tags[row, place + 1 :] != 2 * kind + 2)
+            end = int(place + 1 + others[0]) if len(others) else WINDOW
+            start, stop = int(first + place), first + end
             # A span at a window's edge may be cut off; the next window has it whole.
             whole = (place or start == 0) and end < WINDOW and stop <= len(text)
             checked = checked_kind(kind, text[start:stop]) if whole else None
             if checked is not None:
                 span = checked, start, stop
-                found[span] = max(found.get(span, 0.0), float(above[window, place:end].sum()))
-    return best_disjoint({span: weight for span, weight in found.items() if weight > 0})
+                found[number][span] = max(found[number].get(span, 0.0), float(above[row, place:end].sum()))
+    return [best_disjoint({span: weight for span, weight in spans.items() if weight > 0}) for spans in found]
 
 
-def all_spans(text: str, tagger: SequenceTagger) -> list[tuple[int, int, int, bool]]:
-    """(kind, start, end, usual) in order; what the tagger finds counts only where no pattern matches."""
-    usual = usual_spans(text)
-    spans = [(*span, True) for span in usual]
-    if _TRIGGER.search(text):
+def all_spans(texts: Sequence[str], tagger: SequenceTagger) -> list[list[tuple[int, int, int, bool]]]:
+    """(kind, start, end, usual) of each text in order; what the tagger finds counts only where no pattern matches."""
+    result = []
+    for text, unusual in zip(texts, unusual_spans(texts, tagger)):
+        usual = usual_spans(text)
+        spans = [(*span, True) for span in usual]
         taken = sorted((start, end) for _, start, end in usual)
         begins, reach = [start for start, _ in taken], np.maximum.accumulate([0, *(end for _, end in taken)]).tolist()
-        for kind, start, end in unusual_spans(text, tagger):
+        for kind, start, end in unusual:
             if reach[bisect_right(begins, end - 1)] <= start:
                 spans.append((kind, start, end, False))
-    return sorted(spans)
+        result.append(sorted(spans))
+    return result
 
 
 def _made_up(chance: random.Random) -> tuple[int | None, str]:
@@ -175,7 +187,7 @@ def _made_up(chance: random.Random) -> tuple[int | None, str]:
         local = chance.choice([name(3, 8), f"{name(3, 7)}.{name(3, 7)}", digits(2), f"{name(2, 6)}{digits(2)}", f"{name(1, 1)}_{name(4, 7)}"])
         site = [name(4, 8) + chance.choice(["", digits(1)]), chance.choice(["com", "org", "net", "de", "fr", "es", "example"])]
         if at == " at ":
-            local, dot = name(3, 7) + digits(2), " dot "
+            local, dot = name(3, 7) + chance.choice(["", digits(2)]), " dot "
         return 0, local + at + dot.join([name(3, 6), *site] if chance.random() < 0.3 else site)
     if kind == 1:
         dot = chance.choice([".", ".", "[.]", " . ", "(.)", " dot "])
@@ -254,8 +266,8 @@ def personal_spans(text: Column, documents: DataFrame, tagger: SequenceTagger) -
     @F.arrow_udf("array<struct<kind:string,start:bigint,end:bigint,usual:boolean>>")
     def spans(texts: pa.Array) -> pa.Array:
         found = [
-            [{"kind": KINDS[kind], "start": start, "end": end, "usual": usual} for kind, start, end, usual in all_spans(text.as_py() or "", shared.value)]
-            for text in texts
+            [{"kind": KINDS[kind], "start": start, "end": end, "usual": usual} for kind, start, end, usual in spans]
+            for spans in all_spans([text or "" for text in texts.to_pylist()], shared.value)
         ]
         return pa.array(found, pa.list_(kind))
 

@@ -42,9 +42,8 @@ class SequenceTagger:
     def _read(self, symbols: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         """Tag scores (place, window, tag) of windows (window, place), and what the way back needs."""
         w, size = self.weights, self._hidden
-        seen = w["embedding"][symbols.T]
-        seen = np.stack([seen, seen[::-1]], axis=1)
-        gates = seen @ w["input"] + w["bias"]
+        by_symbol, order = w["embedding"] @ w["input"] + w["bias"], symbols.T
+        gates = np.stack([by_symbol[0][order], by_symbol[1][order[::-1]]], axis=1)
         length, _, count, _ = gates.shape
         states = np.zeros((length + 1, 2, count, size), np.float32)
         cells = np.zeros_like(states)
@@ -58,7 +57,7 @@ class SequenceTagger:
             cells[t + 1] = gate[..., size : 2 * size] * cells[t] + gate[..., :size] * gate[..., 3 * size :]
             states[t + 1] = gate[..., 2 * size : 3 * size] * np.tanh(cells[t + 1])
         both = np.concatenate([states[1:, 0], states[:0:-1, 1]], axis=-1)
-        return both @ w["output"] + w["output_bias"], {"seen": seen, "gates": gates, "states": states, "cells": cells, "both": both}
+        return both @ w["output"] + w["output_bias"], {"gates": gates, "states": states, "cells": cells, "both": both}
 
     def _score_changes(self, scores: np.ndarray, tags: np.ndarray) -> tuple[float, dict[str, np.ndarray], np.ndarray]:
         """Loss of the right tags (place, window), and its slopes by CRF weights and by scores."""
@@ -99,7 +98,8 @@ class SequenceTagger:
             by_gate[t, ..., 2 * size : 3 * size] = state * shown * show * (1 - show)
             by_gate[t, ..., 3 * size :] = cell * enter * (1 - new * new)
             next_state, next_cell = by_gate[t] @ w["memory"].transpose(0, 2, 1), cell * keep
-        found["input"] = np.einsum("tdne,tdng->deg", kept["seen"], by_gate, optimize=True)
+        seen = w["embedding"][symbols.T]
+        found["input"] = np.einsum("tdne,tdng->deg", np.stack([seen, seen[::-1]], axis=1), by_gate, optimize=True)
         found["memory"] = np.einsum("tdnh,tdng->dhg", kept["states"][:-1], by_gate, optimize=True)
         found["bias"] = by_gate.sum(axis=(0, 2))[:, None, :]
         by_seen = by_gate @ w["input"].transpose(0, 2, 1)
@@ -128,16 +128,20 @@ class SequenceTagger:
         """The likeliest series of tags of every window, and how far each tag scores above tag 0 at its place."""
         scores, _ = self._read(symbols)
         moves, length = self.weights["moves"], len(scores)
-        came_from = np.zeros(scores.shape, dtype=np.int8)
-        best = scores[0] + self.weights["start"]
+        best = np.empty_like(scores)
+        best[0] = scores[0] + self.weights["start"]
+        plain = best[0, :, 0].copy()
         for t in range(1, length):
-            ways = best[:, :, None] + moves
-            came_from[t] = ways.argmax(axis=1)
-            best = ways.max(axis=1) + scores[t]
-        tags = np.empty(scores.shape[:2], dtype=np.int64)
-        tags[-1] = best.argmax(axis=1)
-        windows = np.arange(scores.shape[1])
+            ways = best[t - 1][:, :1] + moves[0]
+            for tag in range(1, len(moves)):
+                np.maximum(ways, best[t - 1][:, tag : tag + 1] + moves[tag], out=ways)
+            best[t] = ways + scores[t]
+            plain = plain + moves[0, 0] + scores[t, :, 0]
+        tags, above = np.zeros(scores.shape[:2], dtype=np.int64), np.zeros(scores.shape[:2], dtype=scores.dtype)
+        # Most windows hold nothing: no series of tags is likelier there than tag 0 throughout.
+        marked = np.flatnonzero(best[-1].max(axis=1) > plain)
+        tags[-1, marked] = best[-1, marked].argmax(axis=1)
         for t in range(length - 1, 0, -1):
-            tags[t - 1] = came_from[t][windows, tags[t]]
-        above = np.take_along_axis(scores, tags[..., None], axis=2)[..., 0] - scores[..., 0]
+            tags[t - 1, marked] = (best[t - 1, marked] + moves[:, tags[t, marked]].T).argmax(axis=1)
+        above[:, marked] = np.take_along_axis(scores[:, marked], tags[:, marked, None], axis=2)[..., 0] - scores[:, marked, 0]
         return tags.T, above.T

@@ -77,9 +77,19 @@ def test_unusual_spellings(tagger):
         number = next(n for n in iter(lambda: str(chance.randrange(10**15, 10**16)), None) if passes_luhn(n))
         card = chance.choice("./").join(number[k : k + 4] for k in range(0, 16, 4))
         text = f"The old number was {card} and nothing came of it, he said to them all."
-        found += all_spans(text, tagger) == [(2, 19, 19 + len(card), False)]
+        found += all_spans([text], tagger) == [[(2, 19, 19 + len(card), False)]]
     assert found > 140
-    assert all_spans("It was on 12.10.2024 at 10:30 that version 3.2 cost $4,000.", tagger) == []
+    assert all_spans(["It was on 12.10.2024 at 10:30 that version 3.2 cost $4,000."], tagger) == [[]]
+
+
+def test_addresses_without_digits_or_signs(tagger):
+    """Invented addresses far from any digit or @ sign."""
+    before, names, found = "Nothing else of note happened on the way to the old town that day. " * 20, ["anna", "martin", "lena.stone", "tomas"], 0
+    spellings = [f"{name}{at}{site}{dot}org" for name in names for site in ("harbor", "milano", "stone") for at, dot in ((" (at) ", " dot "), (" [at] ", " [dot] "), (" at ", " dot "))]
+    for spelled in spellings:
+        found += all_spans([f"{before}Write to {spelled} before the summer ends. {before}"], tagger) == [[(0, len(before) + 9, len(before) + 9 + len(spelled), False)]]
+    assert found > len(spellings) / 2
+    assert all_spans([before, ""], tagger) == [[], []]
 
 
 def test_spans_of_odd_texts(spark, documents, tagger):
