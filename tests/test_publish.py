@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lastmile.operators.mart import build_mart
 from lastmile.plans import mart_jobs, publish_jobs
-from lastmile.schema import DEFAULT_PARAMS
+from lastmile.schema import DEFAULT_PARAMS, MEASURES
 from lastmile.session import fresh_dir
 from lastmile.sources import storage
 from lastmile.sources.tables import Sources, load_sources, read_mart
@@ -156,3 +156,17 @@ def test_saved_reports_are_exported_and_replace_their_earlier_files(spark):
     for volume in (1, 2):
         storage.export_csv(spark.createDataFrame([("A", volume)], "city string, volume long"), folder)
     assert [tuple(r) for r in storage.read_csv_export(spark, folder, "city string, volume long").collect()] == [("A", 2)]
+
+
+def test_a_snapshot_is_grouped_in_small_tasks(spark):
+    name = "spark.sql.adaptive.coalescePartitions.parallelismFirst"
+    before = spark.conf.get(name)
+    day, text = (F.lit(20261101) + F.col("id") % 28).alias("reporting_date"), F.sha2(F.col("id").cast("string"), 512)
+    rows = spark.range(300_000).select(day, text.alias("destination_city")).repartition("reporting_date")
+    filled = [F.lit(None).cast("string").alias(c) for c in ("seller_type", "payment_type")] + [F.spark_partition_id().cast("long").alias(m) for m in MEASURES]
+    spark.conf.set(name, "false")
+    try:
+        folder = storage.publish_snapshot(rows.select("*", *filled), fresh_dir(spark, "small-tasks"), "mart", dt.date(2026, 12, 1))
+    finally:
+        spark.conf.set(name, before)
+    assert storage.read_mart_folder(spark, folder).select("PHin").distinct().count() > 1
