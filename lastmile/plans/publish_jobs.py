@@ -14,12 +14,13 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from lastmile.functions.dates import date_lit, date_to_key, in_days, timestamp_lit, utc_date
 from lastmile.operators import reports as rep
 from lastmile.operators.clean import clean_mart
-from lastmile.operators.mart import build_mart, review_refresh, sources_within
+from lastmile.operators.mart import build_mart, pivot_families, review_refresh, sources_within
+from lastmile.operators.refreshes import refresh_family_rows
 from lastmile.operators.rollup import display_columns, rollup_by
 from lastmile.operators.skew import fits_broadcast, salted_join
 from lastmile.plans.mart_jobs import hot_tracking_ids
 from lastmile.schema import DEFAULT_PARAMS, MartParams
-from lastmile.session import fresh_dir
+from lastmile.session import SMALL_TASKS, fresh_dir, settings
 from lastmile.sources import storage
 from lastmile.sources.tables import Sources, load_sources, read_mart, read_table
 
@@ -89,6 +90,12 @@ def mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 # First run date and number of runs of the week of refreshes that the publishing reports look at.
 FIRST_RUN = dt.date(2026, 11, 25)
 RUNS = 7
+# Refreshes that are counted in one pass; each adds a count per measure to it.
+RUNS_AT_ONCE = 8
+FAMILY_ROWS_SCHEMA = (
+    "family string, reporting_date long, destination_city string, seller_type string, payment_type string, "
+    "m1 long, m2 long, m3 long, m4 long, m5 long, m6 long, run int"
+)
 
 
 def daily_refreshes(
@@ -97,6 +104,7 @@ def daily_refreshes(
     """Run the refresh of each day in order, from what had landed before that day: (run date, clean mart that it published).
 
     The rows that any of these days needs are written to a scratch folder first, so that the history is read once and not by each refresh.
+    A landing is then counted once for up to RUNS_AT_ONCE refreshes.
     """
     days = [first_run + dt.timedelta(days=n) for n in range(runs)]
     windows = [dataclasses.replace(params, as_of=day).window_bounds() for day in days]
@@ -105,11 +113,15 @@ def daily_refreshes(
     needed.shipments.write.parquet(f"{scratch}/shipments.parquet")
     needed.tasks.write.parquet(f"{scratch}/delivery_tasks.parquet")
     landed = Sources(needed.geo, read_table(spark, scratch, "shipments"), read_table(spark, scratch, "delivery_tasks"))
-    for day in days:
-        before = F.col("loaded_at") < timestamp_lit(day)
-        known = Sources(landed.geo, landed.shipments.where(before), landed.tasks.where(before))
-        folder = publish_window(known, out_dir, dataclasses.replace(params, as_of=day))
-        yield day, clean_mart(storage.read_mart_folder(spark, folder))
+    hot = hot_tracking_ids(landed.tasks)
+    for start in range(0, runs, RUNS_AT_ONCE):
+        together, counted = days[start : start + RUNS_AT_ONCE], f"{scratch}/counts-{start}"
+        with settings(spark, SMALL_TASKS):
+            refresh_family_rows(landed, together, params, hot).write.partitionBy("run").parquet(counted)
+        rows = spark.read.schema(FAMILY_ROWS_SCHEMA).parquet(counted)
+        for n, day in enumerate(together):
+            mart = pivot_families(rows.where(F.col("run") == n))
+            yield day, clean_mart(storage.read_mart_folder(spark, storage.publish_snapshot(mart, out_dir, "mart_{date}", day)))
 
 
 def published_kpi_history(
